@@ -80,8 +80,18 @@ def in_folder(folder: str) -> Column:
     return parent_folder(F.col("path")) == F.lit(folder)
 
 
-def landing_files(lake: DataFrame, landing: str = LANDING_FOLDER) -> DataFrame:
-    """Current files directly in the landing folder, with ``name`` and ``format``."""
-    return (current_files(lake, in_folder(landing))
+def landing_files(lake: DataFrame, landing: str = LANDING_FOLDER, formats: list[str] | None = None,
+                  exclude: bool = False) -> DataFrame:
+    """Current files directly in the landing folder, with ``name`` and ``format``.
+
+    ``formats`` keeps only those formats (or, with ``exclude``, all others).
+    The format depends on the path alone, so the filter is applied before the
+    current version of each path is resolved.
+    """
+    where = in_folder(landing)
+    if formats is not None:
+        fmt = file_format(file_name(F.col("path")))
+        where = where & (~fmt.isin(formats) if exclude else fmt.isin(formats))
+    return (current_files(lake, where)
             .withColumn("name", file_name("path"))
             .withColumn("format", file_format(F.col("name"))))
