@@ -16,12 +16,16 @@ import json
 import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 csv.field_size_limit(sys.maxsize)
 
+# Ship this module's code with the UDFs, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CSV_PAGE_TYPE = T.StructType([
     T.StructField("total", T.LongType()),
     T.StructField("first", T.LongType()),
