@@ -84,17 +84,39 @@ def committed_landings(tables: TableSpace, fmt: str) -> DataFrame | None:
     return tables.read(table_of(fmt)).select(F.col(PROVENANCE).alias("landing_id")).distinct()
 
 
-def _archive(fs: LakeFileSystem | None, files: DataFrame, fmt: str) -> tuple[int, int]:
-    """Move files to /Files/<fmt>/; returns (moved, failed)."""
+ARCHIVE_LOG = "archive_log"
+ARCHIVE_LOG_SCHEMA = ("landing_id bigint, path string, target string, final string, clash boolean, "
+                      "moved boolean, error string, format string")
+_LOG_CHUNK = 50_000
+
+
+def _flush(tables: TableSpace, entries: list) -> None:
+    if entries:
+        tables.append(tables.spark.createDataFrame(entries, ARCHIVE_LOG_SCHEMA), ARCHIVE_LOG)
+        entries.clear()
+
+
+def archive_files(fs: LakeFileSystem | None, files: DataFrame, fmt: str, tables: TableSpace) -> tuple[int, int]:
+    """Move files to /Files/<fmt>/ and log every move; returns (moved, failed).
+
+    ``files`` needs landing_id, path and name.  A file already gone from the
+    landing folder (archived by an earlier run) is neither moved nor failed.
+    """
     if fs is None:
         return 0, 0
     moved = failed = 0
+    log: list = []
     for row in files.select("landing_id", "path", "name").toLocalIterator():
-        m = fs.move(row["path"], f"/Files/{fmt}/{row['name']}", row["landing_id"])
-        if m.moved:
-            moved += 1
-        elif m.error != "source missing":
-            failed += 1
+        target = f"/Files/{fmt}/{row['name']}"
+        m = fs.move(row["path"], target, row["landing_id"])
+        if m.error == "source missing":
+            continue
+        moved += int(m.moved)
+        failed += int(not m.moved)
+        log.append((row["landing_id"], row["path"], target, m.target, m.clash, m.moved, m.error, fmt))
+        if len(log) >= _LOG_CHUNK:
+            _flush(tables, log)
+    _flush(tables, log)
     return moved, failed
 
 
@@ -118,7 +140,7 @@ def ingest_format(spark: SparkSession, lake: DataFrame, snapshot: DataFrame, fmt
         hook(fmt, "appended")
     stored = tables.read(table_of(fmt)).select(F.col(PROVENANCE).alias("landing_id"))
     n_rows = stored.join(todo, "landing_id", "left_semi").count()
-    moved, failed = _archive(fs, mine.where(F.col("readable")), fmt)
+    moved, failed = archive_files(fs, mine.where(F.col("readable")), fmt, tables)
     if hook:
         hook(fmt, "archived")
     return {"format": fmt, "n_files": n_files, "n_rows": n_rows, "n_archived": moved,

@@ -15,6 +15,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 _IDENT_PART = re.compile(r"^[^`]+$")
+_PLAIN_NAME = re.compile(r"^[a-z_][a-z0-9_]*$")
 
 
 def quote_ident(name: str) -> str:
@@ -54,8 +55,19 @@ class TableSpace:
     def display(self, table: str) -> str:
         return f"{self.name}.{table}"
 
+    def stored_name(self, table: str) -> str:
+        """Name of the table in its catalog.
+
+        The session catalog folds case and takes ASCII names only; other names
+        are stored as ``x_`` and the hex of their UTF-8 bytes, which keeps
+        names that differ in case or script apart.
+        """
+        if self.v2 or _PLAIN_NAME.match(table):
+            return table
+        return "x_" + table.encode("utf-8").hex()
+
     def ident(self, table: str) -> str:
-        return quote_ident(f"{self.physical}.{table}")
+        return quote_ident(f"{self.physical}.{self.stored_name(table)}")
 
     def ensure(self) -> None:
         if self.v2:
@@ -65,10 +77,13 @@ class TableSpace:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(self.physical)}{loc}")
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.physical}.{table}")
+        return self.spark.catalog.tableExists(self.ident(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.ident(table))
+        """Current contents; the listing is refreshed, as other sessions (streams) may have appended."""
+        ident = self.ident(table)
+        self.spark.catalog.refreshTable(ident)
+        return self.spark.table(ident)
 
     def append(self, df: DataFrame, table: str) -> None:
         """Append rows, matching columns by name; create the table on first use."""
