@@ -27,10 +27,10 @@ def _col(c: Column | str) -> Column:
 def lake_path(path: Column | str) -> Column:
     """Path with scheme and authority removed.
 
-    ``hdfs:///Files/a``, ``hdfs://host:9000/Files/a`` and ``/Files/a`` all name
-    the same file and become ``/Files/a``.
+    ``hdfs:///Files/a``, ``hdfs://host:9000/Files/a``, ``file:/Files/a`` and
+    ``/Files/a`` all name the same file and become ``/Files/a``.
     """
-    return F.regexp_replace(_col(path), r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*", "")
+    return F.regexp_replace(_col(path), r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
 
 
 def file_name(path: Column | str) -> Column:

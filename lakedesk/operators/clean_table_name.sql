@@ -1,7 +1,7 @@
 -- Safe table name derived from each landed CSV file's name.
 WITH f AS (
     SELECT DISTINCT landing_id,
-           regexp_replace(path, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', '') AS path,
+           regexp_replace(path, '^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?', '') AS path,
            modified_at, size_bytes, content
     FROM lake_files
 ), cur AS (

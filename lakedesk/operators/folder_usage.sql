@@ -1,7 +1,7 @@
 -- Current files and bytes directly in each lake folder.
 WITH f AS (
     SELECT DISTINCT landing_id,
-           regexp_replace(path, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', '') AS path, modified_at, size_bytes
+           regexp_replace(path, '^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?', '') AS path, modified_at, size_bytes
     FROM lake_files
 ), cur AS (
     SELECT * FROM f

@@ -1,7 +1,7 @@
 -- Current version of each landing-folder path and its number of versions.
 WITH f AS (
     SELECT DISTINCT landing_id,
-           regexp_replace(path, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', '') AS path,
+           regexp_replace(path, '^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?', '') AS path,
            modified_at, size_bytes
     FROM lake_files
 )

@@ -1,7 +1,7 @@
 -- Queue of each landing file by extension; null means skipped.
 WITH f AS (
     SELECT DISTINCT landing_id,
-           regexp_replace(path, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', '') AS path,
+           regexp_replace(path, '^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?', '') AS path,
            modified_at, size_bytes, content
     FROM lake_files
 ), cur AS (

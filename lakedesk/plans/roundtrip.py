@@ -18,7 +18,8 @@ ROW_TAG = "row"
 ROOT_TAG = "rows"
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-               "timestampFormat": TIMESTAMP_FORMAT, "nullValue": NULL_MARK}
+               "timestampFormat": TIMESTAMP_FORMAT, "nullValue": NULL_MARK,
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "ignoreNullFields": "false"}
 XML_WRITE_OPTIONS = {"rowTag": ROW_TAG, "rootTag": ROOT_TAG, "timestampFormat": TIMESTAMP_FORMAT,
                      "nullValue": NULL_MARK}

@@ -26,18 +26,23 @@ def read_landing_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_folder(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
-    """Live listing of a lake folder in the landing-log shape.
+def read_folder(spark: SparkSession, root: str, folder: str = "/Files", recursive: bool = True) -> DataFrame:
+    """Live listing of a lake rooted at ``root`` in the landing-log shape.
 
-    Each file is one landing; its id is a hash of path and modification time,
-    so a rewritten file is a new landing.
+    ``folder`` (a lake path) is listed; paths come out as lake paths
+    (``/Files/...``).  Each file is one landing; its id is a hash of path and
+    modification time, so a rewritten file is a new landing.
     """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root_path = jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
+    qualified = root_path.getFileSystem(conf).makeQualified(root_path).toString().rstrip("/")
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", str(recursive).lower())
-             .load(root))
+             .load(qualified + folder))
     return files.select(
         F.xxhash64("path", "modificationTime").alias("landing_id"),
-        F.col("path"),
+        F.expr(f"substring(path, {len(qualified) + 1})").alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         F.lit(None).cast("string").alias("owner"),

@@ -14,7 +14,7 @@ import re
 
 import pyarrow.parquet as pq
 
-SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*")
+SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?")
 FORMATS = ("csv", "json", "xml", "pdf")
 
 
