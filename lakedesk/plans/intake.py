@@ -13,6 +13,7 @@ reported and the others go on.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,26 +97,48 @@ def _flush(tables: TableSpace, entries: list) -> None:
         entries.clear()
 
 
-def archive_files(fs: LakeFileSystem | None, files: DataFrame, fmt: str, tables: TableSpace) -> tuple[int, int]:
+def archive_files(fs: LakeFileSystem | None, files: DataFrame, fmt: str, tables: TableSpace,
+                  threads: int = 8) -> tuple[int, int]:
     """Move files to /Files/<fmt>/ and log every move; returns (moved, failed).
 
-    ``files`` needs landing_id, path and name.  A file already gone from the
-    landing folder (archived by an earlier run) is neither moved nor failed.
+    ``files`` needs landing_id, path and name.  Moves run a chunk at a time on
+    a few driver threads (each is a metadata call to the file system).  A
+    file already gone from the landing folder (archived by an earlier run)
+    is neither moved nor failed.  Two files may not share a target within one
+    chunk's parallel moves, so names are claimed before moving.
     """
     if fs is None:
         return 0, 0
     moved = failed = 0
     log: list = []
+    chunk: list = []
+
+    def run(batch):
+        nonlocal moved, failed
+        # Files of one format share a folder; same-named files are moved one after another.
+        by_target: dict[str, list] = {}
+        for r in batch:
+            by_target.setdefault(r[2], []).append(r)
+
+        def move_group(group):
+            return [(r, fs.move(r[1], r[2], r[0])) for r in group]
+
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for results in pool.map(move_group, by_target.values()):
+                for (lid, path, target), m in results:
+                    if m.error == "source missing":
+                        continue
+                    moved += int(m.moved)
+                    failed += int(not m.moved)
+                    log.append((lid, path, target, m.target, m.clash, m.moved, m.error, fmt))
+
     for row in files.select("landing_id", "path", "name").toLocalIterator():
-        target = f"/Files/{fmt}/{row['name']}"
-        m = fs.move(row["path"], target, row["landing_id"])
-        if m.error == "source missing":
-            continue
-        moved += int(m.moved)
-        failed += int(not m.moved)
-        log.append((row["landing_id"], row["path"], target, m.target, m.clash, m.moved, m.error, fmt))
-        if len(log) >= _LOG_CHUNK:
+        chunk.append((row["landing_id"], row["path"], f"/Files/{fmt}/{row['name']}"))
+        if len(chunk) >= _LOG_CHUNK:
+            run(chunk)
+            chunk = []
             _flush(tables, log)
+    run(chunk)
     _flush(tables, log)
     return moved, failed
 

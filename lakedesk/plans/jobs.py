@@ -152,11 +152,11 @@ def table_catalog_summary(spark, tables_dir):
 # --- paging ------------------------------------------------------------------------
 
 def row_count(spark, tables_dir):
-    return _lake(spark, tables_dir).agg(F.count(F.lit(1)).alias("total_rows"))
+    return table(spark, tables_dir, "lake_files").agg(F.count(F.lit(1)).alias("total_rows"))
 
 
 def table_scan(spark, tables_dir):
-    return _lake(spark, tables_dir)
+    return table(spark, tables_dir, "lake_files")
 
 
 def page_totals(spark, tables_dir):

@@ -29,6 +29,7 @@ class LakeFileSystem:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -48,19 +49,29 @@ class LakeFileSystem:
             return f"{folder}/{name}-{landing_id}"
         return f"{folder}/{stem}-{landing_id}.{ext}"
 
+    def _ensure_folder(self, lake_folder: str) -> None:
+        if lake_folder not in self._made:
+            self._fs.mkdirs(self._Path(self.uri(lake_folder)))
+            self._made.add(lake_folder)
+
     def move(self, source: str, target: str, landing_id: int) -> Move:
-        """Move one file; on a clash pick a free name; never overwrite."""
+        """Move one file; on a clash pick a free name; never overwrite.
+
+        Two file-system calls in the common case: is the target taken, then
+        the rename.  The source is looked at only when the rename fails.
+        """
         try:
-            src = self._Path(self.uri(source))
-            if not self._fs.exists(src):
-                return Move(source, target, False, False, "source missing")
             clash = self.exists(target)
             final = self._free_name(target, landing_id) if clash else target
-            if self.exists(final):
+            if clash and self.exists(final):
                 return Move(source, final, clash, False, "target exists")
-            dst = self._Path(self.uri(final))
-            self._fs.mkdirs(dst.getParent())
-            ok = bool(self._fs.rename(src, dst))
-            return Move(source, final, clash, ok, None if ok else "rename refused")
+            self._ensure_folder(final.rpartition("/")[0] + "/")
+            ok = bool(self._fs.rename(self._Path(self.uri(source)), self._Path(self.uri(final))))
+            if ok:
+                return Move(source, final, clash, True, None)
+            missing = not self.exists(source)
+            return Move(source, final, clash, False, "source missing" if missing else "rename refused")
         except Exception as exc:  # reported per file; the run goes on
-            return Move(source, target, False, False, str(exc).splitlines()[0])
+            text = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
+            missing = "FileNotFoundException" in text or "does not exist" in text
+            return Move(source, target, False, False, "source missing" if missing else text)

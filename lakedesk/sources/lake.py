@@ -19,11 +19,23 @@ from pyspark.sql import functions as F
 from lakedesk.functions.paths import LANDING_FOLDER, file_format, file_name, lake_path, parent_folder
 
 LAKE_COLUMNS = ["landing_id", "path", "modified_at", "size_bytes", "owner", "content"]
+ROW_ID = "_row"
 
 
 def read_landing_log(spark: SparkSession, path: str) -> DataFrame:
-    """Landing log stored as Parquet (one row per landing, identical copies allowed)."""
-    return spark.read.parquet(path)
+    """Landing log stored as Parquet (one row per landing, identical copies allowed).
+
+    Each row carries ``_row``, its physical place (file and row position), so
+    one copy of a landing can be picked without comparing whole rows.
+    """
+    log = spark.read.parquet(path)
+    return log.select(*LAKE_COLUMNS, F.struct(F.col("_metadata.file_path").alias("file"),
+                                              F.col("_metadata.row_index").alias("pos")).alias(ROW_ID))
+
+
+def landings(lake: DataFrame) -> DataFrame:
+    """The six landing columns only."""
+    return lake.select(*LAKE_COLUMNS)
 
 
 def read_folder(spark: SparkSession, root: str, folder: str = "/Files", recursive: bool = True) -> DataFrame:
@@ -74,12 +86,33 @@ def current_files(lake: DataFrame, where: Column | None = None) -> DataFrame:
     files = with_lake_path(lake)
     if where is not None:
         files = files.where(where)
+    if ROW_ID in files.columns:
+        # One physical row per path wins; the semi-join then needs no de-duplication,
+        # and when the winners are few the bytes are not shuffled at all.
+        winners = (files.groupBy("path")
+                   .agg(F.max(F.struct("modified_at", "landing_id", ROW_ID)).alias("v"))
+                   .select(F.col(f"v.{ROW_ID}").alias(ROW_ID)))
+        return files.join(winners, ROW_ID, "left_semi")
     winners = (files.groupBy("path")
                .agg(F.max(F.struct("modified_at", "landing_id")).alias("v"))
                .select(F.col("v.landing_id").alias("landing_id")))
     return files.join(winners, "landing_id", "left_semi").dropDuplicates(["landing_id"])
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    File bytes are parsed and decoded per row; a log stored in few large row
+    groups would otherwise be worked on by few tasks.  Inputs that already
+    have enough partitions (any large lake) are left as they are, so no
+    shuffle is added where it buys nothing.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def in_folder(folder: str) -> Column:
     """Files directly in ``folder`` (a lake path ending in '/')."""
     return parent_folder(F.col("path")) == F.lit(folder)
@@ -97,6 +130,6 @@ def landing_files(lake: DataFrame, landing: str = LANDING_FOLDER, formats: list[
     if formats is not None:
         fmt = file_format(file_name(F.col("path")))
         where = where & (~fmt.isin(formats) if exclude else fmt.isin(formats))
-    return (current_files(lake, where)
+    return (spread(current_files(lake, where))
             .withColumn("name", file_name("path"))
             .withColumn("format", file_format(F.col("name"))))
