@@ -97,3 +97,17 @@ def apply_registrations(spark: SparkSession, plan: DataFrame, using: str | None
             text = str(exc)
             outcomes.append((row["target"], "exists" if "ALREADY_EXISTS" in text else text.splitlines()[0]))
     return outcomes
+
+
+def live_tables(spark: SparkSession, namespace: str) -> DataFrame:
+    """Tables of a namespace as the catalog lists them now (``SHOW TABLES``)."""
+    return spark.sql(f"SHOW TABLES IN {quote_ident(namespace)}").select("tableName")
+
+
+def live_location(spark: SparkSession, table: str) -> DataFrame:
+    """Location of one table from its ``DESCRIBE FORMATTED`` output, as rows."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_ident(table)}")
+    details = described.select(F.lit(table).alias("table_name"),
+                               F.monotonically_increasing_id().alias("row_no"), "col_name", "data_type",
+                               "comment").coalesce(1)
+    return table_location(details)

@@ -20,3 +20,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
+
+
+def iceberg_hadoop_catalog(name: str, warehouse: str) -> dict[str, str]:
+    """Session settings that register an Iceberg catalog kept in a Hadoop warehouse folder.
+
+    Needs the Iceberg Spark runtime on the classpath; pass the result to
+    ``SparkSession.builder.config(map=...)``.
+    """
+    return {
+        f"spark.sql.catalog.{name}": "org.apache.iceberg.spark.SparkCatalog",
+        f"spark.sql.catalog.{name}.type": "hadoop",
+        f"spark.sql.catalog.{name}.warehouse": warehouse,
+    }

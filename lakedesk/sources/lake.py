@@ -99,16 +99,21 @@ def current_files(lake: DataFrame, where: Column | None = None) -> DataFrame:
     return files.join(winners, "landing_id", "left_semi").dropDuplicates(["landing_id"])
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, source: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` over at least as many partitions as the cluster has cores.
 
     File bytes are parsed and decoded per row; a log stored in few large row
-    groups would otherwise be worked on by few tasks.  Inputs that already
-    have enough partitions (any large lake) are left as they are, so no
-    shuffle is added where it buys nothing.
+    groups would otherwise be worked on by few tasks.  The decision looks at
+    ``source``, the scan ``df`` was derived from (counting its partitions
+    plans the scan only, nothing runs); a large lake already has enough
+    partitions and gets no extra shuffle.
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        have = source.rdd.getNumPartitions()
+    except Exception:  # sources without a plain scan: leave the partitioning to Spark
+        return df
+    if have >= want:
         return df
     return df.repartition(want)
 
@@ -130,6 +135,6 @@ def landing_files(lake: DataFrame, landing: str = LANDING_FOLDER, formats: list[
     if formats is not None:
         fmt = file_format(file_name(F.col("path")))
         where = where & (~fmt.isin(formats) if exclude else fmt.isin(formats))
-    return (spread(current_files(lake, where))
+    return (spread(current_files(lake, where), lake)
             .withColumn("name", file_name("path"))
             .withColumn("format", file_format(F.col("name"))))

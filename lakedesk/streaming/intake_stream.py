@@ -92,6 +92,39 @@ def start_stream_intake(spark: SparkSession, source: str, tables: TableSpace, ch
     return writer.start()
 
 
+def start_folder_intake(spark: SparkSession, root: str, tables: TableSpace, checkpoint: str,
+                        fs: LakeFileSystem | None = None, max_files_per_trigger: int = 100,
+                        available_now: bool = True, hook: BatchHook | None = None) -> StreamingQuery:
+    """Continuous intake straight from the landing folder of the lake rooted at ``root``.
+
+    Files are read as they appear through the ``binaryFile`` stream source;
+    each is a landing identified by a hash of its path and modification time.
+    The file stream remembers paths it has read, so a file written again
+    under the same name is not read again: re-landed names need the landing
+    log stream above.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root_path = jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
+    qualified = root_path.getFileSystem(conf).makeQualified(root_path).toString().rstrip("/")
+    files = (spark.readStream.format("binaryFile")
+             .schema("path string, modificationTime timestamp, length bigint, content binary")
+             .option("maxFilesPerTrigger", max_files_per_trigger)
+             .load(qualified + LANDING_FOLDER))
+    arrivals = files.select(
+        F.xxhash64("path", "modificationTime").alias("landing_id"),
+        F.expr(f"substring(path, {len(qualified) + 1})").alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+        F.lit(None).cast("string").alias("owner"),
+        F.col("content"),
+    )
+    writer = (arrivals.writeStream.foreachBatch(StreamIntake(tables, fs, hook))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def stream_report(tables: TableSpace) -> DataFrame:
     """One row per ingested landing: landing_id, format, rows it added."""
     spark = tables.spark

@@ -218,3 +218,28 @@ def test_append_matches_columns_by_name(spark, scratch_dir):
     tables.append(df.select("stage", "folder", "format"), "t")
     got = Counter(tuple(r) for r in tables.read("t").collect())
     assert got == Counter({("/a/", None, "landing"): 2, ("/b/", "csv", "archive"): 2})
+
+
+def test_folder_stream_takes_files_as_they_land(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "lake")
+    build_lake(spark, root)
+    tables = TableSpace(spark, "hadoop_cat.db_name", physical=f"f_{uuid.uuid4().hex[:8]}",
+                        location=os.path.join(scratch_dir, "wh"))
+    fs = LakeFileSystem(spark, "file:" + root)
+    q = intake_stream.start_folder_intake(spark, "file:" + root, tables, os.path.join(scratch_dir, "ck"), fs=fs)
+    q.awaitTermination()
+    rows = {r.format: r.n for r in intake_stream.stream_report(tables).groupBy("format")
+            .agg(F.sum("n_rows").alias("n")).collect()}
+    assert rows == {"csv": 3, "json": 4, "xml": 2, "pdf": 2}
+    assert sorted(os.listdir(os.path.join(root, "Files", "multiple_files"))) == ["f.pdf", "g.txt"]
+
+
+def test_exports_write_the_first_rows(spark, scratch_dir):
+    from lakedesk.operators import export
+    from lakedesk.plans.roundtrip import read_as
+    df = spark.createDataFrame([(i, f"n,{i}") for i in range(30)], "k bigint, name string")
+    export.export_csv(df, os.path.join(scratch_dir, "csv"), ["k"])
+    back = read_as(spark, "csv", os.path.join(scratch_dir, "csv"), df.schema)
+    assert sorted(tuple(r) for r in back.collect()) == [(i, f"n,{i}") for i in range(10)]
+    export.export_json(df, os.path.join(scratch_dir, "json"), ["k"], limit=None)
+    assert spark.read.json(os.path.join(scratch_dir, "json")).count() == 30

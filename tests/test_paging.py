@@ -82,3 +82,13 @@ def test_page_json_keeps_nulls(spark):
     df = spark.createDataFrame([("a", None), ("b", "x")], "k string, v string")
     rows = paging.page_json(df, ["k"], 1, 10, key="k").collect()
     assert [r.record for r in rows] == ['{"k":"a","v":null}', '{"k":"b","v":"x"}']
+
+
+def test_deep_pages_equal_shallow_pages(spark, monkeypatch):
+    pushes = jobs.table(spark, data_dir("sf0.01"), "queue_pushes").repartition(3)
+    shallow = [tuple(r) for r in paging.page_sorted(pushes, ["push_id"], 7, 40).collect()]
+    monkeypatch.setattr(paging, "DEEP_PAGE_ROWS", 10)
+    deep = [tuple(r) for r in paging.page_sorted(pushes, ["push_id"], 7, 40).collect()]
+    assert deep == shallow and len(deep) == 40
+    past = paging.page_sorted(pushes, ["push_id"], 1000, 40).collect()
+    assert past == []
