@@ -13,6 +13,7 @@ reported and the others go on.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
@@ -25,6 +26,7 @@ from lakedesk.functions.text import decode_utf8
 from lakedesk.sources.archive import LakeFileSystem
 from lakedesk.sources.lake import landing_files
 from lakedesk.sources.tables import TableSpace
+from lakedesk.session import checkpoint_dir
 
 PROVENANCE = "_landing_id"
 PDF_ERRORS = "pdf_errors"
@@ -132,7 +134,7 @@ def archive_files(fs: LakeFileSystem | None, files: DataFrame, fmt: str, tables:
                     failed += int(not m.moved)
                     log.append((lid, path, target, m.target, m.clash, m.moved, m.error, fmt))
 
-    for row in files.select("landing_id", "path", "name").toLocalIterator():
+    for row in files.select("landing_id", "path", "name").toLocalIterator(prefetchPartitions=True):
         chunk.append((row["landing_id"], row["path"], f"/Files/{fmt}/{row['name']}"))
         if len(chunk) >= _LOG_CHUNK:
             run(chunk)
@@ -143,44 +145,63 @@ def archive_files(fs: LakeFileSystem | None, files: DataFrame, fmt: str, tables:
     return moved, failed
 
 
-def ingest_format(spark: SparkSession, lake: DataFrame, snapshot: DataFrame, fmt: str, tables: TableSpace,
+def stage_landing_files(spark: SparkSession, lake: DataFrame, formats: list[str] = FORMATS) -> tuple[DataFrame, str]:
+    """Read the landing folder once and keep its files of ``formats`` for this run.
+
+    The current landing files (bytes included) are written as a Parquet table
+    partitioned by format into a new folder under the shared checkpoint
+    folder; each format's ingest then reads only its own partition.  Returns
+    the staged table and its folder (removed by the run that made it).
+    """
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/lakedesk-intake-{uuid.uuid4().hex}"
+    files = landing_files(lake, formats=formats).select("landing_id", "path", "name", "format", "content")
+    files.write.partitionBy("format").parquet(folder)
+    staged = spark.read.schema("landing_id bigint, path string, name string, content binary, format string")
+    return staged.parquet(folder), folder
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def ingest_format(spark: SparkSession, staged: DataFrame, fmt: str, tables: TableSpace,
                   fs: LakeFileSystem | None, hook: StageHook | None = None) -> dict:
-    """Ingest the snapshot's landing files of one format; returns its report entry."""
-    mine = snapshot.where(F.col("format") == fmt)
+    """Ingest the staged landing files of one format; returns its report entry.
+
+    Landings whose rows are already in the table (an earlier run stopped
+    before archiving) are archived without being appended again.
+    """
+    mine = staged.where(F.col("format") == fmt)
     n_files = mine.count()
-    candidates = mine if fmt == "pdf" else mine.where(F.col("readable"))
+    candidates = mine if fmt == "pdf" else mine.where(F.col("content").isNotNull())
     done = committed_landings(tables, fmt)
     todo = candidates.select("landing_id")
     if done is not None:
         todo = todo.join(done, "landing_id", "left_anti")
+    # Fixed before the append: afterwards the table holds these landings.
     todo = todo.checkpoint()
-    files = landing_files(lake, formats=[fmt]).join(todo, "landing_id", "left_semi")
-    rows = parse_landings(files, fmt)
-    tables.append(rows, table_of(fmt))
+    files = mine.join(todo, "landing_id", "left_semi")
+    tables.append(parse_landings(files, fmt), table_of(fmt))
     if fmt == "pdf":
         tables.append(unreadable_documents(files), PDF_ERRORS)
     if hook:
         hook(fmt, "appended")
     stored = tables.read(table_of(fmt)).select(F.col(PROVENANCE).alias("landing_id"))
     n_rows = stored.join(todo, "landing_id", "left_semi").count()
-    moved, failed = archive_files(fs, mine.where(F.col("readable")), fmt, tables)
+    moved, failed = archive_files(fs, mine.where(F.col("content").isNotNull()), fmt, tables)
     if hook:
         hook(fmt, "archived")
     return {"format": fmt, "n_files": n_files, "n_rows": n_rows, "n_archived": moved,
-            "status": "ok" if failed == 0 else "archive_failed", "error": None if failed == 0 else f"{failed} moves failed"}
+            "status": "ok" if failed == 0 else "archive_failed",
+            "error": None if failed == 0 else f"{failed} moves failed"}
 
 
 REPORT_SCHEMA = ("format string, n_files bigint, n_rows bigint, n_archived bigint, "
                  "status string, error string")
 
 
-def landing_snapshot_of(lake: DataFrame) -> DataFrame:
-    """The landing folder as it is now: one row per current file, no bytes; checkpointed."""
-    snap = landing_files(lake).select("landing_id", "path", "name", "format",
-                                      F.col("content").isNotNull().alias("readable"))
-    return snap.checkpoint()
-
-
 def ingest_all(spark: SparkSession, lake: DataFrame, tables: TableSpace, fs: LakeFileSystem | None,
                order: list[str] = INGEST_ORDER, hook: StageHook | None = None) -> DataFrame:
     """Take in every landing file and report per format.
@@ -189,16 +210,19 @@ def ingest_all(spark: SparkSession, lake: DataFrame, tables: TableSpace, fs: Lak
     row per format: landing files (null content included), rows appended by
     this run, files archived, and a status.
     """
-    snapshot = landing_snapshot_of(lake)
+    staged, folder = stage_landing_files(spark, lake)
     report = []
-    for fmt in order:
-        try:
-            report.append(ingest_format(spark, lake, snapshot, fmt, tables, fs, hook))
-        except RunStopped:
-            raise
-        except Exception as exc:  # reported; the other formats go on
-            report.append({"format": fmt, "n_files": None, "n_rows": 0, "n_archived": 0,
-                           "status": "failed", "error": str(exc).splitlines()[0]})
+    try:
+        for fmt in order:
+            try:
+                report.append(ingest_format(spark, staged, fmt, tables, fs, hook))
+            except RunStopped:
+                raise
+            except Exception as exc:  # reported; the other formats go on
+                report.append({"format": fmt, "n_files": None, "n_rows": 0, "n_archived": 0,
+                               "status": "failed", "error": str(exc).splitlines()[0]})
+    finally:
+        _remove(spark, folder)
     rows = [(r["format"], r["n_files"], r["n_rows"], r["n_archived"], r["status"], r["error"]) for r in report]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 

@@ -9,11 +9,14 @@ reported as missing; files that could not be read as unreadable.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakedesk.functions.paths import INGEST_ORDER, LANDING_FOLDER, QUEUE_OF_FORMAT
-from lakedesk.plans.intake import PROVENANCE, archive_files, parse_landings, table_of
+from lakedesk.plans.intake import PROVENANCE, _remove, archive_files, parse_landings, table_of
+from lakedesk.session import checkpoint_dir
 from lakedesk.sources.archive import LakeFileSystem
 from lakedesk.sources.lake import landing_files
 from lakedesk.sources.tables import TableSpace
@@ -49,15 +52,24 @@ def queue_ingest(spark: SparkSession, pushes: DataFrame, lake: DataFrame, tables
                  fs: LakeFileSystem | None) -> DataFrame:
     """Drain the four queues, ingest and archive what they name; one report row per push."""
     taken = take_pushes(pushes, lake).checkpoint()
+    # The files the queues name, read once and kept per queue for this run.
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/lakedesk-queue-{uuid.uuid4().hex}"
+    wanted = taken.where(F.col("status") == "ingested").select("landing_id", "queue")
+    (landing_files(lake).join(wanted, "landing_id").select("landing_id", "path", "name", "queue", "content")
+     .write.partitionBy("queue").parquet(folder))
+    staged = spark.read.schema("landing_id bigint, path string, name string, content binary, queue string") \
+        .parquet(folder)
     counts = []
-    for fmt in INGEST_ORDER:
-        mine = taken.where((F.col("queue") == QUEUE_OF_FORMAT[fmt]) & (F.col("status") == "ingested"))
-        ids = mine.select("landing_id")
-        files = landing_files(lake).join(ids, "landing_id", "left_semi")
-        tables.append(parse_landings(files, fmt), table_of(fmt))
-        stored = tables.read(table_of(fmt)).select(F.col(PROVENANCE).alias("landing_id"))
-        counts.append(stored.join(ids, "landing_id", "left_semi").groupBy("landing_id").count())
-        archive_files(fs, mine.select("landing_id", "path", "name"), fmt, tables)
+    try:
+        for fmt in INGEST_ORDER:
+            files = staged.where(F.col("queue") == QUEUE_OF_FORMAT[fmt])
+            ids = files.select("landing_id")
+            tables.append(parse_landings(files, fmt), table_of(fmt))
+            stored = tables.read(table_of(fmt)).select(F.col(PROVENANCE).alias("landing_id"))
+            counts.append(stored.join(ids, "landing_id", "left_semi").groupBy("landing_id").count().checkpoint())
+            archive_files(fs, files.select("landing_id", "path", "name"), fmt, tables)
+    finally:
+        _remove(spark, folder)
     per_landing = counts[0]
     for c in counts[1:]:
         per_landing = per_landing.unionByName(c)
