@@ -51,6 +51,7 @@ class TableSpace:
                 physical = name
         self.physical = physical
         self.v2 = len(physical.split(".")) > 1 and physical.split(".")[0] != "spark_catalog"
+        self._ensured = False
 
     def display(self, table: str) -> str:
         return f"{self.name}.{table}"
@@ -70,6 +71,9 @@ class TableSpace:
         return quote_ident(f"{self.physical}.{self.stored_name(table)}")
 
     def ensure(self) -> None:
+        if self._ensured:
+            return
+        self._ensured = True
         if self.v2:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_ident(self.physical)}")
             return
