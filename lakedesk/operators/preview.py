@@ -26,8 +26,16 @@ def _check_page(page: int, size: int) -> None:
         raise ValueError(f"page and page size must be integers >= 1, got page={page!r} size={size!r}")
 
 
-def _of_format(lake: DataFrame, fmt: str | None, with_content: bool = False) -> DataFrame:
-    if fmt is None:
+def _of_format(lake: DataFrame, fmt: str | None, with_content: bool = False,
+               files: DataFrame | None = None) -> DataFrame:
+    """Landing files of one format (``None``: every other format), with their decoded text.
+
+    ``files``, when given, are the landing files already resolved, so several
+    formats can branch from one resolution.
+    """
+    if files is not None:
+        files = files.where(~F.col("format").isin(FORMATS) if fmt is None else F.col("format") == fmt)
+    elif fmt is None:
         files = landing_files(lake, formats=FORMATS, exclude=True)
     else:
         files = landing_files(lake, formats=[fmt])
@@ -188,30 +196,32 @@ def file_preview_page(lake: DataFrame, page: int = 1, size: int = 10) -> DataFra
     """
     _check_page(page, size)
     start = (page - 1) * size
-
-    def shape(df: DataFrame, fmt: str, total: Column, items: Column, ok: Column) -> DataFrame:
-        return df.select("path", F.lit(fmt).alias("format"), F.lit(page).alias("page"),
-                         F.lit(size).alias("page_size"), total.cast("long").alias("total"),
-                         ok.alias("ok"), items.alias("items"))
-
-    csv_p = _of_format(lake, "csv").withColumn("p", csv_records_page(F.col("text"), start, size))
-    csv_items = F.transform("p.records", lambda r: F.to_json(r))
-    json_p = _of_format(lake, "json").withColumn("p", json_values_page(F.col("text"), start, size))
-    pdf_p = _of_format(lake, "pdf").withColumn("pages", FM.document_pages(F.col("text")))
-    pdf_text = py_strip(F.array_join(F.slice("pages", start + 1, size), ""))
-    xml_p = _of_format(lake, "xml")
-    other = _of_format(lake, None).withColumn("lines", split_universal(F.col("text")))
+    files = landing_files(lake).withColumn("text", decode_utf8("content"))
+    fmt = F.col("format")
+    kind = F.when(fmt.isin(FORMATS), fmt).otherwise(F.lit("other"))
+    # One pass: each helper sees text of its own format only (null for the rest).
+    parsed = files.select(
+        "path", kind.alias("kind"), "text",
+        csv_records_page(F.when(fmt == "csv", F.col("text")), start, size).alias("csv_p"),
+        json_values_page(F.when(fmt == "json", F.col("text")), start, size).alias("json_p"),
+        F.when(fmt == "pdf", FM.document_pages(F.col("text"))).alias("pages"),
+        F.when(kind == "other", split_universal(F.col("text"))).alias("lines"),
+    )
     readable = F.col("text").isNotNull()
-    parts = [
-        shape(csv_p, "csv", F.col("p.total"), csv_items, readable),
-        shape(json_p, "json", F.col("p.total"), F.col("p.records"), F.coalesce(F.col("p.ok"), F.lit(False))),
-        shape(pdf_p, "pdf", F.size("pages"), F.when(F.col("pages").isNotNull(), F.array(pdf_text)),
-              F.col("pages").isNotNull()),
-        shape(xml_p, "xml", F.when(readable, F.lit(1)), F.when(readable, F.array("text")), readable),
-        shape(other, "other", F.when(readable, F.size("lines")),
-              F.when(readable, F.slice("lines", start + 1, size)), readable),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    k = F.col("kind")
+    total = (F.when(k == "csv", F.col("csv_p.total"))
+             .when(k == "json", F.col("json_p.total"))
+             .when(k == "pdf", F.size("pages"))
+             .when(k == "xml", F.when(readable, F.lit(1)))
+             .otherwise(F.size("lines")))
+    ok = (F.when(k == "json", F.coalesce(F.col("json_p.ok"), F.lit(False)))
+          .when(k == "pdf", F.col("pages").isNotNull())
+          .otherwise(readable))
+    items = (F.when(k == "csv", F.transform("csv_p.records", lambda r: F.to_json(r)))
+             .when(k == "json", F.col("json_p.records"))
+             .when(k == "pdf", F.when(F.col("pages").isNotNull(),
+                                      F.array(py_strip(F.array_join(F.slice("pages", start + 1, size), "")))))
+             .when(k == "xml", F.when(readable, F.array("text")))
+             .otherwise(F.when(readable, F.slice("lines", start + 1, size))))
+    return parsed.select("path", k.alias("format"), F.lit(page).alias("page"), F.lit(size).alias("page_size"),
+                         F.when(readable, total).cast("long").alias("total"), ok.alias("ok"), items.alias("items"))
