@@ -29,7 +29,10 @@ from lakedesk.sources.tables import TableSpace
 from lakedesk.session import checkpoint_dir
 
 PROVENANCE = "_landing_id"
+RUN = "_run_id"
 PDF_ERRORS = "pdf_errors"
+RUNS_LOG = "intake_runs"
+RUNS_LOG_SCHEMA = "run_id bigint, format string, stage string, at timestamp"
 
 StageHook = Callable[[str, str], None]
 
@@ -80,11 +83,37 @@ def unreadable_documents(files: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
 
 
-def committed_landings(tables: TableSpace, fmt: str) -> DataFrame | None:
-    """Landing ids whose rows are already stored in the format's table."""
-    if not tables.exists(table_of(fmt)):
+def new_run_id() -> int:
+    """A random positive 63-bit run id."""
+    return uuid.uuid4().int >> 65
+
+
+def committed_landings(tables: TableSpace, fmt: str, run_ids: list[int]) -> DataFrame | None:
+    """Landing ids stored in the format's table by the given runs.
+
+    Every Parquet file of the table is written by one run, so the run filter
+    skips all other files by their statistics; the table is never read whole.
+    """
+    if not run_ids or not tables.exists(table_of(fmt)):
         return None
-    return tables.read(table_of(fmt)).select(F.col(PROVENANCE).alias("landing_id")).distinct()
+    stored = tables.read(table_of(fmt))
+    return stored.where(F.col(RUN).isin(run_ids)).select(F.col(PROVENANCE).alias("landing_id")).distinct()
+
+
+def log_stage(tables: TableSpace, run_id: int, fmt: str, stage: str) -> None:
+    spark = tables.spark
+    row = spark.createDataFrame([(run_id, fmt, stage)], "run_id bigint, format string, stage string")
+    tables.append(row.withColumn("at", F.current_timestamp()), RUNS_LOG)
+
+
+def unfinished_runs(tables: TableSpace, fmt: str) -> list[int]:
+    """Runs that began appending ``fmt`` and never finished archiving it (a few at most)."""
+    if not tables.exists(RUNS_LOG):
+        return []
+    log = tables.read(RUNS_LOG).where(F.col("format") == fmt)
+    began = log.where(F.col("stage") == "appending").select("run_id")
+    ended = log.where(F.col("stage") == "archived").select("run_id")
+    return [r[0] for r in began.join(ended, "run_id", "left_anti").distinct().collect()]
 
 
 ARCHIVE_LOG = "archive_log"
@@ -167,32 +196,41 @@ def _remove(spark: SparkSession, folder: str) -> None:
 
 
 def ingest_format(spark: SparkSession, staged: DataFrame, fmt: str, tables: TableSpace,
-                  fs: LakeFileSystem | None, hook: StageHook | None = None) -> dict:
+                  fs: LakeFileSystem | None, hook: StageHook | None = None, run_id: int | None = None) -> dict:
     """Ingest the staged landing files of one format; returns its report entry.
 
-    Landings whose rows are already in the table (an earlier run stopped
+    Landings whose rows an unfinished earlier run already stored (it stopped
     before archiving) are archived without being appended again.
     """
+    run_id = run_id if run_id is not None else new_run_id()
     mine = staged.where(F.col("format") == fmt)
     n_files = mine.count()
     candidates = mine if fmt == "pdf" else mine.where(F.col("content").isNotNull())
-    done = committed_landings(tables, fmt)
-    todo = candidates.select("landing_id")
-    if done is not None:
-        todo = todo.join(done, "landing_id", "left_anti")
-    # Fixed before the append: afterwards the table holds these landings.
-    todo = todo.checkpoint()
-    files = mine.join(todo, "landing_id", "left_semi")
-    tables.append(parse_landings(files, fmt), table_of(fmt))
+    unfinished = unfinished_runs(tables, fmt)
+    done = committed_landings(tables, fmt, unfinished)
+    files = candidates if done is None else candidates.join(done, "landing_id", "left_anti")
+    if fmt == "pdf" and tables.exists(PDF_ERRORS):
+        # Unreadable documents stay in the landing folder; their row is stored once.
+        kept = tables.read(PDF_ERRORS).where(F.col("reason") == "unreadable file") \
+            .select(F.col(PROVENANCE).alias("landing_id"))
+        files = files.join(kept, "landing_id", "left_anti")
+    log_stage(tables, run_id, fmt, "appending")
+    rows = parse_landings(files, fmt).withColumn(RUN, F.lit(run_id).cast("long"))
+    tables.append(rows, table_of(fmt))
     if fmt == "pdf":
-        tables.append(unreadable_documents(files), PDF_ERRORS)
+        tables.append(unreadable_documents(files).withColumn(RUN, F.lit(run_id).cast("long")), PDF_ERRORS)
     if hook:
         hook(fmt, "appended")
-    stored = tables.read(table_of(fmt)).select(F.col(PROVENANCE).alias("landing_id"))
-    n_rows = stored.join(todo, "landing_id", "left_semi").count()
+    n_rows = tables.read(table_of(fmt)).where(F.col(RUN) == run_id).count()
     moved, failed = archive_files(fs, mine.where(F.col("content").isNotNull()), fmt, tables)
     if hook:
         hook(fmt, "archived")
+    if failed == 0:
+        # Files that stay in the landing folder keep their run unfinished, so the
+        # next run does not append them again.
+        for earlier in unfinished:
+            log_stage(tables, earlier, fmt, "archived")
+        log_stage(tables, run_id, fmt, "archived")
     return {"format": fmt, "n_files": n_files, "n_rows": n_rows, "n_archived": moved,
             "status": "ok" if failed == 0 else "archive_failed",
             "error": None if failed == 0 else f"{failed} moves failed"}
@@ -211,11 +249,12 @@ def ingest_all(spark: SparkSession, lake: DataFrame, tables: TableSpace, fs: Lak
     this run, files archived, and a status.
     """
     staged, folder = stage_landing_files(spark, lake)
+    run_id = new_run_id()
     report = []
     try:
         for fmt in order:
             try:
-                report.append(ingest_format(spark, staged, fmt, tables, fs, hook))
+                report.append(ingest_format(spark, staged, fmt, tables, fs, hook, run_id))
             except RunStopped:
                 raise
             except Exception as exc:  # reported; the other formats go on

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakedesk.functions.paths import INGEST_ORDER, LANDING_FOLDER, QUEUE_OF_FORMAT
-from lakedesk.plans.intake import PROVENANCE, _remove, archive_files, parse_landings, table_of
+from lakedesk.plans.intake import PROVENANCE, RUN, _remove, archive_files, new_run_id, parse_landings, table_of
 from lakedesk.session import checkpoint_dir
 from lakedesk.sources.archive import LakeFileSystem
 from lakedesk.sources.lake import landing_files
@@ -60,13 +60,13 @@ def queue_ingest(spark: SparkSession, pushes: DataFrame, lake: DataFrame, tables
     staged = spark.read.schema("landing_id bigint, path string, name string, content binary, queue string") \
         .parquet(folder)
     counts = []
+    run_id = new_run_id()
     try:
         for fmt in INGEST_ORDER:
             files = staged.where(F.col("queue") == QUEUE_OF_FORMAT[fmt])
-            ids = files.select("landing_id")
-            tables.append(parse_landings(files, fmt), table_of(fmt))
-            stored = tables.read(table_of(fmt)).select(F.col(PROVENANCE).alias("landing_id"))
-            counts.append(stored.join(ids, "landing_id", "left_semi").groupBy("landing_id").count().checkpoint())
+            tables.append(parse_landings(files, fmt).withColumn(RUN, F.lit(run_id).cast("long")), table_of(fmt))
+            stored = tables.read(table_of(fmt)).where(F.col(RUN) == run_id)
+            counts.append(stored.groupBy(F.col(PROVENANCE).alias("landing_id")).count().checkpoint())
             archive_files(fs, files.select("landing_id", "path", "name"), fmt, tables)
     finally:
         _remove(spark, folder)

@@ -43,16 +43,27 @@ def read_folder(spark: SparkSession, root: str, folder: str = "/Files", recursiv
 
     ``folder`` (a lake path) is listed; paths come out as lake paths
     (``/Files/...``).  Each file is one landing; its id is a hash of path and
-    modification time, so a rewritten file is a new landing.
+    modification time, so a rewritten file is a new landing.  The
+    ``binaryFile`` scan leaves out files of length 0, so those are added from
+    the file index (only the empty ones reach the driver).
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root_path = jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
-    qualified = root_path.getFileSystem(conf).makeQualified(root_path).toString().rstrip("/")
+    Path = jvm.org.apache.hadoop.fs.Path
+    root_path = Path(root.rstrip("/"))
+    fs = root_path.getFileSystem(conf)
+    qualified = fs.makeQualified(root_path).toString().rstrip("/")
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", str(recursive).lower())
              .load(qualified + folder))
-    return files.select(
+    indexed = spark.createDataFrame([(Path(p).toString(),) for p in files.inputFiles()], "path string")
+    empty_paths = [r[0] for r in indexed.join(files.select("path"), "path", "left_anti").collect()]
+    empty = spark.createDataFrame(
+        [(p, fs.getFileStatus(Path(p)).getModificationTime() * 1000, 0, bytearray()) for p in empty_paths],
+        "path string, t bigint, length bigint, content binary",
+    ).select("path", F.timestamp_micros("t").alias("modificationTime"), "length", "content")
+    listed = files.select("path", "modificationTime", "length", "content").unionByName(empty)
+    return listed.select(
         F.xxhash64("path", "modificationTime").alias("landing_id"),
         F.expr(f"substring(path, {len(qualified) + 1})").alias("path"),
         F.col("modificationTime").alias("modified_at"),
@@ -118,6 +129,16 @@ def spread(df: DataFrame, source: DataFrame, min_partitions: int | None = None)
     return df.repartition(want)
 
 
+def still_listed(lake: DataFrame, listing: DataFrame) -> DataFrame:
+    """Landings of ``lake`` whose path is in a fresh folder ``listing`` (lake paths).
+
+    A landing log does not see files moved away after it was written; a
+    listing of the folder taken now does.
+    """
+    present = listing.select(F.col("path").alias("_present")).distinct()
+    return lake.join(present, lake_path(F.col("path")) == F.col("_present"), "left_semi")
+
+
 def in_folder(folder: str) -> Column:
     """Files directly in ``folder`` (a lake path ending in '/')."""
     return parent_folder(F.col("path")) == F.lit(folder)

@@ -3,22 +3,25 @@
 The stream reads the landing log (new Parquet files of landings) with its
 declared schema.  Every micro-batch goes through ``foreachBatch``:
 
-1. identical repeated arrivals are one landing;
-2. landings already recorded in the journal (earlier batches) are dropped;
-3. per format, in intake order, landings whose rows are already stored
-   (``_landing_id`` in the table: a replay after a failure) are dropped,
-   the rest are parsed and appended in one commit per format;
-4. the batch's landings are recorded in the journal, then archived.
+1. repeated arrivals of a landing were already dropped by the stream's own
+   de-duplication, whose state lives in the checkpoint;
+2. per format, in intake order, landings this very batch already stored
+   (a replay after a failure) are dropped, the rest are parsed and appended
+   in one commit per format, every row tagged with the batch's run id;
+3. the batch's landings are recorded in the journal, then archived.
 
 Spark commits the batch to its checkpoint only after the function returns,
 so a batch cut short by a failure is replayed from the same files after a
-restart, and steps 2 and 3 make the replay append nothing twice.  Every
+restart.  The batch's run id is derived from the checkpoint and the batch
+number, so the replay finds exactly the rows it wrote before; the lookup
+prunes the table's files by their statistics and never reads it whole.  Every
 version of a re-landed path is a landing of its own; late arrivals are
 taken whatever their modification time.
 """
 
 from __future__ import annotations
 
+import hashlib
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakedesk.functions.paths import FORMATS, INGEST_ORDER, LANDING_FOLDER
-from lakedesk.plans.intake import PROVENANCE, archive_files, committed_landings, parse_landings, table_of
+from lakedesk.plans.intake import PROVENANCE, RUN, archive_files, committed_landings, parse_landings, table_of
 from lakedesk.sources.archive import LakeFileSystem
 from lakedesk.sources.lake import in_folder, with_lake_path
 from lakedesk.functions.paths import file_format, file_name
@@ -39,35 +42,44 @@ JOURNAL = "intake_journal"
 BatchHook = Callable[[str, int], None]
 
 
-def landing_arrivals(batch: DataFrame, landing: str = LANDING_FOLDER) -> DataFrame:
-    """Landings of one micro-batch in the landing folder with a format the intake reads."""
-    files = with_lake_path(batch).where(in_folder(landing)).dropDuplicates(["landing_id"])
+def landing_arrivals(arrivals: DataFrame, landing: str = LANDING_FOLDER) -> DataFrame:
+    """Landings in the landing folder with a format the intake reads, each once.
+
+    On a stream the de-duplication is stateful: a landing seen in any
+    earlier micro-batch is dropped, whatever its modification time.
+    """
+    files = with_lake_path(arrivals).where(in_folder(landing))
     files = files.withColumn("name", file_name("path")).withColumn("format", file_format(F.col("name")))
-    return files.where(F.col("format").isin(FORMATS))
+    return files.where(F.col("format").isin(FORMATS)).dropDuplicates(["landing_id"])
+
+
+def batch_run_id(key: str, batch_id: int) -> int:
+    """The same positive 63-bit id for a micro-batch every time it is run."""
+    return int(hashlib.sha256(f"{key}#{batch_id}".encode()).hexdigest()[:15], 16)
 
 
 class StreamIntake:
     """The ``foreachBatch`` function of the continuous intake."""
 
-    def __init__(self, tables: TableSpace, fs: LakeFileSystem | None = None, hook: BatchHook | None = None):
+    def __init__(self, tables: TableSpace, key: str, fs: LakeFileSystem | None = None,
+                 hook: BatchHook | None = None):
         self.tables = tables
+        self.key = key
         self.fs = fs
         self.hook = hook
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tables = self.tables
-        arrivals = landing_arrivals(batch)
-        if tables.exists(JOURNAL):
-            seen = tables.read(JOURNAL).select("landing_id")
-            arrivals = arrivals.join(seen, "landing_id", "left_anti")
-        arrivals = arrivals.persist()
+        run_id = batch_run_id(self.key, batch_id)
+        arrivals = batch.persist()
         try:
             for fmt in INGEST_ORDER:
                 files = arrivals.where(F.col("format") == fmt)
-                done = committed_landings(tables, fmt)
+                done = committed_landings(tables, fmt, [run_id])
                 if done is not None:
                     files = files.join(done, "landing_id", "left_anti")
-                tables.append(parse_landings(files, fmt, keep_unreadable=False), table_of(fmt))
+                rows = parse_landings(files, fmt, keep_unreadable=False).withColumn(RUN, F.lit(run_id).cast("long"))
+                tables.append(rows, table_of(fmt))
                 if self.hook:
                     self.hook(fmt, batch_id)
             tables.append(arrivals.select("landing_id", "format", F.lit(batch_id).cast("long").alias("batch_id")),
@@ -86,7 +98,7 @@ def start_stream_intake(spark: SparkSession, source: str, tables: TableSpace, ch
     arrivals = (spark.readStream.schema(LANDING_LOG_SCHEMA)
                 .option("maxFilesPerTrigger", max_files_per_trigger)
                 .parquet(source))
-    writer = (arrivals.writeStream.foreachBatch(StreamIntake(tables, fs, hook))
+    writer = (landing_arrivals(arrivals).writeStream.foreachBatch(StreamIntake(tables, checkpoint, fs, hook))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -119,7 +131,7 @@ def start_folder_intake(spark: SparkSession, root: str, tables: TableSpace, chec
         F.lit(None).cast("string").alias("owner"),
         F.col("content"),
     )
-    writer = (arrivals.writeStream.foreachBatch(StreamIntake(tables, fs, hook))
+    writer = (landing_arrivals(arrivals).writeStream.foreachBatch(StreamIntake(tables, checkpoint, fs, hook))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakedesk.plans import intake, named, queue_intake, roundtrip
 from lakedesk.sources.archive import LakeFileSystem
+from lakedesk.sources.lake import read_folder, still_listed
 from lakedesk.sources.tables import TableSpace
 from lakedesk.streaming import intake_stream
 
@@ -81,7 +82,7 @@ def table_rows(tables):
     out = {}
     for fmt in ["csv", "json", "xml", "pdf"]:
         t = tables.read(intake.table_of(fmt))
-        out[fmt] = Counter(tuple(r) for r in t.drop(intake.PROVENANCE).collect())
+        out[fmt] = Counter(tuple(r) for r in t.drop(intake.PROVENANCE, intake.RUN).collect())
     return out
 
 
@@ -101,7 +102,8 @@ def test_ingest_all_counts_moves_and_rerun(spark, lake_env):
     assert sorted(os.listdir(os.path.join(root, "Files", "csv"))) == ["A.CSV", "a-2.csv", "a.csv", "csv"]
     log = tables.read(intake.ARCHIVE_LOG).where(F.col("clash")).select("path", "final").collect()
     assert [(r.path, r.final) for r in log] == [("/Files/multiple_files/a.csv", "/Files/csv/a-2.csv")]
-    second = report(intake.ingest_all(spark, lake, tables, fs))
+    relisted = still_listed(lake, read_folder(spark, "file:" + root, "/Files/multiple_files"))
+    second = report(intake.ingest_all(spark, relisted, tables, fs))
     assert all(second[f]["n_rows"] == 0 and second[f]["n_archived"] == 0 for f in second)
     pdf = {r.PDF_NAME: r.PDF_TEXT for r in tables.read("pdf_table").collect()}
     assert pdf == {"d.pdf": "  page one\npage two", "e.pdf": None, "f.pdf": None}
@@ -125,6 +127,7 @@ def test_resume_after_stop_equals_one_run(spark, scratch_dir, stop_at):
                     raise intake.RunStopped("stop")
             with pytest.raises(intake.RunStopped):
                 intake.ingest_all(spark, lake, tables, fs, hook=stop)
+            lake = still_listed(lake, read_folder(spark, "file:" + root, "/Files/multiple_files"))
         intake.ingest_all(spark, lake, tables, fs)
         results.append((table_rows(tables), sorted(os.listdir(os.path.join(root, "Files", "multiple_files")))))
     assert results[0] == results[1]
@@ -182,8 +185,8 @@ def test_named_tables_take_header_columns(spark, scratch_dir):
     assert rep == {"hadoop_cat.db.a": (1, 2), "hadoop_cat.db.A": (1, 1), "hadoop_cat.db.csv": (1, 0)}
     upper = tables.read("A")
     assert named.user_columns(upper) == ["Title", "Genre"]
-    assert [tuple(r) for r in upper.drop(intake.PROVENANCE).collect()] == [('q, "x"', "g")] or \
-        upper.count() == 1
+    # Rows are read as the intake reads CSV: backslash escapes, so doubled quotes stay as stored.
+    assert [tuple(r) for r in upper.drop(intake.PROVENANCE).collect()] == [('"q, ""x"""', "g")]
 
 
 def test_queue_ingest_statuses(spark, lake_env):
