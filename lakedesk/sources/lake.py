@@ -56,7 +56,9 @@ def read_folder(spark: SparkSession, root: str, folder: str = "/Files", recursiv
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", str(recursive).lower())
              .load(qualified + folder))
-    indexed = spark.createDataFrame([(Path(p).toString(),) for p in files.inputFiles()], "path string")
+    # The index gives URIs (percent-encoded); the scan gives decoded path strings.
+    URI = jvm.java.net.URI
+    indexed = spark.createDataFrame([(Path(URI(p)).toString(),) for p in files.inputFiles()], "path string")
     empty_paths = [r[0] for r in indexed.join(files.select("path"), "path", "left_anti").collect()]
     empty = spark.createDataFrame(
         [(p, fs.getFileStatus(Path(p)).getModificationTime() * 1000, 0, bytearray()) for p in empty_paths],
