@@ -11,48 +11,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_SECONDS = 3600
-
-
-def _bucket(ts, seconds: int):
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
-
-
-def assign_runs(pushes: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def assign_runs(pushes: DataFrame, parts: int | None = None) -> DataFrame:
     """Each push with ``run_request_id``, the request whose run takes it.
 
-    An as-of match without a global sort: runs and pushes are cut into time
-    buckets; inside a bucket the first run at or after a push is found with a
-    window over that bucket only; pushes with no run left in their bucket take
-    the first run of a later bucket, found from a table with one row per
-    bucket.
+    An as-of match without a global sort: time is cut at quantiles of the push
+    times into ``parts`` stretches of about equal size (a burst of pushes is
+    split across stretches, not piled into one; the cut points are a few
+    values computed once).  Inside a stretch the first run at or after a push
+    is found with a window over that stretch only; pushes with no run left in
+    their stretch take the first run of a later stretch, found from a table
+    with one row per stretch.
     """
+    parts = parts or int(pushes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    no_run = F.lit(None).cast("struct<run_at:timestamp,request_id:bigint>")
     runs = (pushes.groupBy("request_id").agg(F.max("pushed_at").alias("run_at"))
             .select(F.col("run_at").alias("t"), F.struct(F.col("run_at"), F.col("request_id")).alias("run"),
-                    F.lit(None).cast("long").alias("push_id")))
-    items = pushes.select(F.col("pushed_at").alias("t"),
-                          F.lit(None).cast("struct<run_at:timestamp,request_id:bigint>").alias("run"),
-                          "push_id")
-    events = runs.unionByName(items).withColumn("b", _bucket(F.col("t"), bucket_seconds))
-    # RANGE frame over descending time: everything at or after this instant in the bucket.
+                    F.lit(None).cast("long").alias("push_id"), F.lit(None).cast("string").alias("queue")))
+    items = pushes.select(F.col("pushed_at").alias("t"), no_run.alias("run"), "push_id", "queue")
+    fractions = [i / parts for i in range(1, parts)]
+    cuts = sorted(set(pushes.select(F.unix_micros("pushed_at").cast("double").alias("m"))
+                      .approxQuantile("m", fractions, 0.001))) if fractions else []
+    micros = F.unix_micros(F.col("t"))
+    stretch = F.size(F.filter(F.array(*[F.lit(int(c)) for c in cuts]).cast("array<bigint>"),
+                              lambda c: c < micros)) if cuts else F.lit(0)
+    events = runs.unionByName(items).withColumn("b", stretch)
+    # RANGE frame over descending time: everything at or after this instant in the stretch.
     later = Window.partitionBy("b").orderBy(F.col("t").desc()).rangeBetween(Window.unboundedPreceding, 0)
     matched = events.withColumn("next_run", F.min("run").over(later)).where(F.col("push_id").isNotNull())
-    # One row per bucket that holds any event: its first run, and the first run
-    # of any later bucket.  The window runs over buckets, not rows.
-    buckets = events.groupBy("b").agg(F.min("run").alias("first"))
+    # One row per stretch: its first run, and the first run of any later stretch.
+    firsts = events.groupBy("b").agg(F.min("run").alias("first"))
     after = Window.orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carry = buckets.withColumn("carry", F.min("first").over(after)).select("b", "carry")
-    needs = matched.where(F.col("next_run").isNull()).select("push_id", "b")
-    filled = needs.join(carry, "b", "left").select("push_id", F.col("carry").alias("next_run"))
-    direct = matched.where(F.col("next_run").isNotNull()).select("push_id", "next_run")
-    taken = direct.unionByName(filled)
-    return pushes.join(taken, "push_id").withColumn("run_request_id", F.col("next_run.request_id")) \
-        .drop("next_run")
+    carry = firsts.withColumn("carry", F.min("first").over(after)).select("b", "carry")
+    taken = (matched.join(carry, "b", "left")
+             .select("push_id", "queue", F.col("t").alias("pushed_at"),
+                     F.coalesce("next_run", "carry").getField("request_id").alias("run_request_id")))
+    return taken
 
 
-def drain_order(pushes: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def drain_order(pushes: DataFrame, parts: int | None = None) -> DataFrame:
     """push_id, queue, run_request_id and take_order (1 = first taken in that run and queue)."""
-    assigned = assign_runs(pushes, bucket_seconds)
+    assigned = assign_runs(pushes, parts)
     lifo = Window.partitionBy("run_request_id", "queue").orderBy(F.col("pushed_at").desc(), F.col("push_id").desc())
     return assigned.select("push_id", "queue", "run_request_id",
                            F.row_number().over(lifo).cast("int").alias("take_order"))

@@ -92,3 +92,10 @@ def test_deep_pages_equal_shallow_pages(spark, monkeypatch):
     assert deep == shallow and len(deep) == 40
     past = paging.page_sorted(pushes, ["push_id"], 1000, 40).collect()
     assert past == []
+
+
+def test_queue_drain_is_the_same_for_any_partitioning(spark):
+    from lakedesk.plans import queues
+    pushes = jobs.table(spark, data_dir("sf0.01"), "queue_pushes")
+    results = [sorted(tuple(r) for r in queues.drain_order(pushes, parts).collect()) for parts in (1, 3, 50)]
+    assert results[0] == results[1] == results[2]
