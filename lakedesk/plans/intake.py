@@ -100,20 +100,26 @@ def committed_landings(tables: TableSpace, fmt: str, run_ids: list[int]) -> Data
     return stored.where(F.col(RUN).isin(run_ids)).select(F.col(PROVENANCE).alias("landing_id")).distinct()
 
 
-def log_stage(tables: TableSpace, run_id: int, fmt: str, stage: str) -> None:
-    spark = tables.spark
-    row = spark.createDataFrame([(run_id, fmt, stage)], "run_id bigint, format string, stage string")
-    tables.append(row.withColumn("at", F.current_timestamp()), RUNS_LOG)
+def log_stages(tables: TableSpace, entries: list[tuple[int, str]], stage: str) -> None:
+    """Record (run, format) pairs reaching ``stage`` in one commit."""
+    if not entries:
+        return
+    rows = tables.spark.createDataFrame([(r, f, stage) for r, f in entries],
+                                        "run_id bigint, format string, stage string")
+    tables.append(rows.withColumn("at", F.current_timestamp()), RUNS_LOG)
 
 
-def unfinished_runs(tables: TableSpace, fmt: str) -> list[int]:
-    """Runs that began appending ``fmt`` and never finished archiving it (a few at most)."""
+def unfinished_runs(tables: TableSpace) -> dict[str, list[int]]:
+    """Per format, runs that began appending it and never finished archiving it (a few at most)."""
     if not tables.exists(RUNS_LOG):
-        return []
-    log = tables.read(RUNS_LOG).where(F.col("format") == fmt)
-    began = log.where(F.col("stage") == "appending").select("run_id")
-    ended = log.where(F.col("stage") == "archived").select("run_id")
-    return [r[0] for r in began.join(ended, "run_id", "left_anti").distinct().collect()]
+        return {}
+    log = tables.read(RUNS_LOG)
+    began = log.where(F.col("stage") == "appending").select("run_id", "format")
+    ended = log.where(F.col("stage") == "archived").select("run_id", "format")
+    out: dict[str, list[int]] = {}
+    for r in began.join(ended, ["run_id", "format"], "left_anti").distinct().collect():
+        out.setdefault(r["format"], []).append(r["run_id"])
+    return out
 
 
 ARCHIVE_LOG = "archive_log"
@@ -196,17 +202,16 @@ def _remove(spark: SparkSession, folder: str) -> None:
 
 
 def ingest_format(spark: SparkSession, staged: DataFrame, fmt: str, tables: TableSpace,
-                  fs: LakeFileSystem | None, hook: StageHook | None = None, run_id: int | None = None) -> dict:
+                  fs: LakeFileSystem | None, hook: StageHook | None, run_id: int, unfinished: list[int]) -> dict:
     """Ingest the staged landing files of one format; returns its report entry.
 
     Landings whose rows an unfinished earlier run already stored (it stopped
-    before archiving) are archived without being appended again.
+    before archiving) are archived without being appended again.  The run
+    must already be logged as appending this format.
     """
-    run_id = run_id if run_id is not None else new_run_id()
     mine = staged.where(F.col("format") == fmt)
     n_files = mine.count()
     candidates = mine if fmt == "pdf" else mine.where(F.col("content").isNotNull())
-    unfinished = unfinished_runs(tables, fmt)
     done = committed_landings(tables, fmt, unfinished)
     files = candidates if done is None else candidates.join(done, "landing_id", "left_anti")
     if fmt == "pdf" and tables.exists(PDF_ERRORS):
@@ -214,7 +219,6 @@ def ingest_format(spark: SparkSession, staged: DataFrame, fmt: str, tables: Tabl
         kept = tables.read(PDF_ERRORS).where(F.col("reason") == "unreadable file") \
             .select(F.col(PROVENANCE).alias("landing_id"))
         files = files.join(kept, "landing_id", "left_anti")
-    log_stage(tables, run_id, fmt, "appending")
     rows = parse_landings(files, fmt).withColumn(RUN, F.lit(run_id).cast("long"))
     tables.append(rows, table_of(fmt))
     if fmt == "pdf":
@@ -225,12 +229,6 @@ def ingest_format(spark: SparkSession, staged: DataFrame, fmt: str, tables: Tabl
     moved, failed = archive_files(fs, mine.where(F.col("content").isNotNull()), fmt, tables)
     if hook:
         hook(fmt, "archived")
-    if failed == 0:
-        # Files that stay in the landing folder keep their run unfinished, so the
-        # next run does not append them again.
-        for earlier in unfinished:
-            log_stage(tables, earlier, fmt, "archived")
-        log_stage(tables, run_id, fmt, "archived")
     return {"format": fmt, "n_files": n_files, "n_rows": n_rows, "n_archived": moved,
             "status": "ok" if failed == 0 else "archive_failed",
             "error": None if failed == 0 else f"{failed} moves failed"}
@@ -250,16 +248,23 @@ def ingest_all(spark: SparkSession, lake: DataFrame, tables: TableSpace, fs: Lak
     """
     staged, folder = stage_landing_files(spark, lake)
     run_id = new_run_id()
+    unfinished = unfinished_runs(tables)
+    # Marked before any append, so a run that dies at any point is looked up by the next one.
+    log_stages(tables, [(run_id, f) for f in order], "appending")
     report = []
     try:
         for fmt in order:
             try:
-                report.append(ingest_format(spark, staged, fmt, tables, fs, hook, run_id))
+                report.append(ingest_format(spark, staged, fmt, tables, fs, hook, run_id, unfinished.get(fmt, [])))
             except RunStopped:
                 raise
             except Exception as exc:  # reported; the other formats go on
                 report.append({"format": fmt, "n_files": None, "n_rows": 0, "n_archived": 0,
                                "status": "failed", "error": str(exc).splitlines()[0]})
+        # Formats whose files all left the landing folder are finished, for this run and
+        # for the unfinished runs it completed; the others stay open for the next run.
+        done = [r["format"] for r in report if r["status"] == "ok"]
+        log_stages(tables, [(run, f) for f in done for run in [run_id, *unfinished.get(f, [])]], "archived")
     finally:
         _remove(spark, folder)
     rows = [(r["format"], r["n_files"], r["n_rows"], r["n_archived"], r["status"], r["error"]) for r in report]

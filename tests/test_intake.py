@@ -246,3 +246,18 @@ def test_exports_write_the_first_rows(spark, scratch_dir):
     assert sorted(tuple(r) for r in back.collect()) == [(i, f"n,{i}") for i in range(10)]
     export.export_json(df, os.path.join(scratch_dir, "json"), ["k"], limit=None)
     assert spark.read.json(os.path.join(scratch_dir, "json")).count() == 30
+
+
+def test_file_preview_page_per_format(spark, scratch_dir):
+    from lakedesk.operators.preview import file_preview_page
+    lake = build_lake(spark, os.path.join(scratch_dir, "lake"))
+    got = {r.path.rsplit("/", 1)[1]: (r.format, r.total, r.ok, r.items) for r in file_preview_page(lake, 1, 2).collect()}
+    assert got["a.csv"] == ("csv", 3, True, ['["Title","Genre","ReleaseDate","Runtime","IMDB Score","Language","Views","AddedDate"]',
+                                             '["A","Drama","2019","142","7.4","en","1","x"]'])
+    assert got["b.json"] == ("json", None, False, None)
+    assert got["c.xml"][0:3] == ("xml", 1, True)
+    assert got["d.pdf"] == ("pdf", 3, True, ["page one\npage two"])
+    assert got["e.pdf"] == ("pdf", None, False, None)
+    assert got["f.pdf"] == ("pdf", None, False, None)
+    assert got["g.txt"] == ("other", 1, True, ["just text"])
+    assert got["A.CSV"][0:3] == ("csv", 2, True)

@@ -99,3 +99,16 @@ def test_queue_drain_is_the_same_for_any_partitioning(spark):
     pushes = jobs.table(spark, data_dir("sf0.01"), "queue_pushes")
     results = [sorted(tuple(r) for r in queues.drain_order(pushes, parts).collect()) for parts in (1, 3, 50)]
     assert results[0] == results[1] == results[2]
+
+
+def test_page_cells_orders_by_every_column_nulls_first(spark):
+    # Rows made up for the test: nulls, ties in the first column, a repeated row.
+    df = spark.createDataFrame([("b", "1"), (None, "z"), ("a", None), ("a", "2"), ("b", "1"), ("É", "x")],
+                               "c1 string, c2 string")
+    rows = paging.page_cells(df, 1, 4).collect()
+    assert [r.cells for r in rows] == [[None, "z"], ["a", None], ["a", "2"], ["b", "1"]]
+    assert [r.page_row for r in rows] == [1, 2, 3, 4]
+    assert {(r.total_rows, r.total_pages) for r in rows} == {(6, 2)}
+    second = paging.page_cells(df, 2, 4).collect()
+    assert [r.cells for r in second] == [["b", "1"], ["É", "x"]]
+    assert paging.page_cells(df.where(F.lit(False)), 1, 4).count() == 0
