@@ -5,7 +5,6 @@ import os
 from pyspark.sql import functions as F
 
 from lakedesk.functions import formats as FM
-from lakedesk.functions.text import decode_utf8
 from lakedesk.plans.intake import parse_landings
 
 CSV_FILES = {
