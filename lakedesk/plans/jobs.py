@@ -29,145 +29,179 @@ def _lake(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- inventory and reconciliation -----------------------------------------------
 
 def landing_snapshot(spark, tables_dir):
+    """Current version of each landing path with its version count."""
     return browse.landing_snapshot(_lake(spark, tables_dir))
 
 
 def relanded_files(spark, tables_dir):
+    """Paths written more than once, first and last time, distinct sizes."""
     return browse.relanded_files(_lake(spark, tables_dir))
 
 
 def route_by_ext(spark, tables_dir):
+    """Queue of each landing file by extension, null when skipped."""
     return browse.route_by_ext(_lake(spark, tables_dir))
 
 
 def routing_reconciliation(spark, tables_dir):
+    """Files, bytes and unreadable files per route, adding up to the landing folder."""
     return browse.routing_reconciliation(_lake(spark, tables_dir))
 
 
 def suffix_filter(spark, tables_dir):
+    """Landing files whose name ends with '.csv' exactly."""
     return browse.suffix_filter(_lake(spark, tables_dir))
 
 
 def clean_table_name(spark, tables_dir):
+    """Safe catalog table name from each landed CSV file's name."""
     return browse.table_names(_lake(spark, tables_dir))
 
 
 def files_by_type(spark, tables_dir):
+    """Sorted distinct paths of each format's archive folder, empty formats included."""
     return browse.files_by_type(_lake(spark, tables_dir))
 
 
 def archive_listing(spark, tables_dir):
+    """Folder and file name of every archived path."""
     return browse.archive_listing(_lake(spark, tables_dir))
 
 
 def file_inventory(spark, tables_dir):
+    """Current files of the eight archive folders with a 1000-character snippet."""
     return browse.file_inventory(_lake(spark, tables_dir))
 
 
 def folder_usage(spark, tables_dir):
+    """Current files and bytes directly in each lake folder."""
     return browse.folder_usage(_lake(spark, tables_dir), table(spark, tables_dir, "lake_folders"))
 
 
 def text_decode(spark, tables_dir):
+    """Characters and replaced invalid byte sequences of every current file."""
     return browse.text_decode(_lake(spark, tables_dir))
 
 
 def queue_landing_reconcile(spark, tables_dir):
+    """Queued names against landed files, never landed or pushed twice."""
     return browse.queue_landing_reconcile(table(spark, tables_dir, "queue_pushes"), _lake(spark, tables_dir))
 
 
 def normalise_path(spark, tables_dir):
+    """User-given paths as lake paths under /Files, parent references refused."""
     pushes = table(spark, tables_dir, "queue_pushes")
     return pushes.select("push_id", normalise_user_path("file_name").alias("path"))
 
 
 def queue_drain(spark, tables_dir):
+    """The run and last-in-first-out order that takes each push."""
     return queues.drain_order(table(spark, tables_dir, "queue_pushes"))
 
 
 # --- previews ----------------------------------------------------------------------
 
 def xml_preview(spark, tables_dir):
+    """Whole text of each landed XML file."""
     return preview.xml_preview(_lake(spark, tables_dir))
 
 
 def text_snippet(spark, tables_dir):
+    """First 1000 characters of each landed file of another format."""
     return preview.text_snippet(_lake(spark, tables_dir))
 
 
 def line_count(spark, tables_dir):
+    """Lines of each landed CSV file."""
     return preview.line_count(_lake(spark, tables_dir))
 
 
 def text_lines_page(spark, tables_dir):
+    """A page of text lines of each landed file of another format."""
     return preview.text_lines_page(_lake(spark, tables_dir), page=2, size=10)
 
 
 def csv_view_page(spark, tables_dir):
+    """Naive CSV viewer page of 100 data lines split at commas."""
     return preview.csv_view_page(_lake(spark, tables_dir), page=1, size=100)
 
 
 def csv_preview_page(spark, tables_dir):
+    """RFC 4180 records of each landed CSV file, page by page."""
     return preview.csv_preview_page(_lake(spark, tables_dir), page=1, size=10)
 
 
 def csv_header_check(spark, tables_dir):
+    """Header of each landed CSV file against the declared order."""
     return preview.csv_header_check(_lake(spark, tables_dir))
 
 
 def json_preview_page(spark, tables_dir):
+    """Parsed values of each landed JSON-lines file, page by page."""
     return preview.json_preview_page(_lake(spark, tables_dir), page=1, size=10)
 
 
 def corrupt_record_report(spark, tables_dir):
+    """Quarantined lines the JSON reader takes as corrupt."""
     return preview.corrupt_record_report(_lake(spark, tables_dir))
 
 
 def doc_pages(spark, tables_dir):
+    """One row per page of each landed paged document."""
     return preview.doc_pages(_lake(spark, tables_dir))
 
 
 def doc_page_range(spark, tables_dir):
+    """A range of pages of each landed document as one trimmed text."""
     return preview.doc_page_range(_lake(spark, tables_dir), page=2, size=2)
 
 
 def file_preview_page(spark, tables_dir):
+    """One page of every landing file in the form its extension calls for."""
     return preview.file_preview_page(_lake(spark, tables_dir), page=1, size=10)
 
 
 # --- catalog -----------------------------------------------------------------------
 
 def list_tables(spark, tables_dir):
+    """Tables of the per-file database from describe output."""
     return catalog.list_tables(table(spark, tables_dir, "table_details"), "hadoop_cat.db")
 
 
 def table_location(spark, tables_dir):
+    """Storage location of every table from describe output."""
     return catalog.table_location(table(spark, tables_dir, "table_details"))
 
 
 def table_catalog_summary(spark, tables_dir):
+    """Column count, type, provider and owner from describe output."""
     return catalog.table_catalog_summary(table(spark, tables_dir, "table_details"))
 
 
 # --- paging ------------------------------------------------------------------------
 
 def row_count(spark, tables_dir):
+    """Rows of a catalog table."""
     return table(spark, tables_dir, "lake_files").agg(F.count(F.lit(1)).alias("total_rows"))
 
 
 def table_scan(spark, tables_dir):
+    """Every stored row of a catalog table."""
     return table(spark, tables_dir, "lake_files")
 
 
 def page_totals(spark, tables_dir):
+    """Total rows and pages for a page size."""
     return paging.page_totals(table(spark, tables_dir, "queue_pushes"), 10)
 
 
 def page_sorted(spark, tables_dir):
+    """One key-ordered page by offset and limit."""
     return paging.page_sorted(table(spark, tables_dir, "queue_pushes"), ["push_id"], page=3, size=10)
 
 
 def keyset_page(spark, tables_dir):
+    """The page after a given key, filtered at the scan."""
     pushes = table(spark, tables_dir, "queue_pushes")
     last = paging.nth_key(pushes, "push_id", 20)
     if last is None:
@@ -176,14 +210,17 @@ def keyset_page(spark, tables_dir):
 
 
 def row_index_page(spark, tables_dir):
+    """One page by stored position without a sort."""
     return paging.row_index_page(table(spark, tables_dir, "queue_pushes"), page=3, size=10)
 
 
 def page_past_end(spark, tables_dir):
+    """The page after the last one, no rows, totals unchanged."""
     return paging.page_past_end(table(spark, tables_dir, "queue_pushes"), ["push_id"], 10)
 
 
 def page_json(spark, tables_dir):
+    """A page of rows as JSON records with nulls kept."""
     return paging.page_json(table(spark, tables_dir, "lake_folders"), ["folder"], 1, 10, key="folder")
 
 
