@@ -17,7 +17,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedesk.functions import formats as FM
@@ -45,13 +45,20 @@ def table_of(fmt: str) -> str:
     return f"{fmt}_table"
 
 
-def parse_landings(files: DataFrame, fmt: str, keep_unreadable: bool = True) -> DataFrame:
+PageSplitter = Callable[[Column], Column]
+
+
+def parse_landings(files: DataFrame, fmt: str, keep_unreadable: bool = True,
+                   pages: PageSplitter = FM.document_pages) -> DataFrame:
     """Rows of the declared schema of ``fmt`` from landed files, with ``_landing_id``.
 
     ``files`` needs landing_id, name and content.  CSV, JSON and XML files
     with null content give no rows; a paged document gives one row per file,
     its text null when the file is unreadable or not a document (unless
     ``keep_unreadable`` is false, then unreadable files give no row).
+    ``pages`` turns a document's decoded text into its array of page texts
+    (null for non-documents); pass another column function, for example a
+    vectorized UDF over a PDF library, for other document encodings.
     """
     text = decode_utf8("content")
     lid = F.col("landing_id").alias(PROVENANCE)
@@ -69,7 +76,8 @@ def parse_landings(files: DataFrame, fmt: str, keep_unreadable: bool = True) ->
         return recs.select(PROVENANCE, FM.xml_parse(F.col("rec")).alias("r")).select(PROVENANCE, "r.*")
     if fmt == "pdf":
         docs = files if keep_unreadable else files.where(F.col("content").isNotNull())
-        return docs.select(lid, F.col("name").alias("PDF_NAME"), FM.document_head(text).alias("PDF_TEXT"))
+        head = F.array_join(F.slice(pages(text), 1, FM.HEAD_PAGES), "")
+        return docs.select(lid, F.col("name").alias("PDF_NAME"), head.alias("PDF_TEXT"))
     raise ValueError(f"no reader for format {fmt!r}")
 
 

@@ -105,3 +105,32 @@ def test_document_head_and_pages(spark):
     rows = df.select(FM.document_pages(F.col("t")).alias("p"), FM.document_head(F.col("t")).alias("h")).collect()
     assert [r.p for r in rows] == [["  one\n", "TWO", "3"], ["", "", "third"], [""], None, None, None]
     assert [r.h for r in rows] == ["  one\nTWO", "", "", None, None, None]
+
+
+def test_pluggable_page_splitter(spark):
+    from lakedesk.plans.intake import parse_landings
+    # Documents made up for the test, pages separated by a custom marker.
+    files = spark.createDataFrame([(1, "a.pdf", b"p1<page>p2<page>p3"), (2, "b.pdf", None)],
+                                  "landing_id bigint, name string, content binary")
+    rows = parse_landings(files, "pdf", pages=lambda t: F.split(t, "<page>")).orderBy("_landing_id").collect()
+    assert [(r.PDF_NAME, r.PDF_TEXT) for r in rows] == [("a.pdf", "p1p2"), ("b.pdf", None)]
+
+
+def test_native_readers_and_catalog_helpers(spark, scratch_dir):
+    from lakedesk.operators import catalog
+    from lakedesk.session import iceberg_hadoop_catalog
+    from lakedesk.sources import readers
+    _write(os.path.join(scratch_dir, "c"), {"a.csv": CSV_FILES["short_long.csv"]})
+    rows = readers.read_format(spark, "csv", os.path.join(scratch_dir, "c")).collect()
+    assert [(r.Title, r.Genre, r.ReleaseDate) for r in rows] == [("short", None, None), ("long", "1", "2")]
+    assert all(r.source_file.endswith("/a.csv") for r in rows)
+    _write(os.path.join(scratch_dir, "d"), {"x.pdf": "%PDF-1.5\none\ftwo\fthree", "y.pdf": "garbage"})
+    docs = sorted(tuple(r) for r in readers.read_documents(spark, os.path.join(scratch_dir, "d")).collect())
+    assert docs == [("x.pdf", "onetwo"), ("y.pdf", None)]
+    conf = iceberg_hadoop_catalog("hadoop_cat", "hdfs://nn:9000/warehouse")
+    assert conf["spark.sql.catalog.hadoop_cat.type"] == "hadoop"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS live_probe LOCATION '{scratch_dir}/wh'")
+    spark.createDataFrame([(1,)], "a int").write.saveAsTable("live_probe.t1")
+    assert [r.tableName for r in catalog.live_tables(spark, "live_probe").collect()] == ["t1"]
+    loc = catalog.live_location(spark, "live_probe.t1").first()
+    assert loc.location.endswith("/wh/t1")
