@@ -63,6 +63,25 @@ def routing_reconciliation(lake: DataFrame) -> DataFrame:
                     F.coalesce("n_unread", F.lit(0)).cast("long").alias("n_unread")))
 
 
+def landing_backlog(lake: DataFrame) -> DataFrame:
+    """Work waiting in the landing folder per route: files, bytes, oldest and newest version time.
+
+    Routes are the four formats and 'skipped'; routes with no files show 0
+    and null times.
+    """
+    files = landing_files(lake)
+    route = F.when(F.col("format").isin(FORMATS), F.col("format")).otherwise(F.lit("skipped"))
+    per_route = (files.groupBy(route.alias("route"))
+                 .agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes"),
+                      F.min("modified_at").alias("oldest_at"), F.max("modified_at").alias("newest_at")))
+    routes = _formats_frame(lake.sparkSession, "route", FORMATS + ["skipped"])
+    return (routes.join(per_route, "route", "left")
+            .select("route",
+                    F.coalesce("n_files", F.lit(0)).cast("long").alias("n_files"),
+                    F.coalesce("n_bytes", F.lit(0)).cast("long").alias("n_bytes"),
+                    "oldest_at", "newest_at"))
+
+
 def suffix_filter(lake: DataFrame, suffix: str = ".csv") -> DataFrame:
     """Landing files whose name ends with ``suffix`` exactly (case-sensitive)."""
     files = landing_files(lake)

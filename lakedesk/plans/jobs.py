@@ -48,6 +48,11 @@ def routing_reconciliation(spark, tables_dir):
     return browse.routing_reconciliation(_lake(spark, tables_dir))
 
 
+def landing_backlog(spark, tables_dir):
+    """Files, bytes and oldest and newest version time waiting in the landing folder per route."""
+    return browse.landing_backlog(_lake(spark, tables_dir))
+
+
 def suffix_filter(spark, tables_dir):
     """Landing files whose name ends with '.csv' exactly."""
     return browse.suffix_filter(_lake(spark, tables_dir))
