@@ -122,6 +122,10 @@ def spread(df: DataFrame, source: DataFrame, min_partitions: int | None = None)
     partitions and gets no extra shuffle.
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    plan = source._jdf.queryExecution().optimizedPlan().toString()
+    if any(op in plan for op in ("Join", "Aggregate", "Window", "Repartition", "Sort")):
+        # Counting partitions of such a plan would run its shuffles; leave it to Spark.
+        return df
     try:
         have = source.rdd.getNumPartitions()
     except Exception:  # sources without a plain scan: leave the partitioning to Spark
