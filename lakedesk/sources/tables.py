@@ -80,6 +80,17 @@ class TableSpace:
         loc = f" LOCATION '{self.location}'" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(self.physical)}{loc}")
 
+    def folder(self) -> str:
+        """Storage folder of the namespace (session catalog)."""
+        if self.location:
+            return self.location
+        return self.spark.catalog.getDatabase(self.physical).locationUri
+
+    def stored_tables(self) -> set[str]:
+        """Stored names of the namespace's tables, from one catalog listing."""
+        self.ensure()
+        return {t.name for t in self.spark.catalog.listTables(quote_ident(self.physical))}
+
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.ident(table))
 

@@ -261,3 +261,21 @@ def test_file_preview_page_per_format(spark, scratch_dir):
     assert got["f.pdf"] == ("pdf", None, False, None)
     assert got["g.txt"] == ("other", 1, True, ["just text"])
     assert got["A.CSV"][0:3] == ("csv", 2, True)
+
+
+def test_named_tables_mixed_headers_and_second_run(spark, scratch_dir):
+    # Two files that share a table name but not a header, and a second run appending to both tables.
+    rows = [(1, "/Files/multiple_files/x.csv", T0, 20, "t", b"Title,Genre\nA,g\n"),
+            (2, "/Files/multiple_files/x.CSV", T0, 20, "t", b"Title,Views\nB,5\nC,6\n"),
+            (3, "/Files/multiple_files/y.csv", T0, 20, "t", b"Title\nD\n")]
+    lake = spark.createDataFrame(rows, "landing_id bigint, path string, modified_at timestamp, size_bytes bigint, "
+                                       "owner string, content binary")
+    tables = TableSpace(spark, "hadoop_cat.db", physical=f"m_{uuid.uuid4().hex[:8]}",
+                        location=os.path.join(scratch_dir, "wh"))
+    first = {r.table_name: (r.n_files, r.n_rows) for r in named.ingest_named(spark, lake, tables).collect()}
+    assert first == {"hadoop_cat.db.x": (2, 3), "hadoop_cat.db.y": (1, 1)}
+    x = tables.read("x")
+    assert sorted(named.user_columns(x)) == ["Genre", "Title", "Views"]
+    assert sorted((r.Title, r.Genre, r.Views) for r in x.collect()) == [("A", "g", None), ("B", None, "5"), ("C", None, "6")]
+    named.ingest_named(spark, lake, tables).collect()
+    assert tables.read("x").count() == 6 and tables.read("y").count() == 2
