@@ -1,7 +1,8 @@
-"""Column parsers agree with Spark's own file readers on hand-written edge files."""
+"""Column parsers agree with Spark's own file readers, on hand-written edge files and on every landed file."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakedesk.functions import formats as FM
@@ -134,3 +135,37 @@ def test_native_readers_and_catalog_helpers(spark, scratch_dir):
     assert [r.tableName for r in catalog.live_tables(spark, "live_probe").collect()] == ["t1"]
     loc = catalog.live_location(spark, "live_probe.t1").first()
     assert loc.location.endswith("/wh/t1")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_parsers_equal_file_readers_on_every_landing_file(spark, scratch_dir, scale):
+    from collections import Counter
+
+    from conftest import data_dir
+    from lakedesk.sources.lake import landing_files, read_landing_log
+    lake = read_landing_log(spark, f"{data_dir(scale)}/lake_files.parquet")
+    files = landing_files(lake, formats=["csv", "json", "xml"]).where(F.col("content").isNotNull())
+    written = {}
+    for r in files.select("landing_id", "format", "content").toLocalIterator():
+        folder = os.path.join(scratch_dir, r.format)
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"{r.landing_id}.{r.format}"), "wb") as fh:
+            fh.write(bytes(r.content))
+        written[r.format] = written.get(r.format, 0) + 1
+    lid = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d+)\.[a-z]+$", 1).cast("long").alias("_landing_id")
+    readers = {
+        "csv": spark.read.schema(FM.CSV_SCHEMA).option("header", True).csv(os.path.join(scratch_dir, "csv")),
+        "json": spark.read.schema(FM.JSON_SCHEMA).json(os.path.join(scratch_dir, "json")),
+        "xml": spark.read.format("xml").option("rowTag", "listing").schema(FM.XML_SCHEMA)
+        .load(os.path.join(scratch_dir, "xml")),
+    }
+    for fmt, reader in readers.items():
+        by_reader = reader.select(lid, "*")
+        by_column = parse_landings(files.where(F.col("format") == fmt), fmt)
+
+        def rows(df):
+            cols = [F.col(f"`{c}`") for c in df.columns if c != "_landing_id"]
+            return Counter((r[0], r[1]) for r in df.select("_landing_id", F.to_json(F.struct(*cols))).collect())
+
+        assert written.get(fmt, 0) > 0
+        assert rows(by_column) == rows(by_reader), fmt
