@@ -72,6 +72,8 @@ def read_folder(spark: SparkSession, root: str, folder: str = "/Files", recursiv
         F.col("length").alias("size_bytes"),
         F.lit(None).cast("string").alias("owner"),
         F.col("content"),
+        # A listing names each file once: its path is its physical place.
+        F.struct(F.col("path").alias("file"), F.lit(0).cast("long").alias("pos")).alias(ROW_ID),
     )
 
 

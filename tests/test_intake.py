@@ -279,3 +279,15 @@ def test_named_tables_mixed_headers_and_second_run(spark, scratch_dir):
     assert sorted((r.Title, r.Genre, r.Views) for r in x.collect()) == [("A", "g", None), ("B", None, "5"), ("C", None, "6")]
     named.ingest_named(spark, lake, tables).collect()
     assert tables.read("x").count() == 6 and tables.read("y").count() == 2
+
+
+def test_browse_over_a_live_folder_counts_empty_files(spark, scratch_dir):
+    from lakedesk.operators import browse
+    root = os.path.join(scratch_dir, "lake")
+    build_lake(spark, root)
+    listing = read_folder(spark, "file:" + root)
+    got = {r.route: (r.n_files, r.n_bytes, r.n_unread) for r in browse.routing_reconciliation(listing).collect()}
+    assert got == {"csv": (3, len(CSV_A) + len(CSV_UPPER) + len(CSV_DOTLESS), 0), "json": (1, len(JSON_B), 0),
+                   "xml": (1, len(XML_C), 0), "pdf": (3, len(PDF_D) + len(PDF_E), 0), "skipped": (1, len(TEXT_G), 0)}
+    inventory = {r.path: r.snippet for r in browse.file_inventory(listing).collect()}
+    assert inventory == {"/Files/csv/a.csv": ARCHIVED.decode()}
