@@ -5,10 +5,11 @@ xml, json, csv, pdf.  Each format is parsed in one distributed job straight
 from the listing's bytes with its declared schema and appended to
 ``<namespace>.<format>_table`` in one commit; only then are that format's
 files moved to ``/Files/<format>/``.  Every stored row carries
-``_landing_id``, the landing it came from, so a run that stopped after an
-append but before archiving is resumed without appending again: landings
-already present in the table are archived only.  A failing format is
-reported and the others go on.
+``_landing_id``, the landing it came from, and ``_run_id``, the run that
+stored it.  A run log records which runs began and finished each format; a
+run that stopped after an append but before archiving leaves its format
+unfinished, and the next run archives those landings without appending them
+again.  A failing format is reported and the others go on.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ PROVENANCE = "_landing_id"
 RUN = "_run_id"
 PDF_ERRORS = "pdf_errors"
 RUNS_LOG = "intake_runs"
-RUNS_LOG_SCHEMA = "run_id bigint, format string, stage string, at timestamp"
 
 StageHook = Callable[[str, str], None]
 
@@ -147,10 +147,10 @@ def archive_files(fs: LakeFileSystem | None, files: DataFrame, fmt: str, tables:
     """Move files to /Files/<fmt>/ and log every move; returns (moved, failed).
 
     ``files`` needs landing_id, path and name.  Moves run a chunk at a time on
-    a few driver threads (each is a metadata call to the file system).  A
-    file already gone from the landing folder (archived by an earlier run)
-    is neither moved nor failed.  Two files may not share a target within one
-    chunk's parallel moves, so names are claimed before moving.
+    a few driver threads (each is a metadata call to the file system); files
+    with the same target are moved one after another, so a clash is always
+    seen.  A file already gone from the landing folder (archived by an
+    earlier run) is neither moved nor failed.
     """
     if fs is None:
         return 0, 0
