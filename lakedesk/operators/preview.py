@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakedesk.functions import formats as FM
-from lakedesk.functions.paths import FORMATS
+from lakedesk.functions.paths import FORMATS, LANDING_FOLDER, lake_path, normalise_user_path
 from lakedesk.functions.records import csv_first_record, csv_records_page, json_values_page
 from lakedesk.functions.text import (ceil_div, decode_utf8, lf_line_count, split_lf, split_universal,
                                      strip_blanks)
@@ -185,7 +185,23 @@ def doc_page_range(lake: DataFrame, page: int = 2, size: int = 2) -> DataFrame:
     ).withColumn("total_pages", F.when(F.col("content").isNotNull(), F.col("total_pages")))
 
 
-def file_preview_page(lake: DataFrame, page: int = 1, size: int = 10) -> DataFrame:
+def preview_file(lake: DataFrame, user_path: str, page: int = 1, size: int = 10) -> DataFrame:
+    """One page of one file named by a user-given path, in the form its extension calls for.
+
+    The path is turned into a lake path under /Files (parent references are
+    refused with ``ValueError``); the file's current version is previewed as
+    ``file_preview_page`` previews landing files.
+    """
+    spark = lake.sparkSession
+    target = spark.range(1).select(normalise_user_path(F.lit(user_path))).first()[0]
+    if target is None:
+        raise ValueError(f"refused path {user_path!r}")
+    folder = target.rsplit("/", 1)[0] + "/"
+    one = lake.where(lake_path(F.col("path")) == F.lit(target))
+    return file_preview_page(one, page, size, folder=folder)
+
+
+def file_preview_page(lake: DataFrame, page: int = 1, size: int = 10, folder: str = LANDING_FOLDER) -> DataFrame:
     """One page of every landing file in the form its extension calls for.
 
     csv: RFC 4180 records (each item a JSON array of cells); json: values;
@@ -196,7 +212,7 @@ def file_preview_page(lake: DataFrame, page: int = 1, size: int = 10) -> DataFra
     """
     _check_page(page, size)
     start = (page - 1) * size
-    files = landing_files(lake).withColumn("text", decode_utf8("content"))
+    files = landing_files(lake, landing=folder).withColumn("text", decode_utf8("content"))
     fmt = F.col("format")
     kind = F.when(fmt.isin(FORMATS), fmt).otherwise(F.lit("other"))
     # One pass: each helper sees text of its own format only (null for the rest).

@@ -291,3 +291,14 @@ def test_browse_over_a_live_folder_counts_empty_files(spark, scratch_dir):
                    "xml": (1, len(XML_C), 0), "pdf": (3, len(PDF_D) + len(PDF_E), 0), "skipped": (1, len(TEXT_G), 0)}
     inventory = {r.path: r.snippet for r in browse.file_inventory(listing).collect()}
     assert inventory == {"/Files/csv/a.csv": ARCHIVED.decode()}
+
+
+def test_preview_one_file_by_user_path(spark, scratch_dir):
+    from lakedesk.operators.preview import preview_file
+    lake = build_lake(spark, os.path.join(scratch_dir, "lake"))
+    rows = preview_file(lake, "multiple_files/d.pdf", 1, 1).collect()
+    assert [(r.path, r.format, r.total, r.items) for r in rows] == [("/Files/multiple_files/d.pdf", "pdf", 3, ["page one"])]
+    archived = preview_file(lake, "/Files/csv/a.csv", 1, 10).collect()
+    assert [(r.format, r.total) for r in archived] == [("csv", 2)]
+    with pytest.raises(ValueError):
+        preview_file(lake, "../etc/passwd")
