@@ -69,7 +69,7 @@ def registration_plan(details: DataFrame, target_catalog: str = "spark_catalog")
     """
     props = table_properties(details)
     parts = F.split(F.col("table_name"), r"\.", 3)
-    target = F.concat_ws(".", F.lit(target_catalog), parts.getItem(1), parts.getItem(2))
+    target = F.concat_ws(".", F.lit(target_catalog), F.get(parts, 1), F.get(parts, 2))
     planned = props.select("table_name", target.alias("target"), "location", "provider")
     known = details.select(F.col("table_name").alias("target")).distinct().withColumn("known", F.lit(True))
     status = (F.when(F.col("location").isNull(), F.lit("no_location"))

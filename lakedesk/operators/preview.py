@@ -44,6 +44,12 @@ def _of_format(lake: DataFrame, fmt: str | None, with_content: bool = False,
     return files.withColumn("text", decode_utf8("content"))
 
 
+def size_or_null(arr: Column | str) -> Column:
+    """Length of an array; null for a null array whatever the session's size-of-null setting."""
+    arr = F.col(arr) if isinstance(arr, str) else arr
+    return F.when(arr.isNotNull(), F.size(arr))
+
+
 def py_strip(text: Column) -> Column:
     """Text without leading and trailing white space (Python's notion of white space)."""
     return F.regexp_replace(text, f"^[{PY_SPACE}]+|[{PY_SPACE}]+$", "")
@@ -74,7 +80,7 @@ def text_lines_page(lake: DataFrame, page: int = 2, size: int = 10) -> DataFrame
     return files.select(
         "path",
         F.array_join(F.slice(lines, (page - 1) * size + 1, size), "\n").alias("content"),
-        F.size(lines).cast("long").alias("total_lines"),
+        size_or_null(lines).cast("long").alias("total_lines"),
     ).withColumn("total_lines", F.when(F.col("content").isNotNull(), F.col("total_lines")))
 
 
@@ -181,7 +187,7 @@ def doc_page_range(lake: DataFrame, page: int = 2, size: int = 2) -> DataFrame:
     return files.select(
         "path",
         py_strip(F.array_join(F.slice(pages, (page - 1) * size + 1, size), "")).alias("content"),
-        F.size(pages).cast("long").alias("total_pages"),
+        size_or_null(pages).cast("long").alias("total_pages"),
     ).withColumn("total_pages", F.when(F.col("content").isNotNull(), F.col("total_pages")))
 
 
@@ -227,9 +233,9 @@ def file_preview_page(lake: DataFrame, page: int = 1, size: int = 10, folder: st
     k = F.col("kind")
     total = (F.when(k == "csv", F.col("csv_p.total"))
              .when(k == "json", F.col("json_p.total"))
-             .when(k == "pdf", F.size("pages"))
+             .when(k == "pdf", size_or_null("pages"))
              .when(k == "xml", F.when(readable, F.lit(1)))
-             .otherwise(F.size("lines")))
+             .otherwise(size_or_null("lines")))
     ok = (F.when(k == "json", F.coalesce(F.col("json_p.ok"), F.lit(False)))
           .when(k == "pdf", F.col("pages").isNotNull())
           .otherwise(readable))

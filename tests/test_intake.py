@@ -302,3 +302,19 @@ def test_preview_one_file_by_user_path(spark, scratch_dir):
     assert [(r.format, r.total) for r in archived] == [("csv", 2)]
     with pytest.raises(ValueError):
         preview_file(lake, "../etc/passwd")
+
+
+def test_named_tables_with_blank_files_and_empty_header_cells(spark, scratch_dir):
+    # Files made up for the test: an empty header cell in the middle, a file of blank lines, an empty file.
+    rows = [(1, "/Files/multiple_files/p.csv", T0, 9, "t", b"Title,,Genre\na,b,c\nd\n"),
+            (2, "/Files/multiple_files/q.csv", T0, 3, "t", b"\n \n"),
+            (3, "/Files/multiple_files/r.csv", T0, 0, "t", b"")]
+    lake = spark.createDataFrame(rows, "landing_id bigint, path string, modified_at timestamp, size_bytes bigint, "
+                                       "owner string, content binary")
+    tables = TableSpace(spark, "hadoop_cat.db", physical=f"e_{uuid.uuid4().hex[:8]}",
+                        location=os.path.join(scratch_dir, "wh"))
+    rep = {r.table_name: (r.n_files, r.n_rows) for r in named.ingest_named(spark, lake, tables).collect()}
+    assert rep == {"hadoop_cat.db.p": (1, 2), "hadoop_cat.db.q": (1, 0), "hadoop_cat.db.r": (1, 0)}
+    p = tables.read("p")
+    assert named.user_columns(p) == ["Title", "_c1", "Genre"]
+    assert sorted(tuple(r) for r in p.drop(intake.PROVENANCE).collect()) == [("a", "b", "c"), ("d", None, None)]
