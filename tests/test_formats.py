@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lakedesk.functions import formats as FM
 from lakedesk.plans.intake import parse_landings
 
+# Edge files made up for the test: short and long rows, quoting, blank lines, byte-order marks,
+# garbage and truncated JSON lines, and XML records that are closed by a wrong tag.
 CSV_FILES = {
     "plain.csv": "Title,Genre,ReleaseDate,Runtime,IMDB Score,Language,Views,AddedDate\nA,Drama,2019,142,7.4,English,1234,2024-01-01\n",
     "short_long.csv": "Title,Genre,ReleaseDate\nshort\nlong,1,2,3,4,5,6,7,8,9,10\n",
