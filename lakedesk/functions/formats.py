@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakedesk.functions.text import java_trim, split_reader_lines
+from lakedesk.functions.text import java_trim, split_lf, split_reader_lines
 
 # Movie-list CSV columns in declared (positional) order; all strings.
 CSV_COLUMNS = ["Title", "Genre", "ReleaseDate", "Runtime", "IMDB Score", "Language", "Views", "AddedDate"]
@@ -101,6 +101,37 @@ def json_lines(text: Column) -> Column:
     return split_reader_lines(without_bom(text))
 
 
+def json_checked_lines(content: Column, lf_only: bool = False) -> Column:
+    """Lines of a JSON-lines file with whether each line's bytes are valid UTF-8.
+
+    Returns array<struct<line string, valid boolean>>.  The JSON reader hands
+    each line's bytes to its parser, so a line with an invalid byte sequence
+    is a corrupt record even where decoding would repair it.  Files that are
+    valid UTF-8 take the plain path; the others are cut into lines on the hex
+    form of their bytes (each byte followed by a blank, so breaks are found
+    only on byte boundaries) and every line is checked on its own.
+    ``lf_only`` cuts at LF only and keeps a leading byte-order mark.
+    """
+    raw = content.cast("string")
+    text = F.make_valid_utf8(raw)
+    plain_lines = split_lf(text) if lf_only else json_lines(text)
+    plain = F.transform(plain_lines, lambda l: F.struct(l.alias("line"), F.lit(True).alias("valid")))
+    hexed = F.hex(content) if lf_only else F.regexp_replace(F.hex(content), "^EFBBBF", "")
+    spaced = F.regexp_replace(hexed, "(..)", "$1 ")
+    breaks = "0A " if lf_only else "0D 0A |0A |0D "
+    parts = F.split(spaced, breaks, -1)
+    ends = spaced.rlike("(0A) $" if lf_only else "(0A|0D) $")
+    hex_lines = (F.when(spaced == "", F.array().cast("array<string>"))
+                 .when(ends, F.slice(parts, 1, F.size(parts) - 1))
+                 .otherwise(parts))
+
+    def one(h: Column) -> Column:
+        line = F.unhex(F.replace(h, F.lit(" "), F.lit(""))).cast("string")
+        return F.struct(F.make_valid_utf8(line).alias("line"), F.is_valid_utf8(line).alias("valid"))
+
+    return F.when(F.is_valid_utf8(raw), plain).otherwise(F.transform(hex_lines, one))
+
+
 def json_parse(line: Column, schema: T.StructType = JSON_SCHEMA) -> Column:
     """One JSON line into an array of records.
 

@@ -162,9 +162,10 @@ def corrupt_record_report(lake: DataFrame) -> DataFrame:
     numbered.  The quarantined line is kept as stored.
     """
     files = _of_format(lake, "json", with_content=True)
-    lines = files.select("path", F.posexplode(split_lf(F.col("text"))).alias("pos", "line"))
+    lines = files.select("path", F.posexplode(FM.json_checked_lines(F.col("content"), lf_only=True)).alias("pos", "l")) \
+        .select("path", "pos", F.col("l.line").alias("line"), F.col("l.valid").alias("valid"))
     body = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "\r$", "")
-    bad = lines.where(~FM.json_line_is_blank(body) & FM.json_parse(body).isNull())
+    bad = lines.where(~FM.json_line_is_blank(body) & (~F.col("valid") | FM.json_parse(body).isNull()))
     return bad.select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 

@@ -66,10 +66,11 @@ def parse_landings(files: DataFrame, fmt: str, keep_unreadable: bool = True,
         lines = files.select(lid, F.explode(FM.csv_data_lines(text)).alias("line"))
         return lines.select(PROVENANCE, FM.csv_parse(F.col("line")).alias("r")).select(PROVENANCE, "r.*")
     if fmt == "json":
-        lines = files.select(lid, F.explode(FM.json_lines(text)).alias("line")) \
-            .where(~FM.json_line_is_blank(F.col("line")))
-        # A corrupt line is one record of nulls; an empty array is no record.
-        parsed = F.coalesce(FM.json_parse(F.col("line")), F.array(F.lit(None).cast(FM.JSON_SCHEMA)))
+        lines = files.select(lid, F.explode(FM.json_checked_lines(F.col("content"))).alias("l")) \
+            .where(~FM.json_line_is_blank(F.col("l.line")))
+        # A corrupt line (bad JSON or bad bytes) is one record of nulls; an empty array is no record.
+        parsed = F.coalesce(F.when(F.col("l.valid"), FM.json_parse(F.col("l.line"))),
+                            F.array(F.lit(None).cast(FM.JSON_SCHEMA)))
         return lines.select(PROVENANCE, F.explode(parsed).alias("r")).select(PROVENANCE, "r.*")
     if fmt == "xml":
         recs = files.select(lid, F.explode(FM.xml_records(text)).alias("rec"))

@@ -142,15 +142,21 @@ def corrupt_record_report(rows):
     for r in landing(rows):
         if r["format"] != "json" or r["content"] is None:
             continue
-        t = text(r)
-        lines = t.split("\n")
-        if t.endswith("\n"):
+        raw = bytes(r["content"])
+        lines = raw.split(b"\n")
+        if raw.endswith(b"\n") or raw == b"":
             lines = lines[:-1]
-        for i, ln in enumerate(lines):
+        for i, raw_line in enumerate(lines):
+            ln = raw_line.decode("utf-8", "replace")
             body = ln[:-1] if ln.endswith("\r") else ln
             if body.strip(" \t\r\n") == "":
                 continue
-            if not _is_record_line(body):
+            try:
+                raw_line.decode("utf-8")
+                valid = True
+            except UnicodeDecodeError:
+                valid = False
+            if not valid or not _is_record_line(body.lstrip("\ufeff") if i == 0 else body):
                 out.append((r["path"], i + 1, ln))
     return out
 

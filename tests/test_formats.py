@@ -30,6 +30,7 @@ JSON_FILES = {
                  '{"petal.length":NaN}\n{"petal.length":1.5\n"str"\nnull\r\n'),
     "pretty.json": '[\n  {"variety": "x"}\n]\n',
     "bom.json": '﻿{"variety":"bom"}\n',
+    "bad_bytes.json": b'{"variety":"ok"}\n{"variety":"bad\xff"}\n\xfe\xff\n{"variety":"a\xe2\x82"}\r\n{"variety":"after"}\r\n',
 }
 
 XML_FILES = {
@@ -48,8 +49,8 @@ XML_FILES = {
 def _write(folder, files):
     os.makedirs(folder, exist_ok=True)
     for name, body in files.items():
-        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
-            fh.write(body)
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(body if isinstance(body, bytes) else body.encode("utf-8"))
 
 
 def _as_listing(spark, folder):
