@@ -172,3 +172,16 @@ def test_parsers_equal_file_readers_on_every_landing_file(spark, scratch_dir, sc
 
         assert written.get(fmt, 0) > 0
         assert rows(by_column) == rows(by_reader), fmt
+
+
+def test_corrupt_record_report_flags_bad_bytes(spark):
+    import datetime as dt
+
+    from lakedesk.operators.preview import corrupt_record_report
+    # A JSON-lines file made up for the test: a good line, a line with an invalid byte, garbage, a blank line.
+    body = b'{"variety":"ok"}\n{"variety":"bad\xff"}\r\nnot json\n\n[{"variety":"x"}]\n'
+    lake = spark.createDataFrame([(1, "/Files/multiple_files/m.json", dt.datetime(2025, 1, 1), len(body), "t", body)],
+                                 "landing_id bigint, path string, modified_at timestamp, size_bytes bigint, "
+                                 "owner string, content binary")
+    rows = sorted((r.line_no, r.line) for r in corrupt_record_report(lake).collect())
+    assert rows == [(2, '{"variety":"bad�"}\r'), (3, "not json")]
