@@ -28,11 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakedesk.functions.paths import FORMATS, INGEST_ORDER, LANDING_FOLDER
+from lakedesk.functions.paths import FORMATS, INGEST_ORDER, LANDING_FOLDER, file_format, file_name
 from lakedesk.plans.intake import PROVENANCE, RUN, archive_files, committed_landings, parse_landings, table_of
 from lakedesk.sources.archive import LakeFileSystem
 from lakedesk.sources.lake import in_folder, with_lake_path
-from lakedesk.functions.paths import file_format, file_name
 from lakedesk.sources.tables import TableSpace
 
 LANDING_LOG_SCHEMA = ("landing_id bigint, path string, modified_at timestamp, size_bytes bigint, "
