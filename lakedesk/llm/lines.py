@@ -14,6 +14,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakedesk.session import checkpoint_dir
+
 #: Lines in a chunk: at least, and on average beyond that.
 LEAST_LINES = 2
 MORE_LINES = 2
@@ -65,9 +67,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     grouped themselves, not only their hashes, and a hash that stands for several texts removes nothing. Null texts stay
     null. A column of ``docs`` named ``removed_lines`` is replaced.
     """
+    checkpoint_dir(docs.sparkSession)
     texts = line_chunks(docs, True).groupBy("key", "chunk").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
     repeated = texts.groupBy("key").agg(F.sum("n").alias("n"), F.count("*").alias("n_texts"), F.min("first_id").alias("first_id")).where("n > 1 and n_texts = 1")
-    occurrences = line_chunks(docs, False).join(repeated.select("key", "first_id"), "key").where("again or doc_id != first_id")
+    repeated = repeated.select("key", "first_id").checkpoint()  # a join with a stored table can split a key with very many rows
+    occurrences = line_chunks(docs, False).join(repeated, "key").where("again or doc_id != first_id")
     spans = occurrences.groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_set(F.struct("first_line", "end_line")).alias("spans"))
     kept = [docs[c] for c in docs.columns if c.lower() not in ("text", "removed_lines")]
     rows = docs.select(F.struct(*kept).alias("row"), docs["doc_id"].cast("long").alias("of_id"), docs["text"].cast("string").alias("text"))
