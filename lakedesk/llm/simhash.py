@@ -180,6 +180,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     smallest = joined.groupBy("label").agg(F.min("first_id").alias("least_id"))
     linked = joined.join(smallest, "label").select("fingerprint", "least_id")
     roots = classes.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("least_id", "first_id").alias("component_id"))
+    roots = roots.checkpoint()  # a join with a stored table can split a fingerprint with very many documents
     return prints.join(roots, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
