@@ -19,8 +19,9 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPECIAL = {"<|endoftext|>": 50256}
 #: The Unicode white-space characters.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_INNER_BLANK = re.compile(f" (?![^{SPACE}])")
 #: Entries of each cache, some 100 bytes each.
-CACHED = 400_000
+CACHED = 700_000
 
 
 def read_vocabulary(folder: str | None = None) -> bytes:
@@ -79,9 +80,9 @@ class _Coder:
         return b"".join(map(self.piece, split_pieces(text)))
 
     def __call__(self, text: str) -> bytes:
-        if "  " in text or text.endswith(" ") or any(special in text for special in SPECIAL):
-            return self.by_pieces(text)  # a piece can hold several blanks, or a special string may follow one
-        first, *rest = text.split(" ")  # a single blank always starts a piece
+        if _INNER_BLANK.search(text) or any(special in text for special in SPECIAL):
+            return self.by_pieces(text)
+        first, *rest = text.split(" ")  # a blank before other characters than white space always starts a piece
         return self.by_pieces(first) + b"".join(map(self.word, rest))
 
 
