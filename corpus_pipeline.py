@@ -39,7 +39,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def in_mixed_order(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Puts the documents in an order in which all sources have the same share of the text."""
     places = slots_of(docs).select(F.col("doc_id").alias("of_id"), "slot", "start")
-    return docs.join(places, docs["doc_id"] == F.col("of_id")).orderBy("slot", "start").select(*(docs[c] for c in docs.columns))
+    return docs.join(places, docs["doc_id"] == F.col("of_id")).orderBy(places["slot"], places["start"]).select(*(docs[c] for c in docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.exists("spans", lambda span: (span["first_line"] <= i) & (i < span["end_line"])))
     removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end_line"] - span["first_line"])
     cleaned = rows.join(spans, "of_id", "left").select(
-        "row.*", F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")).alias("text"), F.coalesce(removed, F.lit(0)).alias("removed_lines"))
+        "row", F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")).alias("text"), F.coalesce(removed, F.lit(0)).alias("removed_lines")).select("row.*", "text", "removed_lines")
     return cleaned.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() != "removed_lines"), "removed_lines")
 
 
