@@ -30,7 +30,7 @@ def chunk_ends(lines: list[str]) -> list[int]:
         rolling = 0
         for line_hash in hashes[max(0, i - WINDOW_LINES):i]:
             rolling = (rolling * 0x9E3779B97F4A7C15 + line_hash) % (1 << 64)
-        if i == len(lines) or i - last >= LEAST_LINES and (rolling >> 32) % MORE_LINES == 0:
+        if i == len(lines) or min(i - last, len(lines) - i) >= LEAST_LINES and (rolling >> 32) % MORE_LINES == 0:
             ends.append(i)
             last = i
     return ends
