@@ -55,7 +55,7 @@ def split_lf(text: Column) -> Column:
 def split_universal(text: Column) -> Column:
     """Lines as Python's ``str.splitlines`` gives them (a final break adds no line)."""
     parts = F.split(text, UNIVERSAL_BREAK, -1)
-    ends_with_break = text.rlike("(" + UNIVERSAL_BREAK + ")$")
+    ends_with_break = text.rlike("(" + UNIVERSAL_BREAK + r")\z")
     return (F.when(text == "", F.array().cast("array<string>"))
             .when(ends_with_break, F.slice(parts, 1, F.size(parts) - 1))
             .otherwise(parts))
@@ -67,7 +67,7 @@ def split_reader_lines(text: Column) -> Column:
     A final break adds no line; '' gives no lines.
     """
     parts = F.split(text, READER_BREAK, -1)
-    ends_with_break = text.rlike("[\r\n]$")
+    ends_with_break = text.rlike("[\r\n]\\z")
     return (F.when(text == "", F.array().cast("array<string>"))
             .when(ends_with_break, F.slice(parts, 1, F.size(parts) - 1))
             .otherwise(parts))
@@ -76,12 +76,12 @@ def split_reader_lines(text: Column) -> Column:
 def strip_blanks(text: Column, chars: str = " \t\r") -> Column:
     """``text`` without leading and trailing characters from ``chars``."""
     cls = "[" + "".join("\\" + c if c in "\\]^-" else c for c in chars) + "]"
-    return F.regexp_replace(text, f"^{cls}+|{cls}+$", "")
+    return F.regexp_replace(text, f"^{cls}+|{cls}+\\z", "")
 
 
 def java_trim(text: Column) -> Column:
     """Trim of every character at or below U+0020, as Java's ``String.trim``."""
-    return F.regexp_replace(text, "^[\\x00-\\x20]+|[\\x00-\\x20]+$", "")
+    return F.regexp_replace(text, "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")
 
 
 def ceil_div(n: Column, size: int | Column) -> Column:

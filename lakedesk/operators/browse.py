@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakedesk.functions.paths import (FORMATS, LANDING_FOLDER, archive_folder_of, clean_table_name,
                                       file_name, parent_folder, queue_of)
 from lakedesk.functions.text import decode_utf8, replaced_sequences
-from lakedesk.sources.lake import current_files, distinct_landings, in_folder, landing_files, with_lake_path
+from lakedesk.sources.lake import current_files, distinct_landings, in_folder, landing_metadata, with_lake_path
 
 SNIPPET_CHARS = 1000
 
@@ -44,17 +44,17 @@ def relanded_files(lake: DataFrame) -> DataFrame:
 
 def route_by_ext(lake: DataFrame) -> DataFrame:
     """Queue of each landing file by extension; null queue means skipped."""
-    return landing_files(lake).select("path", F.col("format").alias("ext"), queue_of("format").alias("queue"))
+    return landing_metadata(lake).select("path", F.col("format").alias("ext"), queue_of("format").alias("queue"))
 
 
 def routing_reconciliation(lake: DataFrame) -> DataFrame:
     """Files, bytes and unreadable files per route, the skipped route included."""
-    files = landing_files(lake)
+    files = landing_metadata(lake)
     route = F.when(F.col("format").isin(FORMATS), F.col("format")).otherwise(F.lit("skipped"))
     per_route = (files.groupBy(route.alias("route"))
                  .agg(F.count("*").alias("n_files"),
                       F.sum("size_bytes").alias("n_bytes"),
-                      F.count(F.when(F.col("content").isNull(), 1)).alias("n_unread")))
+                      F.count(F.when(F.col("unreadable"), 1)).alias("n_unread")))
     routes = _formats_frame(lake.sparkSession, "route", FORMATS + ["skipped"])
     return (routes.join(per_route, "route", "left")
             .select("route",
@@ -69,7 +69,7 @@ def landing_backlog(lake: DataFrame) -> DataFrame:
     Routes are the four formats and 'skipped'; routes with no files show 0
     and null times.
     """
-    files = landing_files(lake)
+    files = landing_metadata(lake)
     route = F.when(F.col("format").isin(FORMATS), F.col("format")).otherwise(F.lit("skipped"))
     per_route = (files.groupBy(route.alias("route"))
                  .agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes"),
@@ -84,13 +84,13 @@ def landing_backlog(lake: DataFrame) -> DataFrame:
 
 def suffix_filter(lake: DataFrame, suffix: str = ".csv") -> DataFrame:
     """Landing files whose name ends with ``suffix`` exactly (case-sensitive)."""
-    files = landing_files(lake)
+    files = landing_metadata(lake)
     return files.where(F.col("name").endswith(suffix)).select("path", "name")
 
 
 def table_names(lake: DataFrame) -> DataFrame:
     """Safe table name for each landed CSV file (null when nothing is left)."""
-    files = landing_files(lake).where(F.col("format") == "csv")
+    files = landing_metadata(lake).where(F.col("format") == "csv")
     return files.select("path", clean_table_name("name").alias("table_name"))
 
 

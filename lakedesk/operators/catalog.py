@@ -91,6 +91,7 @@ def apply_registrations(spark: SparkSession, plan: DataFrame, using: str | None
         provider = using or row["provider"] or "parquet"
         loc = row["location"].replace("'", "\\'")
         try:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(row['target'].rsplit('.', 1)[0])}")
             spark.sql(f"CREATE TABLE {quote_ident(row['target'])} USING {provider} LOCATION '{loc}'")
             outcomes.append((row["target"], "created"))
         except Exception as exc:  # report and go on with the other tables

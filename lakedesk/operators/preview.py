@@ -15,7 +15,7 @@ from lakedesk.functions.paths import FORMATS, LANDING_FOLDER, lake_path, normali
 from lakedesk.functions.records import csv_first_record, csv_records_page, json_values_page
 from lakedesk.functions.text import (ceil_div, decode_utf8, lf_line_count, split_lf, split_universal,
                                      strip_blanks)
-from lakedesk.sources.lake import landing_files
+from lakedesk.sources.lake import current_files, landing_files
 
 # Python's str.isspace characters, used where a preview trims text.
 PY_SPACE = "\t\n\u000b\u000c\r\u001c\u001d\u001e\u001f \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -84,6 +84,18 @@ def text_lines_page(lake: DataFrame, page: int = 2, size: int = 10) -> DataFrame
     ).withColumn("total_lines", F.when(F.col("content").isNotNull(), F.col("total_lines")))
 
 
+def search_files(lake: DataFrame, term: str) -> DataFrame:
+    """Every line of every current file that contains ``term``, ignoring case: ``path, line_no, line``.
+
+    Lines are those of ``text_lines_page``, counted from 1 with empty ones.
+    """
+    text = decode_utf8("content")
+    found = F.lower(F.lit(term))
+    files = current_files(lake).where(F.col("content").isNotNull()).select("path", text.alias("text")).where(F.lower("text").contains(found))
+    lines = files.select("path", F.posexplode(split_universal(F.col("text"))).alias("place", "line"))
+    return lines.where(F.lower("line").contains(found)).select("path", (F.col("place") + 1).cast("long").alias("line_no"), "line")
+
+
 def csv_view_page(lake: DataFrame, page: int = 1, size: int = 100) -> DataFrame:
     """Naive CSV viewer: header line, then a page of data lines split at every comma.
 

@@ -121,6 +121,11 @@ def line_count(spark, tables_dir):
     return preview.line_count(_lake(spark, tables_dir))
 
 
+def search_files(spark, tables_dir, term="Zürich"):
+    """Every line in the lake that contains a term, with its file and line number."""
+    return preview.search_files(_lake(spark, tables_dir), term)
+
+
 def text_lines_page(spark, tables_dir):
     """A page of text lines of each landed file of another format."""
     return preview.text_lines_page(_lake(spark, tables_dir), page=2, size=10)

@@ -114,27 +114,16 @@ def current_files(lake: DataFrame, where: Column | None = None) -> DataFrame:
     return files.join(winners, "landing_id", "left_semi").dropDuplicates(["landing_id"])
 
 
-def spread(df: DataFrame, source: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` over at least as many partitions as the cluster has cores.
-
-    File bytes are parsed and decoded per row; a log stored in few large row
-    groups would otherwise be worked on by few tasks.  The decision looks at
-    ``source``, the scan ``df`` was derived from (counting its partitions
-    plans the scan only, nothing runs); a large lake already has enough
-    partitions and gets no extra shuffle.
+def current_metadata(lake: DataFrame, where: Column | None = None) -> DataFrame:
+    """The current version of every path without its bytes: one grouping, no join.
+
+    Gives ``path, landing_id, modified_at, size_bytes, unreadable`` (no content).
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    plan = source._jdf.queryExecution().optimizedPlan().toString()
-    if any(op in plan for op in ("Join", "Aggregate", "Window", "Repartition", "Sort")):
-        # Counting partitions of such a plan would run its shuffles; leave it to Spark.
-        return df
-    try:
-        have = source.rdd.getNumPartitions()
-    except Exception:  # sources without a plain scan: leave the partitioning to Spark
-        return df
-    if have >= want:
-        return df
-    return df.repartition(want)
+    files = with_lake_path(lake)
+    if where is not None:
+        files = files.where(where)
+    version = F.struct("modified_at", "landing_id", "size_bytes", F.col("content").isNull().alias("unreadable"))
+    return files.groupBy("path").agg(F.max(version).alias("v")).select("path", "v.*")
 
 
 def still_listed(lake: DataFrame, listing: DataFrame) -> DataFrame:
@@ -152,6 +141,15 @@ def in_folder(folder: str) -> Column:
     return parent_folder(F.col("path")) == F.lit(folder)
 
 
+def _named(files: DataFrame) -> DataFrame:
+    return files.withColumn("name", file_name("path")).withColumn("format", file_format(F.col("name")))
+
+
+def landing_metadata(lake: DataFrame, landing: str = LANDING_FOLDER) -> DataFrame:
+    """``current_metadata`` of the files directly in the landing folder, with ``name`` and ``format``."""
+    return _named(current_metadata(lake, in_folder(landing)))
+
+
 def landing_files(lake: DataFrame, landing: str = LANDING_FOLDER, formats: list[str] | None = None,
                   exclude: bool = False) -> DataFrame:
     """Current files directly in the landing folder, with ``name`` and ``format``.
@@ -164,6 +162,4 @@ def landing_files(lake: DataFrame, landing: str = LANDING_FOLDER, formats: list[
     if formats is not None:
         fmt = file_format(file_name(F.col("path")))
         where = where & (~fmt.isin(formats) if exclude else fmt.isin(formats))
-    return (spread(current_files(lake, where), lake)
-            .withColumn("name", file_name("path"))
-            .withColumn("format", file_format(F.col("name"))))
+    return _named(current_files(lake, where))

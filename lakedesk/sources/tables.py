@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _IDENT_PART = re.compile(r"^[^`]+$")
 _PLAIN_NAME = re.compile(r"^[a-z_][a-z0-9_]*$")
@@ -33,6 +34,10 @@ def catalog_configured(spark: SparkSession, catalog: str) -> bool:
     return spark.conf.get(f"spark.sql.catalog.{catalog}", None) is not None
 
 
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
 class TableSpace:
     """Where a family of tables lives: logical name, physical namespace, storage folder."""
 
@@ -101,18 +106,27 @@ class TableSpace:
         return self.spark.table(ident)
 
     def append(self, df: DataFrame, table: str) -> None:
-        """Append rows, matching columns by name; create the table on first use."""
+        """Append rows, matching columns by name; create the table on first use.
+
+        Columns that the table lacks are added to it; those that the rows lack become null.
+        """
         self.ensure()
         ident = self.ident(table)
-        if self.v2:
-            if self.exists(table):
-                df.writeTo(ident).append()
-            else:
+        if not self.exists(table):
+            if self.v2:
                 df.writeTo(ident).using(self.format).create()
+            else:
+                df.write.format(self.format).mode("append").saveAsTable(ident)
             return
-        if self.exists(table):
-            cols = self.read(table).columns
-            df = df.select(*[f"`{c}`" for c in cols])
-            df.write.mode("append").insertInto(ident)
+        stored = {f.name.lower() for f in self.read(table).schema}
+        new = [f for f in df.schema if f.name.lower() not in stored]
+        if new:
+            columns = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in new)
+            self.spark.sql(f"ALTER TABLE {ident} ADD COLUMNS ({columns})")
+        given = {c.lower(): c for c in df.columns}
+        rows = df.select(*[(F.col(_quoted(given[f.name.lower()])) if f.name.lower() in given else F.lit(None).cast(f.dataType)).alias(f.name)
+                           for f in self.read(table).schema])
+        if self.v2:
+            rows.writeTo(ident).append()
         else:
-            df.write.format(self.format).mode("append").saveAsTable(ident)
+            rows.write.mode("append").insertInto(ident)
