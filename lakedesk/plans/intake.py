@@ -6,7 +6,8 @@ from the listing's bytes with its declared schema and appended to
 ``<namespace>.<format>_table`` in one commit; only then are that format's
 files moved to ``/Files/<format>/``.  Every stored row carries
 ``_landing_id``, the landing it came from, and ``_run_id``, the run that
-stored it.  A run log records which runs began and finished each format; a
+stored it.  The landings taken in are noted one row each, so a run over the
+same landings adds nothing.  A run log records which runs began and finished each format; a
 run that stopped after an append but before archiving leaves its format
 unfinished, and the next run archives those landings without appending them
 again.  A failing format is reported and the others go on.
@@ -33,6 +34,7 @@ PROVENANCE = "_landing_id"
 RUN = "_run_id"
 PDF_ERRORS = "pdf_errors"
 RUNS_LOG = "intake_runs"
+TAKEN_LOG = "intake_landings"
 
 StageHook = Callable[[str, str], None]
 
@@ -109,6 +111,13 @@ def committed_landings(tables: TableSpace, fmt: str, run_ids: list[int]) -> Data
     return stored.where(F.col(RUN).isin(run_ids)).select(F.col(PROVENANCE).alias("landing_id")).distinct()
 
 
+def without_logged(files: DataFrame, tables: TableSpace, log: str, which: Column) -> DataFrame:
+    """``files`` without the landings that the given rows of a log table name."""
+    if not tables.exists(log):
+        return files
+    return files.join(tables.read(log).where(which).select("landing_id"), "landing_id", "left_anti")
+
+
 def log_stages(tables: TableSpace, entries: list[tuple[int, str]], stage: str) -> None:
     """Record (run, format) pairs reaching ``stage`` in one commit."""
     if not entries:
@@ -221,13 +230,9 @@ def ingest_format(spark: SparkSession, staged: DataFrame, fmt: str, tables: Tabl
     mine = staged.where(F.col("format") == fmt)
     n_files = mine.count()
     candidates = mine if fmt == "pdf" else mine.where(F.col("content").isNotNull())
+    new = without_logged(candidates, tables, TAKEN_LOG, F.col("format") == fmt)
     done = committed_landings(tables, fmt, unfinished)
-    files = candidates if done is None else candidates.join(done, "landing_id", "left_anti")
-    if fmt == "pdf" and tables.exists(PDF_ERRORS):
-        # Unreadable documents stay in the landing folder; their row is stored once.
-        kept = tables.read(PDF_ERRORS).where(F.col("reason") == "unreadable file") \
-            .select(F.col(PROVENANCE).alias("landing_id"))
-        files = files.join(kept, "landing_id", "left_anti")
+    files = new if done is None else new.join(done, "landing_id", "left_anti")
     rows = parse_landings(files, fmt).withColumn(RUN, F.lit(run_id).cast("long"))
     tables.append(rows, table_of(fmt))
     if fmt == "pdf":
@@ -235,7 +240,9 @@ def ingest_format(spark: SparkSession, staged: DataFrame, fmt: str, tables: Tabl
     if hook:
         hook(fmt, "appended")
     n_rows = tables.read(table_of(fmt)).where(F.col(RUN) == run_id).count()
-    moved, failed = archive_files(fs, mine.where(F.col("content").isNotNull()), fmt, tables)
+    tables.append(new.select("landing_id", "format", F.lit(run_id).cast("long").alias(RUN)), TAKEN_LOG)
+    waiting = without_logged(mine.where(F.col("content").isNotNull()), tables, ARCHIVE_LOG, F.col("moved"))
+    moved, failed = archive_files(fs, waiting, fmt, tables)
     if hook:
         hook(fmt, "archived")
     return {"format": fmt, "n_files": n_files, "n_rows": n_rows, "n_archived": moved,

@@ -226,7 +226,7 @@ def row_index_page(spark, tables_dir):
 
 def page_past_end(spark, tables_dir):
     """The page after the last one, no rows, totals unchanged."""
-    return paging.page_past_end(table(spark, tables_dir, "queue_pushes"), ["push_id"], 10)
+    return paging.page_past_end(table(spark, tables_dir, "queue_pushes"), 10)
 
 
 def page_json(spark, tables_dir):

@@ -4,21 +4,23 @@ Every push names a landing file ``/Files/multiple_files/<file_name>``.  Each
 queue is drained last in, first out; the first push that takes an existing
 landing file ingests it with its queue's format and archives it.  Later
 pushes of the same file, and pushes naming files that never landed, are
-reported as missing; files that could not be read as unreadable.
+reported as missing; files that could not be read as unreadable.  Documents
+that cannot be read are also recorded in the table of document errors.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedesk.functions.paths import INGEST_ORDER, LANDING_FOLDER, QUEUE_OF_FORMAT
-from lakedesk.plans.intake import PROVENANCE, RUN, _remove, archive_files, new_run_id, parse_landings, table_of
+from lakedesk.plans.intake import (PDF_ERRORS, PROVENANCE, RUN, _remove, archive_files, new_run_id, parse_landings, table_of,
+                                   unreadable_documents)
 from lakedesk.session import checkpoint_dir
 from lakedesk.sources.archive import LakeFileSystem
-from lakedesk.sources.lake import landing_files
+from lakedesk.sources.lake import landing_files, landing_metadata
 from lakedesk.sources.tables import TableSpace
 
 FORMAT_OF_QUEUE = {q: f for f, q in QUEUE_OF_FORMAT.items()}
@@ -33,19 +35,20 @@ def take_pushes(pushes: DataFrame, lake: DataFrame, landing: str = LANDING_FOLDE
     queue_rank = F.lit(len(INGEST_ORDER))
     for i, fmt in reversed(list(enumerate(INGEST_ORDER))):
         queue_rank = F.when(F.col("queue") == QUEUE_OF_FORMAT[fmt], F.lit(i)).otherwise(queue_rank)
-    named = pushes.select("push_id", "queue", "pushed_at",
-                          F.concat(F.lit(landing), F.col("file_name")).alias("path"), queue_rank.alias("q"))
-    files = landing_files(lake).select("path", "landing_id", "name", F.col("content").isNotNull().alias("readable"))
-    joined = named.join(files, "path", "left")
-    # Pushes of one path are few (a file is pushed once per upload); the window is per path.
-    first = Window.partitionBy("path").orderBy("q", F.col("pushed_at").desc(), F.col("push_id").desc())
-    ranked = joined.withColumn("rank", F.row_number().over(first))
-    status = (F.when(F.col("landing_id").isNull() | (F.col("rank") > 1), F.lit("missing"))
-              .when(~F.col("readable"), F.lit("unreadable"))
-              .otherwise(F.lit("ingested")))
-    return ranked.select("push_id", "queue", "path", "name",
-                         F.when(F.col("rank") == 1, F.col("landing_id")).alias("landing_id"),
-                         status.alias("status"))
+    named = pushes.select("push_id", "queue",
+                          F.concat(F.lit(landing), F.col("file_name")).alias("path"),
+                          F.struct(queue_rank.alias("q"), (-F.unix_micros("pushed_at")).alias("t"), (-F.col("push_id")).alias("id")).alias("turn"))
+    # One name may hold a large share of the pushes: the first push per path is a grouping combined
+    # before the shuffle, and the pushes then meet one row per path.
+    first = named.groupBy("path").agg((-F.min("turn")["id"]).alias("taker"))
+    files = landing_metadata(lake, landing).select("path", "landing_id", "name", "unreadable").join(first, "path")
+    status = (F.when(F.col("landing_id").isNull(), F.lit("missing"))
+              .when(F.col("unreadable"), F.lit("unreadable"))
+              .when(F.col("push_id") == F.col("taker"), F.lit("ingested"))
+              .otherwise(F.lit("missing")))
+    return named.join(files, "path", "left").select(
+        "push_id", "queue", "path", "name", F.when(F.col("push_id") == F.col("taker"), F.col("landing_id")).alias("landing_id"),
+        status.alias("status"))
 
 
 def queue_ingest(spark: SparkSession, pushes: DataFrame, lake: DataFrame, tables: TableSpace,
@@ -54,7 +57,9 @@ def queue_ingest(spark: SparkSession, pushes: DataFrame, lake: DataFrame, tables
     taken = take_pushes(pushes, lake).checkpoint()
     # The files the queues name, read once and kept per queue for this run.
     folder = f"{checkpoint_dir(spark).rstrip('/')}/lakedesk-queue-{uuid.uuid4().hex}"
-    wanted = taken.where(F.col("status") == "ingested").select("landing_id", "queue")
+    documents = F.col("queue") == QUEUE_OF_FORMAT["pdf"]
+    wanted = (taken.where((F.col("status") == "ingested") | ((F.col("status") == "unreadable") & documents))
+              .where(F.col("landing_id").isNotNull()).select("landing_id", "queue").distinct())
     (landing_files(lake).join(wanted, "landing_id").select("landing_id", "path", "name", "queue", "content")
      .write.partitionBy("queue").parquet(folder))
     staged = spark.read.schema("landing_id bigint, path string, name string, content binary, queue string") \
@@ -63,7 +68,10 @@ def queue_ingest(spark: SparkSession, pushes: DataFrame, lake: DataFrame, tables
     run_id = new_run_id()
     try:
         for fmt in INGEST_ORDER:
-            files = staged.where(F.col("queue") == QUEUE_OF_FORMAT[fmt])
+            named = staged.where(F.col("queue") == QUEUE_OF_FORMAT[fmt])
+            if fmt == "pdf":
+                tables.append(unreadable_documents(named).withColumn(RUN, F.lit(run_id).cast("long")), PDF_ERRORS)
+            files = named.where(F.col("content").isNotNull())
             tables.append(parse_landings(files, fmt).withColumn(RUN, F.lit(run_id).cast("long")), table_of(fmt))
             stored = tables.read(table_of(fmt)).where(F.col(RUN) == run_id)
             counts.append(stored.groupBy(F.col(PROVENANCE).alias("landing_id")).count().checkpoint())

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakedesk.functions.ranges import range_number
+
+
 def assign_runs(pushes: DataFrame, parts: int | None = None) -> DataFrame:
     """Each push with ``run_request_id``, the request whose run takes it.
 
@@ -49,8 +52,18 @@ def assign_runs(pushes: DataFrame, parts: int | None = None) -> DataFrame:
 
 
 def drain_order(pushes: DataFrame, parts: int | None = None) -> DataFrame:
-    """push_id, queue, run_request_id and take_order (1 = first taken in that run and queue)."""
-    assigned = assign_runs(pushes, parts)
-    lifo = Window.partitionBy("run_request_id", "queue").orderBy(F.col("pushed_at").desc(), F.col("push_id").desc())
-    return assigned.select("push_id", "queue", "run_request_id",
-                           F.row_number().over(lifo).cast("int").alias("take_order"))
+    """push_id, queue, run_request_id and take_order (1 = first taken in that run and queue).
+
+    One run may take a large share of all pushes (a bulk upload), so pushes are
+    numbered within ranges of their time and id; the pushes that the same run
+    and queue takes in later ranges are counted and added.
+    """
+    taken = assign_runs(pushes, parts)
+    number = range_number(pushes, ["pushed_at", "push_id"], pushes.count(), parts or 100)
+    ranged = taken.withColumn("range", number)
+    group = ["run_request_id", "queue"]
+    lifo = Window.partitionBy(*group, "range").orderBy(F.col("pushed_at").desc(), F.col("push_id").desc())
+    later = Window.partitionBy(*group).orderBy(F.col("range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy(*group, "range").count().select(*group, "range", F.coalesce(F.sum("count").over(later), F.lit(0)).alias("before"))
+    return (ranged.withColumn("place", F.row_number().over(lifo)).join(before, [*group, "range"])
+            .select("push_id", "queue", "run_request_id", (F.col("place") + F.col("before")).cast("int").alias("take_order")))

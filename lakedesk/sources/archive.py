@@ -72,6 +72,7 @@ class LakeFileSystem:
             missing = not self.exists(source)
             return Move(source, final, clash, False, "source missing" if missing else "rename refused")
         except Exception as exc:  # reported per file; the run goes on
-            text = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
+            # The Java exception carries the reason; its Python wrapper only names the call that failed.
+            text = str(getattr(exc, "java_exception", None) or exc) or type(exc).__name__
             missing = "FileNotFoundException" in text or "does not exist" in text
-            return Move(source, target, False, False, "source missing" if missing else text)
+            return Move(source, target, False, False, "source missing" if missing else text.splitlines()[0])

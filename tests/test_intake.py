@@ -102,6 +102,8 @@ def test_ingest_all_counts_moves_and_rerun(spark, lake_env):
     assert sorted(os.listdir(os.path.join(root, "Files", "csv"))) == ["A.CSV", "a-2.csv", "a.csv", "csv"]
     log = tables.read(intake.ARCHIVE_LOG).where(F.col("clash")).select("path", "final").collect()
     assert [(r.path, r.final) for r in log] == [("/Files/multiple_files/a.csv", "/Files/csv/a-2.csv")]
+    again = report(intake.ingest_all(spark, lake, tables, fs))
+    assert all(again[f]["n_rows"] == 0 and again[f]["n_archived"] == 0 and again[f]["status"] == "ok" for f in again)
     relisted = still_listed(lake, read_folder(spark, "file:" + root, "/Files/multiple_files"))
     second = report(intake.ingest_all(spark, relisted, tables, fs))
     assert all(second[f]["n_rows"] == 0 and second[f]["n_archived"] == 0 for f in second)
@@ -193,11 +195,17 @@ def test_queue_ingest_statuses(spark, lake_env):
     lake, tables, fs, root = lake_env
     pushes = spark.createDataFrame([
         (1, "csvfiles", "a.csv", T0, 1), (2, "csvfiles", "a.csv", T0 + dt.timedelta(seconds=5), 2),
-        (3, "pdffiles", "f.pdf", T0, 3), (4, "jsonfiles", "never.json", T0, 4), (5, "xmlfiles", "c.xml", T0, 5),
+        (3, "pdffiles", "f.pdf", T0, 3), (6, "pdffiles", "f.pdf", T0, 3), (4, "jsonfiles", "never.json", T0, 4), (5, "xmlfiles", "c.xml", T0, 5),
     ], "push_id bigint, queue string, file_name string, pushed_at timestamp, request_id bigint")
     rep = {r.push_id: (r.status, r.n_rows) for r in queue_intake.queue_ingest(spark, pushes, lake, tables, fs).collect()}
     assert rep == {1: ("missing", 0), 2: ("ingested", 2), 3: ("unreadable", 0), 4: ("missing", 0),
-                   5: ("ingested", 2)}
+                   5: ("ingested", 2), 6: ("unreadable", 0)}
+    assert [r.reason for r in tables.read(intake.PDF_ERRORS).collect()] == ["unreadable file"]
+
+
+def test_moving_a_vanished_file_is_no_failure(spark, lake_env):
+    _, _, fs, _ = lake_env
+    assert fs.move("/Files/multiple_files/gone.csv", "/Files/csv/gone.csv", 1).error == "source missing"
 
 
 def test_roundtrip_keeps_awkward_text(spark, scratch_dir):

@@ -74,7 +74,7 @@ def test_empty_table_has_no_pages(spark):
     empty = spark.createDataFrame([], "k bigint")
     assert paging.page_totals(empty, 10).first().asDict() == {"total_rows": 0, "total_pages": 0}
     assert paging.page_sorted(empty, ["k"], 1, 10).count() == 0
-    past = paging.page_past_end(empty, ["k"], 10).first()
+    past = paging.page_past_end(empty, 10).first()
     assert (past.page, past.rows_returned) == (1, 0)
 
 
@@ -87,13 +87,26 @@ def test_page_json_keeps_nulls(spark):
 def test_deep_pages_equal_shallow_pages(spark, monkeypatch):
     pushes = jobs.table(spark, data_dir("sf0.01"), "queue_pushes").repartition(3)
     shallow = [tuple(r) for r in paging.page_sorted(pushes, ["push_id"], 7, 40).collect()]
-    monkeypatch.setattr(paging, "DEEP_PAGE_ROWS", 10)
+    monkeypatch.setattr(paging, "SKIPPED_ROWS", 10)
     deep = [tuple(r) for r in paging.page_sorted(pushes, ["push_id"], 7, 40).collect()]
     assert deep == shallow and len(deep) == 40
     past = paging.page_sorted(pushes, ["push_id"], 1000, 40).collect()
     assert past == []
 
 
+def test_deep_pages_with_nulls_ties_and_two_keys(spark, monkeypatch):
+    # Rows made up for the test: a third of them share the first key, some keys are null.
+    rows = [(None if i % 10 == 0 else "hot" if i % 3 == 0 else f"k{i % 7}", i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, n long").repartition(5)
+    monkeypatch.setattr(paging, "SKIPPED_ROWS", 5)
+    expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+    for page in (2, 9, 40, 60):
+        got = [(r.k, r.n) for r in paging.page_sorted(df, ["k", "n"], page, 50).orderBy("position").collect()]
+        assert got == expected[(page - 1) * 50:page * 50]
+    same = spark.createDataFrame([("x",)] * 100, "k string")
+    assert paging.page_sorted(same, ["k"], 10, 10).count() == 10
+
+
 def test_queue_drain_is_the_same_for_any_partitioning(spark):
     from lakedesk.plans import queues
     pushes = jobs.table(spark, data_dir("sf0.01"), "queue_pushes")
