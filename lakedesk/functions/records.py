@@ -1,122 +1,80 @@
-"""Arrow-batched helpers for record grammars Spark has no column function for.
-
-Spark parses RFC 4180 records with line breaks inside quotes only when it
-reads whole files itself, and its JSON functions accept trailing text after a
-value.  Previews need both on text already in a column, so these two helpers
-run Python's standard ``csv`` and ``json`` parsers inside vectorized pandas
-UDFs: one call per Arrow batch, one file per row, executed on the executors
-next to the data.  Only the requested page and the totals leave the helper.
+"""RFC 4180 records and JSON lines of texts held in a column.
+
+Spark's file readers cut records with line breaks inside quotes only when they
+read files themselves.  These columns do it for text already in a table with
+built-in functions, so nothing leaves the JVM.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-csv.field_size_limit(sys.maxsize)
-
-# Ship this module's code with the UDFs, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CSV_PAGE_TYPE = T.StructType([
-    T.StructField("total", T.LongType()),
-    T.StructField("first", T.LongType()),
-    T.StructField("records", T.ArrayType(T.ArrayType(T.StringType()))),
-])
+# Python's str.isspace characters, used where a preview trims text.
+PY_SPACE = "\t\n\u000b\u000c\r\u001c\u001d\u001e\u001f \u0085   -     　"
 
-JSON_PAGE_TYPE = T.StructType([
-    T.StructField("ok", T.BooleanType()),
-    T.StructField("total", T.LongType()),
-    T.StructField("first", T.LongType()),
-    T.StructField("records", T.ArrayType(T.StringType())),
-])
+# A cell without quotes ends at a comma, LF or CRLF; a CR alone belongs to it.
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_QUOTED = r'"(?:[^"]++|"")*+'
+# A quote that is never closed runs to the end of the text.
+_CELL = rf'(?:{_QUOTED}(?:"{_PLAIN}|\z)|{_PLAIN})'
+_RECORD = rf"{_CELL}(?:,{_CELL})*+(?:\r?\n|\z)"
 
 
-def _rfc4180_records(text: str):
-    # newline='' keeps CR and CRLF for the csv module, which ends records at
-    # line breaks outside quotes and keeps them inside quoted cells.
-    return csv.reader(io.StringIO(text, newline=""))
+def py_strip(text: Column) -> Column:
+    """Text without leading and trailing white space (Python's notion of white space)."""
+    return F.regexp_replace(text, f"^[{PY_SPACE}]+|[{PY_SPACE}]+\\z", "")
 
 
-def _csv_page(text, start: int, count: int):
-    if text is None:
-        return None
-    total = 0
-    page = []
-    for i, rec in enumerate(_rfc4180_records(text)):
-        if start <= i < start + count:
-            page.append(list(rec))
-        total += 1
-    return {"total": total, "first": start, "records": page}
+def csv_records(text: Column) -> Column:
+    """The RFC 4180 records of a text as stored; they end at LF or CRLF outside quotes."""
+    found = F.regexp_extract_all(text, F.lit(_RECORD), F.lit(0))
+    # The last match is the empty one at the end of the text.
+    return F.slice(found, 1, F.size(found) - 1)
 
 
-def csv_records_page(text: Column, start: int, count: int) -> Column:
-    """RFC 4180 records ``start`` .. ``start + count - 1`` (0-based) of each text, with the record total."""
+def csv_cells(record: Column) -> Column:
+    """The cells of one record, quotes resolved; an empty line has none."""
+    def value(cell: Column) -> Column:
+        inside = F.regexp_extract(cell, f"\\A({_QUOTED})", 1)
+        after = F.substring(cell, F.length(inside) + 2, F.length(cell))
+        return F.when(cell.startswith('"'), F.concat(F.replace(F.substring(inside, F.lit(2), F.length(inside)), F.lit('""'), F.lit('"')), after)) \
+            .otherwise(cell)
 
-    @F.pandas_udf(CSV_PAGE_TYPE)
-    def page(texts: pd.Series) -> pd.DataFrame:
-        out = [_csv_page(t, start, count) for t in texts]
-        return pd.DataFrame({
-            "total": [o["total"] if o else None for o in out],
-            "first": [o["first"] if o else None for o in out],
-            "records": [o["records"] if o else None for o in out],
-        })
+    cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), F.lit(1))
+    return F.when(record.isin("", "\n", "\r\n"), F.array().cast("array<string>")).otherwise(F.transform(cells, value))
 
-    return page(text)
 
+def csv_records_page(text: Column, start: int, count: int) -> Column:
+    """Records ``start`` .. ``start + count - 1`` (0-based) of each text as cells, with the record total."""
+    records = csv_records(text)
+    return F.when(text.isNotNull(), F.struct(F.size(records).cast("long").alias("total"),
+                                             F.transform(F.slice(records, start + 1, count), csv_cells).alias("records")))
 
-def _first_record(text):
-    if text is None:
-        return None
-    for rec in _rfc4180_records(text):
-        return list(rec)
-    return None
 
+def csv_first_record(text: Column) -> Column:
+    """Cells of the first record of each text; null for empty or null texts."""
+    return csv_cells(F.get(csv_records(text), F.lit(0)))
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def csv_first_record(texts: pd.Series) -> pd.Series:
-    """First RFC 4180 record of each text; null for empty or null texts."""
-    return pd.Series([_first_record(t) for t in texts])
 
+def is_json(line: Column) -> Column:
+    """Whether a text is exactly one JSON value (NaN and infinities allowed).
 
-def _json_page(text, start: int, count: int):
-    if text is None:
-        return None
-    lines = [ln for ln in text.strip().split("\n") if ln.strip() != ""]
-    page = []
-    for i, ln in enumerate(lines):
-        try:
-            json.loads(ln)
-        except ValueError:
-            return {"ok": False, "total": None, "first": None, "records": None}
-        if start <= i < start + count:
-            page.append(ln.strip())
-    return {"ok": True, "total": len(lines), "first": start, "records": page}
+    The reader ignores text behind a complete value, so the line is read as the
+    first item of an array whose second item must come back too.
+    """
+    options = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+    items = F.from_json(F.concat(F.lit("["), line, F.lit(',"end"]')), "array<string>", options)
+    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == "end"), F.lit(False))
 
 
 def json_values_page(text: Column, start: int, count: int) -> Column:
     """JSON values ``start`` .. ``start + count - 1`` (0-based) of a JSON-lines text.
 
-    Blank lines are dropped; any other line that is not one JSON value (NaN
-    and infinities allowed) fails the whole text (``ok`` false).
+    Blank lines are dropped; any other line that is not one JSON value fails
+    the whole text (``ok`` false, the rest null).
     """
-
-    @F.pandas_udf(JSON_PAGE_TYPE)
-    def page(texts: pd.Series) -> pd.DataFrame:
-        out = [_json_page(t, start, count) for t in texts]
-        return pd.DataFrame({
-            "ok": [o["ok"] if o else None for o in out],
-            "total": [o["total"] if o else None for o in out],
-            "first": [o["first"] if o else None for o in out],
-            "records": [o["records"] if o else None for o in out],
-        })
-
-    return page(text)
+    lines = F.filter(F.transform(F.split(text, "\n"), py_strip), lambda line: line != "")
+    ok = F.forall(lines, is_json)
+    return F.when(text.isNotNull(), F.struct(ok.alias("ok"), F.when(ok, F.size(lines)).cast("long").alias("total"),
+                                             F.when(ok, F.slice(lines, start + 1, count)).alias("records")))

@@ -12,14 +12,11 @@ from pyspark.sql import functions as F
 
 from lakedesk.functions import formats as FM
 from lakedesk.functions.paths import FORMATS, LANDING_FOLDER, lake_path, normalise_user_path
-from lakedesk.functions.records import csv_first_record, csv_records_page, json_values_page
+from lakedesk.functions.records import csv_first_record, csv_records_page, json_values_page, py_strip
 from lakedesk.functions.text import (ceil_div, decode_utf8, lf_line_count, split_lf, split_universal,
                                      strip_blanks)
 from lakedesk.sources.lake import current_files, landing_files
 
-# Python's str.isspace characters, used where a preview trims text.
-PY_SPACE = "\t\n\u000b\u000c\r\u001c\u001d\u001e\u001f \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-
 
 def _check_page(page: int, size: int) -> None:
     if not isinstance(page, int) or not isinstance(size, int) or page < 1 or size < 1:
@@ -50,11 +47,6 @@ def size_or_null(arr: Column | str) -> Column:
     return F.when(arr.isNotNull(), F.size(arr))
 
 
-def py_strip(text: Column) -> Column:
-    """Text without leading and trailing white space (Python's notion of white space)."""
-    return F.regexp_replace(text, f"^[{PY_SPACE}]+|[{PY_SPACE}]+$", "")
-
-
 def xml_preview(lake: DataFrame) -> DataFrame:
     """Whole text of every landed XML file, not paged."""
     return _of_format(lake, "xml").select("path", F.col("text").alias("content"))
