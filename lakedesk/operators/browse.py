@@ -116,7 +116,7 @@ def archive_listing(lake: DataFrame) -> DataFrame:
 def file_inventory(lake: DataFrame, snippet_chars: int = SNIPPET_CHARS) -> DataFrame:
     """Current files of the eight archive folders with a text snippet of each."""
     fmt, sub = archive_folder_of(F.col("path"))
-    files = current_files(lake, fmt.isNotNull())
+    files = current_files(lake, fmt.isNotNull(), {"snippet": F.left(decode_utf8("content"), F.lit(snippet_chars))})
     fmt, sub = archive_folder_of(F.col("path"))
     name = file_name("path")
     return files.select(
@@ -125,7 +125,7 @@ def file_inventory(lake: DataFrame, snippet_chars: int = SNIPPET_CHARS) -> DataF
         sub.alias("subfolder"),
         name.alias("filename"),
         F.lower(F.regexp_extract(name, r"[^.]*$", 0)).alias("ext"),
-        F.left(decode_utf8("content"), F.lit(snippet_chars)).alias("snippet"),
+        "snippet",
     )
 
 
@@ -142,10 +142,8 @@ def folder_usage(lake: DataFrame, folders: DataFrame) -> DataFrame:
 
 def text_decode(lake: DataFrame) -> DataFrame:
     """Characters and replaced invalid byte sequences of every current file."""
-    files = current_files(lake)
-    return files.select("path",
-                        F.length(decode_utf8("content")).cast("long").alias("n_chars"),
-                        replaced_sequences("content").alias("n_replaced"))
+    counts = {"n_chars": F.length(decode_utf8("content")).cast("long"), "n_replaced": replaced_sequences("content")}
+    return current_files(lake, derived=counts).select("path", *counts)
 
 
 def queue_landing_reconcile(pushes: DataFrame, lake: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ is written as one file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedesk.plans.roundtrip import CSV_OPTIONS, JSON_OPTIONS
@@ -35,3 +35,21 @@ def export_json(df: DataFrame, folder: str, order_by: list[str | Column] | None
                 limit: int | None = SAMPLE_ROWS) -> None:
     """Write rows as JSON lines, nulls kept as JSON null."""
     _rows(df, order_by, limit).write.options(**JSON_OPTIONS).mode("errorifexists").json(folder)
+
+
+def download_csv(df: DataFrame, folder: str) -> str:
+    """Write a whole table as one ordinary CSV file in ``folder``: a header, quoted cells, nulls empty.
+
+    One file has one writer; it streams the rows and holds none of them.
+    """
+    (df.coalesce(1).write.mode("errorifexists")
+     .options(header=True, quoteAll=True, quote='"', escape='"', nullValue="", emptyValue="", lineSep="\n",
+              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(folder))
+    return folder
+
+
+def read_download(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of a downloaded CSV file, header included, as ``cells``."""
+    options = {"multiLine": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows = spark.read.options(header=False, **options).csv(folder)
+    return rows.select(F.array(*[F.coalesce(F.col(c), F.lit("")) for c in rows.columns]).alias("cells"))

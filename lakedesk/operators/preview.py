@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakedesk.functions import formats as FM
-from lakedesk.functions.paths import FORMATS, LANDING_FOLDER, lake_path, normalise_user_path
+from lakedesk.functions.paths import FORMATS, LANDING_FOLDER, file_format, file_name, lake_path, normalise_user_path
 from lakedesk.functions.records import csv_first_record, csv_records_page, json_values_page, py_strip
 from lakedesk.functions.text import (ceil_div, decode_utf8, lf_line_count, split_lf, split_universal,
                                      strip_blanks)
@@ -54,14 +54,14 @@ def xml_preview(lake: DataFrame) -> DataFrame:
 
 def text_snippet(lake: DataFrame, chars: int = 1000) -> DataFrame:
     """First ``chars`` characters and the character count of files of other formats."""
-    files = _of_format(lake, None)
-    return files.select("path", F.left("text", F.lit(chars)).alias("snippet"),
-                        F.length("text").cast("long").alias("n_chars"))
+    text = decode_utf8("content")
+    values = {"snippet": F.left(text, F.lit(chars)), "n_chars": F.length(text).cast("long")}
+    return landing_files(lake, formats=FORMATS, exclude=True, derived=values).select("path", *values)
 
 
 def line_count(lake: DataFrame) -> DataFrame:
     """Lines (split at LF) of each landed CSV file; null for unreadable files."""
-    return _of_format(lake, "csv").select("path", lf_line_count(F.col("text")).alias("n_lines"))
+    return landing_files(lake, formats=["csv"], derived={"n_lines": lf_line_count(decode_utf8("content"))}).select("path", "n_lines")
 
 
 def text_lines_page(lake: DataFrame, page: int = 2, size: int = 10) -> DataFrame:
@@ -252,3 +252,33 @@ def file_preview_page(lake: DataFrame, page: int = 1, size: int = 10, folder: st
              .otherwise(F.when(readable, F.slice("lines", start + 1, size))))
     return parsed.select("path", k.alias("format"), F.lit(page).alias("page"), F.lit(size).alias("page_size"),
                          F.when(readable, total).cast("long").alias("total"), ok.alias("ok"), items.alias("items"))
+
+
+def preview_files(lake: DataFrame, user_paths: list[str], size: int = 10) -> DataFrame:
+    """The first page of each file that a user names, in the form its extension calls for.
+
+    ``rows`` holds the records of a CSV file; ``content`` the values of a
+    JSON-lines file as one array, the whole text of an XML file, pages of a
+    document, or lines of any other file.  A refused path, a missing or
+    unreadable file, or one that is not what its extension says has none.
+    """
+    asked = lake.sparkSession.createDataFrame([(p,) for p in dict.fromkeys(user_paths)], "file_path string") \
+        .select("file_path", normalise_user_path("file_path").alias("path"))
+    paths = [r.path for r in asked.where("path is not null").select("path").distinct().collect()]
+    files = current_files(lake, F.col("path").isin(paths)).select("path", file_format(file_name("path")).alias("format"), decode_utf8("content").alias("text"))
+    kind = F.when(F.col("format").isin(FORMATS), F.col("format")).otherwise(F.lit("text"))
+
+    def of(fmt: str) -> Column:
+        return F.when(kind == fmt, F.col("text"))
+
+    parsed = files.select("path", kind.alias("kind"), "text", csv_records_page(of("csv"), 0, size).alias("csv"),
+                          json_values_page(of("json"), 0, size).alias("json"), FM.document_pages(of("pdf")).alias("pages"),
+                          split_universal(of("text")).alias("lines"))
+    k = F.col("kind")
+    content = (F.when(k == "json", F.concat(F.lit("["), F.array_join("json.records", ","), F.lit("]")))
+               .when(k == "xml", F.col("text")).when(k == "pdf", py_strip(F.array_join(F.slice("pages", 1, size), "")))
+               .when(k == "text", F.array_join(F.slice("lines", 1, size), "\n")))
+    total = F.coalesce("csv.total", "json.total", size_or_null("pages").cast("long"), size_or_null("lines").cast("long"))
+    shown = parsed.select("path", k.alias("type"), F.col("csv.records").alias("rows"), content.alias("content"), total.alias("total")) \
+        .where(F.col("rows").isNotNull() | F.col("content").isNotNull())
+    return asked.join(shown, "path", "left").select("file_path", "path", "type", "rows", "content", "total")

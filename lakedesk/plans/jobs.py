@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakedesk.functions.paths import normalise_user_path
 from lakedesk.operators import browse, catalog, paging, preview
 from lakedesk.plans import queues
-from lakedesk.sources.lake import read_landing_log
+from lakedesk.sources.lake import landing_metadata, read_landing_log
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -151,11 +151,6 @@ def json_preview_page(spark, tables_dir):
     return preview.json_preview_page(_lake(spark, tables_dir), page=1, size=10)
 
 
-def corrupt_record_report(spark, tables_dir):
-    """Quarantined lines the JSON reader takes as corrupt."""
-    return preview.corrupt_record_report(_lake(spark, tables_dir))
-
-
 def doc_pages(spark, tables_dir):
     """One row per page of each landed paged document."""
     return preview.doc_pages(_lake(spark, tables_dir))
@@ -171,6 +166,14 @@ def file_preview_page(spark, tables_dir):
     return preview.file_preview_page(_lake(spark, tables_dir), page=1, size=10)
 
 
+def preview_file(spark, tables_dir, user_paths=("/multiple_files/movies.csv", "csv/../movies.csv", "json/none.json")):
+    """Files named by user-given paths, and the first landed file of each other kind, previewed by extension."""
+    lake = _lake(spark, tables_dir)
+    files = landing_metadata(lake)
+    firsts = files.agg(*[F.min(F.when(F.col("path").endswith(end), F.col("path"))) for end in (".json", ".xml", ".pdf", ".txt")]).first()
+    return preview.preview_files(lake, [*user_paths, *[p.removeprefix("/Files/") for p in firsts if p]])
+
+
 # --- catalog -----------------------------------------------------------------------
 
 def list_tables(spark, tables_dir):

@@ -8,16 +8,15 @@ from pyspark.sql import SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Taken from the context, else from ``spark.checkpoint.dir``; jobs that cut
-    lineage need one and fail clearly without it.
+    Taken from the context, else from ``spark.checkpoint.dir``; where neither
+    is set, as in local runs, a folder in the warehouse, which is shared too.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    conf = conf or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 

@@ -87,7 +87,7 @@ def distinct_landings(lake: DataFrame, cols: list[str]) -> DataFrame:
     return with_lake_path(lake).select(*cols).dropDuplicates()
 
 
-def current_files(lake: DataFrame, where: Column | None = None) -> DataFrame:
+def current_files(lake: DataFrame, where: Column | None = None, derived: dict[str, Column] | None = None) -> DataFrame:
     """Current version of every path: latest ``modified_at``, ties larger ``landing_id``.
 
     ``where`` filters on the lake path before anything is shuffled.  The
@@ -97,10 +97,15 @@ def current_files(lake: DataFrame, where: Column | None = None) -> DataFrame:
     semi-join on ``landing_id``, which is near-unique and therefore evenly
     spread; identical copies of a landing are reduced to one on the same
     partitioning.
+
+    ``derived`` names small values computed from the bytes; they then take the
+    place of the bytes before any join, so whole files are never moved.
     """
     files = with_lake_path(lake)
     if where is not None:
         files = files.where(where)
+    if derived is not None:
+        files = files.select(*[c for c in files.columns if c != "content"], *[v.alias(name) for name, v in derived.items()])
     if ROW_ID in files.columns:
         # One physical row per path wins; the semi-join then needs no de-duplication,
         # and when the winners are few the bytes are not shuffled at all.
@@ -151,9 +156,11 @@ def landing_metadata(lake: DataFrame, landing: str = LANDING_FOLDER) -> DataFram
 
 
 def landing_files(lake: DataFrame, landing: str = LANDING_FOLDER, formats: list[str] | None = None,
-                  exclude: bool = False) -> DataFrame:
+                  exclude: bool = False, derived: dict[str, Column] | None = None) -> DataFrame:
     """Current files directly in the landing folder, with ``name`` and ``format``.
 
+    ``derived`` is that of ``current_files``.
+
     ``formats`` keeps only those formats (or, with ``exclude``, all others).
     The format depends on the path alone, so the filter is applied before the
     current version of each path is resolved.
@@ -162,4 +169,4 @@ def landing_files(lake: DataFrame, landing: str = LANDING_FOLDER, formats: list[
     if formats is not None:
         fmt = file_format(file_name(F.col("path")))
         where = where & (~fmt.isin(formats) if exclude else fmt.isin(formats))
-    return _named(current_files(lake, where))
+    return _named(current_files(lake, where, derived))

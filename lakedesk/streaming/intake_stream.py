@@ -3,8 +3,9 @@
 The stream reads the landing log (new Parquet files of landings) with its
 declared schema.  Every micro-batch goes through ``foreachBatch``:
 
-1. repeated arrivals of a landing were already dropped by the stream's own
-   de-duplication, whose state lives in the checkpoint;
+1. landings that an earlier batch took are dropped by their ids in the
+   journal, and repeats within the batch with them, so the stream keeps no
+   state that grows;
 2. per format, in intake order, landings this very batch already stored
    (a replay after a failure) are dropped, the rest are parsed and appended
    in one commit per format, every row tagged with the batch's run id;
@@ -29,7 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakedesk.functions.paths import FORMATS, INGEST_ORDER, LANDING_FOLDER, file_format, file_name
-from lakedesk.plans.intake import PROVENANCE, RUN, archive_files, committed_landings, parse_landings, table_of
+from lakedesk.plans.intake import (PDF_ERRORS, PROVENANCE, RUN, archive_files, committed_landings, parse_landings, table_of,
+                                   unreadable_documents)
 from lakedesk.sources.archive import LakeFileSystem
 from lakedesk.sources.lake import in_folder, with_lake_path
 from lakedesk.sources.tables import TableSpace
@@ -42,14 +44,10 @@ BatchHook = Callable[[str, int], None]
 
 
 def landing_arrivals(arrivals: DataFrame, landing: str = LANDING_FOLDER) -> DataFrame:
-    """Landings in the landing folder with a format the intake reads, each once.
-
-    On a stream the de-duplication is stateful: a landing seen in any
-    earlier micro-batch is dropped, whatever its modification time.
-    """
+    """Landings in the landing folder with a format the intake reads, repeats included."""
     files = with_lake_path(arrivals).where(in_folder(landing))
     files = files.withColumn("name", file_name("path")).withColumn("format", file_format(F.col("name")))
-    return files.where(F.col("format").isin(FORMATS)).dropDuplicates(["landing_id"])
+    return files.where(F.col("format").isin(FORMATS))
 
 
 def batch_run_id(key: str, batch_id: int) -> int:
@@ -70,7 +68,11 @@ class StreamIntake:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tables = self.tables
         run_id = batch_run_id(self.key, batch_id)
-        arrivals = batch.persist()
+        arrivals = batch.dropDuplicates(["landing_id"])
+        if tables.exists(JOURNAL):
+            earlier = tables.read(JOURNAL).where(F.col(RUN) != run_id).select("landing_id")
+            arrivals = arrivals.join(earlier, "landing_id", "left_anti")
+        arrivals = arrivals.persist()
         try:
             for fmt in INGEST_ORDER:
                 files = arrivals.where(F.col("format") == fmt)
@@ -79,9 +81,11 @@ class StreamIntake:
                     files = files.join(done, "landing_id", "left_anti")
                 rows = parse_landings(files, fmt, keep_unreadable=False).withColumn(RUN, F.lit(run_id).cast("long"))
                 tables.append(rows, table_of(fmt))
+                if fmt == "pdf":
+                    self._note_unreadable(arrivals.where(F.col("format") == fmt), run_id)
                 if self.hook:
                     self.hook(fmt, batch_id)
-            tables.append(arrivals.select("landing_id", "format", F.lit(batch_id).cast("long").alias("batch_id")),
+            tables.append(arrivals.select("landing_id", "format", F.lit(run_id).cast("long").alias(RUN)),
                           JOURNAL)
             for fmt in INGEST_ORDER:
                 readable = arrivals.where((F.col("format") == fmt) & F.col("content").isNotNull())
@@ -90,6 +94,15 @@ class StreamIntake:
             arrivals.unpersist()
 
 
+    def _note_unreadable(self, files: DataFrame, run_id: int) -> None:
+        """Record documents that cannot be read, once even when the batch is replayed."""
+        errors = unreadable_documents(files).withColumn(RUN, F.lit(run_id).cast("long"))
+        if self.tables.exists(PDF_ERRORS):
+            noted = self.tables.read(PDF_ERRORS).where(F.col(RUN) == run_id).select(PROVENANCE)
+            errors = errors.join(noted, PROVENANCE, "left_anti")
+        self.tables.append(errors, PDF_ERRORS)
+
+
 def start_stream_intake(spark: SparkSession, source: str, tables: TableSpace, checkpoint: str,
                         fs: LakeFileSystem | None = None, max_files_per_trigger: int = 1,
                         available_now: bool = True, hook: BatchHook | None = None) -> StreamingQuery:

@@ -8,7 +8,7 @@ import pytest
 from compare import diff, duck_connection, duck_rows, spark_rows
 from conftest import data_dir
 from lakedesk.operators import catalog
-from lakedesk.plans import jobs
+from lakedesk.plans import jobs, stored
 
 HERE = os.path.dirname(os.path.abspath(__file__))
 SQL_FILES = sorted(glob.glob(os.path.join(HERE, "..", "lakedesk", "*", "*.sql")))
@@ -17,7 +17,7 @@ SQL_FILES = sorted(glob.glob(os.path.join(HERE, "..", "lakedesk", "*", "*.sql"))
 def job_for(name):
     if name == "register_table":
         return lambda spark, d: catalog.registration_plan(jobs.table(spark, d, "table_details")).drop("provider")
-    return getattr(jobs, name)
+    return getattr(jobs, name, None) or getattr(stored, name)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
