@@ -5,14 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedesk.llm.language import identify, language_samples
 from lakedesk.llm.lines import remove_repeated_lines
 from lakedesk.llm.mixing import slots_of
 from lakedesk.llm.packing import pack
-from lakedesk.llm.simhash import near_duplicates
+from lakedesk.llm.simhash import first_of_each_group
 from lakedesk.llm.tokens import read_vocabulary
 from lakedesk.session import checkpoint_dir
 
@@ -31,15 +31,12 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps of each group of near copies the document with the smallest id, once."""
-    firsts = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    once = Window.partitionBy("first_id").orderBy("first_id")
-    return docs.join(firsts, docs["doc_id"] == F.col("first_id")).withColumn("n_th", F.row_number().over(once)).where("n_th = 1").select(*(docs[c] for c in docs.columns))
+    return first_of_each_group(docs)
 
 
 def in_mixed_order(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Puts the documents in an order in which all sources have the same share of the text."""
-    places = slots_of(docs).select(F.col("doc_id").alias("of_id"), "slot", "start")
-    return docs.join(places, docs["doc_id"] == F.col("of_id")).orderBy(places["slot"], places["start"]).select(*(docs[c] for c in docs.columns))
+    return slots_of(docs, with_row=True).orderBy("slot", "start").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def running_start(rows: DataFrame, n_rows: int) -> DataFrame:
     task meets a whole source, however large.
     """
     cells = max(1, n_rows // CELL_ROWS)
-    celled = rows.withColumn("cell", F.pmod(F.xxhash64("order_key"), F.lit(cells)))
+    celled = rows.withColumn("cell", F.pmod(F.xxhash64("order_key", F.when(F.col("order_key").isNull(), F.col("size"))), F.lit(cells)))
     sums = celled.groupBy("source_key", "cell").agg(F.sum("size").alias("cell_size"))
     before = Window.partitionBy("source_key").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select("source_key", "cell", F.coalesce(F.sum("cell_size").over(before), F.lit(0)).alias("cell_start"))
@@ -72,8 +72,8 @@ def running_start(rows: DataFrame, n_rows: int) -> DataFrame:
     return summed.join(starts, ["source_key", "cell"]).withColumn("start", F.col("cell_start") + F.col("inner_start"))
 
 
-def slots_of(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """The place of every document in the mix: ``doc_id, source, size, start, block, release, deadline, slot``.
+def slots_of(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = BLOCK_CHARS, with_row: bool = False) -> DataFrame:
+    """The place of every document in the mix: ``doc_id, source, size, start, block, release, deadline, slot`` and, if asked for, ``row``, all of its columns.
 
     ``docs`` needs ``doc_id, source, text``. Order the rows by ``slot`` and ``start`` to get the mix; each row
     comes once. A null source is a source named ''. Sizes are characters, at least 1. A document lies in the
@@ -82,12 +82,12 @@ def slots_of(docs: DataFrame, weights: Mapping[str, float] | None = None, block_
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").alias("order_key"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source_key"),
-                       F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1)).cast("long").alias("size"))
+                       F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1)).cast("long").alias("size"), *[F.struct(*(docs[c] for c in docs.columns)).alias("row")] * with_row)
     found = rows.groupBy("source_key").count().collect()
     if weights is None:
         weights = {row.source_key: 1.0 for row in found}
     placed = running_start(rows, sum(row["count"] for row in found)).withColumn("block", F.expr(f"start div {block_chars}"))
-    out = [F.col("order_key").alias("doc_id"), F.col("source_key").alias("source"), "size", "start", "block"]
+    out = [F.col("order_key").alias("doc_id"), F.col("source_key").alias("source"), "size", "start", "block", *["row"] * with_row]
     if not weights:
         return placed.select(*out, *(F.lit(None).cast("long").alias(name) for name in ("release", "deadline", "slot")))
     shares = cycle_shares(weights)

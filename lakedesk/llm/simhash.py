@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedesk.llm.components import connected_components
+from lakedesk.llm.keys import document_key
 from lakedesk.session import checkpoint_dir
 
 BITS = 64
@@ -45,14 +46,16 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(ones * 2 > len(ends), bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` of every row, the fingerprint as a signed long. Null texts have no words."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, with_key: bool = False) -> DataFrame:
+    """``doc_id, fingerprint`` of every row, the fingerprint as a signed long, and ``document_key`` if asked for. Null texts have no words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(text.as_py(), shingle_words) for text in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], names=["doc_id", "fingerprint"])
+            names = ["doc_id", "fingerprint"] + ["document_key"] * with_key
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64)), *batch.columns[2:]], names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fingerprint long")
+    columns = [F.col("doc_id").cast("long"), F.col("text").cast("string")] + [document_key()] * with_key
+    return docs.select(*columns).mapInArrow(run, "doc_id long, fingerprint long" + ", document_key binary" * with_key)
 
 
 def block_keys(value: Column, max_distance: int) -> Column:
@@ -184,6 +187,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     return prints.join(roots, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def first_of_each_group(docs: DataFrame) -> DataFrame:
+    """Of each group of near copies the row with the smallest ``doc_id``, once; rows without an id come last.
+
+    Groups are told apart by their fingerprints, so ids may be null or stand for several texts.
+    """
+    checkpoint_dir(docs.sparkSession)
+    prints = fingerprints(docs, with_key=True).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "document_key"))
+    classes = prints.groupBy("fingerprint").agg(first.alias("first"))
+    labels = connected_components(near_links(classes.select("fingerprint"))).withColumnRenamed("node", "fingerprint")
+    groups = classes.join(labels, "fingerprint", "left").groupBy(F.coalesce("label", "fingerprint").alias("group")).agg(F.min("first").alias("first"))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), document_key()).dropDuplicates(["document_key"])
+    return rows.join(groups.select("first.document_key"), "document_key").select("row.*")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal digits and the group of near copies it belongs to."""
     groups = near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
