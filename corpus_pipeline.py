@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +40,18 @@ def in_mixed_order(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return slots_of(docs, with_row=True).orderBy("slot", "start").select("row.*")
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """Rows read from files in the order they were written in, as Spark deals files to tasks by size; other rows as they are."""
+    try:
+        place = docs.metadataColumn("_metadata")
+        return docs.orderBy(place["file_name"], place["row_index"])
+    except AnalysisException:  # not read from files
+        return docs
+
+
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The training sequences: their pieces, with token ids."""
-    return pack(docs, read_vocabulary())
+    """The training sequences, numbered in the order of the mix: their pieces, with token ids."""
+    return pack(in_written_order(docs), read_vocabulary())
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
