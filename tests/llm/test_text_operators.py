@@ -176,6 +176,25 @@ def test_mix_stays_within_one_block_of_its_weights(spark):
         assert [r.start for r in own] == np.cumsum([0] + [r.size for r in own])[:-1].tolist()
 
 
+def test_equal_shares_stay_exact_over_many_blocks(spark):
+    docs = spark.range(21 * 400).select(F.col("id").alias("doc_id"), F.lit("x" * 10).alias("text"), F.concat(F.lit("s"), F.col("id") % 21).alias("source"))
+    done = Counter()
+    for n, row in enumerate(mixing.slots_of(docs, block_chars=10).orderBy("slot").collect()):
+        done[row.source] += 1
+        assert row.slot == n and abs(done[row.source] - (n + 1) / 21) < 1
+
+
+def test_thousands_of_sources_and_weights_without_a_short_cycle(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), F.col("id").cast("string").alias("source"))
+    assert sorted(r.slot for r in mixing.slots_of(docs).collect()) == list(range(3000))
+    weights = {"0": 0.123456789, "1": 1 / 3, "2": 0.543209877}
+    docs = docs.withColumn("source", (F.col("doc_id") % 3).cast("string"))
+    rows = mixing.slots_of(docs, weights, block_chars=1).collect()
+    total = sum(weights.values())
+    assert len({r.slot for r in rows}) == 3000
+    assert all(int(r.block * total / weights[r.source] - 1e-6) <= r.slot < (r.block + 1) * total / weights[r.source] + 1 for r in rows)
+
+
 def test_language_of_unseen_texts(spark):
     # Made-up sentences in two languages.
     words = {"en": WORDS, "de": "der alte Fluss zieht unter steinernen Brücken durch stille Dörfer und trägt schwere Kähne langsam zum fernen Markt".split()}
