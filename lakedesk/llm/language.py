@@ -32,12 +32,12 @@ UNKNOWN = "und"
 def language_samples(texts: DataFrame) -> dict[str, bytes]:
     """Dictionary content for each value of ``lang``, from up to SAMPLE_TEXTS of its ``text`` values, chosen by hash.
 
-    Nulls, and texts without letters, teach nothing. The result is of bounded size for each language; the
+    Texts that begin alike count as one, so that copies do not fill the sample. Nulls, and texts without letters, teach nothing. The result is of bounded size for each language; the
     commonest language comes first.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     known = texts.select("lang", F.lower(F.left("text", F.lit(SAMPLE_CHARS))).alias("text")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS)
+    rows = known.distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS)
     common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     samples: dict[str, list[str]] = {row.lang: [] for row in common}
     for row in rows.orderBy("lang", "n").collect():

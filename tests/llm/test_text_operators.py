@@ -195,6 +195,13 @@ def test_thousands_of_sources_and_weights_without_a_short_cycle(spark):
     assert all(int(r.block * total / weights[r.source] - 1e-6) <= r.slot < (r.block + 1) * total / weights[r.source] + 1 for r in rows)
 
 
+def test_copies_do_not_fill_a_language_sample(spark):
+    own = [f"text number {i} of its own" for i in range(20)]
+    rows = [("en", text) for text in own + ["a copy that comes again"] * 3000]
+    sample = language.language_samples(spark.createDataFrame(rows, "lang string, text string"))["en"].decode()
+    assert sorted(sample.split("\n")) == sorted([*own, "a copy that comes again"])
+
+
 def test_language_of_unseen_texts(spark):
     # Made-up sentences in two languages.
     words = {"en": WORDS, "de": "der alte Fluss zieht unter steinernen Brücken durch stille Dörfer und trägt schwere Kähne langsam zum fernen Markt".split()}
