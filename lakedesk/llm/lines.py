@@ -1,8 +1,8 @@
-"""Removes runs of lines that are repeated across documents, found by content-defined chunks.
+"""Removes runs of lines that are repeated across documents, found by overlapping content-defined chunks.
 
-A rolling hash over the hashes of a text's lines decides where chunks end, so a shared passage is cut
-alike wherever it stands, also after lines were put in before it. A chunk of several lines that occurs
-again is removed; its first occurrence stays.
+A chunk begins at every line with a word in it and ends with the next such line, so where chunks lie depends
+on the lines alone: a shared passage is cut alike wherever it stands, and every run of two or more shared lines
+is covered by shared chunks, however short. A chunk that occurs again is removed; its first occurrence stays.
 """
 
 from __future__ import annotations
@@ -11,74 +11,81 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakedesk.llm.keys import document_key
 from lakedesk.session import checkpoint_dir
 
-#: Lines in a chunk: at least, and on average beyond that.
-LEAST_LINES = 2
-MORE_LINES = 2
-#: Lines that the rolling hash looks at.
-WINDOW_LINES = 2
+#: Bytes of a line's hash; a chunk's key is the hashes of its two lines.
+HASH_BYTES = 16
 
 
-def chunk_ends(lines: list[str]) -> list[int]:
-    """Where chunks end: after a line at which the rolling hash over the last lines says so, and after the last line."""
-    hashes, ends, last = [xxhash.xxh64_intdigest(line.encode("utf-8", "replace")) for line in lines], [], 0
-    for i in range(1, len(lines) + 1):
-        rolling = 0
-        for line_hash in hashes[max(0, i - WINDOW_LINES):i]:
-            rolling = (rolling * 0x9E3779B97F4A7C15 + line_hash) % (1 << 64)
-        if i == len(lines) or min(i - last, len(lines) - i) >= LEAST_LINES and (rolling >> 32) % MORE_LINES == 0:
-            ends.append(i)
-            last = i
-    return ends
+def line_hashes(text: str) -> list[tuple[int, bytes, str]]:
+    """Number, hash and text of every line with a word in it."""
+    return [(i, xxhash.xxh3_128_digest(line.encode("utf-8", "replace")), line) for i, line in enumerate(text.split("\n")) if line and not line.isspace()]
 
 
-def line_chunks(docs: DataFrame, with_text: bool) -> DataFrame:
-    """The chunks of two or more lines with a word in them: ``doc_id, key, first_line, end_line, again`` and, if asked for, ``chunk``, the text.
+def line_chunks(docs: DataFrame) -> DataFrame:
+    """The chunks of all documents: ``doc_id, document_key, key, first_line, last_line, again``.
 
     ``again`` tells that the same chunk occurred earlier in the document.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                lines, start, seen = (text.as_py() or "").split("\n"), 0, set()
-                for end in chunk_ends(lines):
-                    chunk = "\n".join(lines[start:end])
-                    if end - start >= LEAST_LINES and not chunk.isspace() and chunk:
-                        key = xxhash.xxh3_128_digest(chunk.encode("utf-8", "replace"))
-                        rows.append((doc_id, key, start, end, key in seen) + (chunk,) * with_text)
-                        seen.add(key)
-                    start = end
+            for doc_id, document, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                lines, seen = line_hashes(text.as_py() or ""), set()
+                for (first, a, _), (last, b, _) in zip(lines, lines[1:]):
+                    rows.append((doc_id, document, a + b, first, last, a + b in seen))
+                    seen.add(a + b)
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), fields)], schema=fields)
 
-    fields = pa.schema([("doc_id", pa.int64()), ("key", pa.binary()), ("first_line", pa.int32()), ("end_line", pa.int32()), ("again", pa.bool_())] + [("chunk", pa.string())] * with_text)
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, key binary, first_line int, end_line int, again boolean" + ", chunk string" * with_text)
+    fields = pa.schema([("doc_id", pa.int64()), ("document_key", pa.binary()), ("key", pa.binary()), ("first_line", pa.int32()), ("last_line", pa.int32()), ("again", pa.bool_())])
+    return docs.select(F.col("doc_id").cast("long"), document_key(), F.col("text").cast("string")).mapInArrow(
+        run, "doc_id long, document_key binary, key binary, first_line int, last_line int, again boolean")
+
+
+def ambiguous_hashes(docs: DataFrame) -> DataFrame:
+    """``hash`` of lines that differ although their hashes are equal, by comparing the lines themselves."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = {line: key for text in batch.column(0) for _, key, line in line_hashes(text.as_py() or "")}
+            yield pa.RecordBatch.from_arrays([pa.array(lines.values(), pa.binary()), pa.array(lines.keys(), pa.string())], names=["hash", "line"])
+
+    lines = docs.select(F.col("text").cast("string")).mapInArrow(run, "hash binary, line string")
+    return lines.groupBy("hash", "line").agg(F.lit(1).alias("one")).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with repeated chunks taken out of ``text``, and ``removed_lines``, their number of lines.
 
-    The document with the smallest ``doc_id`` keeps a repeated chunk, once. Chunks are compared byte by byte: texts are
-    grouped themselves, not only their hashes, and a hash that stands for several texts removes nothing. Null texts stay
-    null. A column of ``docs`` named ``removed_lines`` is replaced.
+    The document with the smallest ``doc_id`` keeps a repeated chunk, once; documents without an id come last, and
+    rows equal in id and text count as one document. Lines are compared byte by byte: a hash that stands for several
+    lines removes nothing. Blank lines within a chunk go with it and are not compared. Null texts stay null. A column of
+    ``docs`` named ``removed_lines`` is replaced.
     """
     checkpoint_dir(docs.sparkSession)
-    texts = line_chunks(docs, True).groupBy("key", "chunk").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
-    repeated = texts.groupBy("key").agg(F.sum("n").alias("n"), F.count("*").alias("n_texts"), F.min("first_id").alias("first_id")).where("n > 1 and n_texts = 1")
-    repeated = repeated.select("key", "first_id").checkpoint()  # a join with a stored table can split a key with very many rows
-    occurrences = line_chunks(docs, False).join(repeated, "key").where("again or doc_id != first_id")
-    spans = occurrences.groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_set(F.struct("first_line", "end_line")).alias("spans"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "document_key")
+    repeated = line_chunks(docs).groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").select("key", F.col("first.document_key").alias("first_key"))
+    ambiguous = ambiguous_hashes(docs).checkpoint()
+    for start in (1, 1 + HASH_BYTES):
+        repeated = repeated.join(ambiguous, F.substring("key", start, HASH_BYTES) == ambiguous["hash"], "left_anti")
+    repeated = repeated.checkpoint()  # a join with a stored table can split a key with very many rows
+    occurrences = line_chunks(docs).join(repeated, "key").where("again or document_key != first_key")
+    spans = occurrences.groupBy("document_key").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first_line", "last_line")))).alias("removed"))
     kept = [docs[c] for c in docs.columns if c.lower() not in ("text", "removed_lines")]
-    rows = docs.select(F.struct(*kept).alias("row"), docs["doc_id"].cast("long").alias("of_id"), docs["text"].cast("string").alias("text"))
-    lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.exists("spans", lambda span: (span["first_line"] <= i) & (i < span["end_line"])))
-    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end_line"] - span["first_line"])
-    cleaned = rows.join(spans, "of_id", "left").select(
-        "row", F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")).alias("text"), F.coalesce(removed, F.lit(0)).alias("removed_lines")).select("row.*", "text", "removed_lines")
+    rows = docs.select(F.struct(*kept).alias("row"), document_key(), docs["text"].cast("string").alias("text"))
+
+    def others(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.array_join(F.transform(numbers, lambda i: lines[i]), "\n")
+
+    # The text is split once, as the only element of an array, and not again for each line.
+    cleaned = rows.join(spans, "document_key", "left").select(
+        "row", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.transform(F.array(F.split("text", "\n")), others)[0]).alias("text"),
+        F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).alias("removed_lines")).select("row.*", "text", "removed_lines")
     return cleaned.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() != "removed_lines"), "removed_lines")
 
 

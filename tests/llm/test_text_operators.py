@@ -146,6 +146,27 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert [rows[i].text for i in range(n)] == ODD and len(rows) == len(values)
 
 
+def test_short_repeated_passages_go_whole(spark):
+    own = [text.split("\n") for text in texts(60, seed=9)]
+    passages = {n: [f"line {i} of a passage of {n}" for i in range(n)] for n in range(2, 7)}
+    passages[3][1] = ""
+    values, expected = [], []
+    for k, (a, b) in enumerate(zip(own[::2], own[1::2])):
+        passage = passages[2 + k % 5]
+        values.append("\n".join([*a, *passage, *b]))
+        expected.append((values[-1], 0) if k < 5 else ("\n".join(a + b), len(passage)))
+    rows = {r.doc_id: (r.text, r.removed_lines) for r in lines.remove_repeated_lines(table(spark, values)).collect()}
+    assert [rows[i] for i in range(len(values))] == expected
+
+
+def test_lines_of_documents_with_one_id_are_told_apart(spark):
+    a, b, c = texts(3, seed=11)
+    docs = spark.createDataFrame([(1, a), (5, a + "\nits own"), (5, b), (None, c), (None, c + "\nits own")], "doc_id long, text string")
+    found = Counter((r.doc_id, r.text) for r in lines.remove_repeated_lines(docs).collect())
+    assert found[1, a] == found[5, "its own"] == found[5, b] == 1 and len(found) == 5
+    assert sum(len(text.split("\n")) for i, text in found if i is None) in (5, 6)
+
+
 def test_measures_and_verdicts(spark):
     values = ODD + texts(30) + ["same words again " * 60, "a$$ b## c%% " * 40]
     rows = {r.doc_id: r for r in quality.judge(table(spark, values)).collect()}
