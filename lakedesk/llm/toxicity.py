@@ -44,7 +44,9 @@ _LOOKUP[np.frombuffer(LETTERS.encode("latin-1"), np.uint8)] = np.arange(1, len(L
 _INDEX = {letter: i + 1 for i, letter in enumerate(LETTERS)}
 _LEET = re.escape("".join(STANDS_FOR))
 _DISGUISED = re.compile(rf"(?<![\d{_LEET}])[{_LEET}]{{1,2}}[^\W\d_]|[^\W\d_][{_LEET}]{{1,2}}(?:$|[^\w{_LEET}])|([^\W\d_])\1\1|(?:(?<![^\W_])[^\W_][.\-_*~/]){{3}}")
-_SPACED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
+_MARKS = ".,;:?\"'()[]"
+_SPACED = re.compile(rf"(?<!\S)[{re.escape(_MARKS)}]*(?:\S ){{3,}}\S[!{re.escape(_MARKS)}]*(?!\S)")
+_LONG_REPEAT = re.compile(r"([^\W\d_])\1{3,}")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -76,9 +78,9 @@ def letter_costs(counts: np.ndarray) -> np.ndarray:
     return -np.log((counts + 5 * double) / (counts.sum(2)[:, :, None] + 5))
 
 
-def restore(word: str, costs: np.ndarray) -> str:
-    """The likeliest plain spelling of a disguised lower-case word."""
-    best = {(0, 0): (0.0, "")}
+def restore(word: str, costs: np.ndarray, borders: bool = False) -> str:
+    """The likeliest plain spelling of a disguised lower-case word; with ``borders``, a blank may also stay and part two words."""
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     before = ""
     for char in word:
         options = [(char, 0.0)] if char in _INDEX else [(letter, SUBSTITUTED) for letter in STANDS_FOR.get(char, "")]
@@ -86,16 +88,22 @@ def restore(word: str, costs: np.ndarray) -> str:
             options.append(("", SEPARATED))
         elif char == before:
             options.append(("", REPEATED))
+        if borders and char == " ":
+            options.append((" ", 0.0))
         before = char
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (cost, text) in best.items():
+        after: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for (a, b), (cost, path) in best.items():
             for letter, price in options:
-                state = (b, _INDEX[letter]) if letter else (a, b)
-                total = cost + price + (costs[a, b, _INDEX[letter]] if letter else 0.0)
-                if state not in after or (total, text + letter) < after[state]:
-                    after[state] = total, text + letter
+                state = (a, b) if not letter else (0, 0) if letter == " " else (b, _INDEX[letter])
+                total = cost + price + (costs[a, b, _INDEX.get(letter, 0)] if letter else 0.0)
+                if state not in after or total < after[state][0]:
+                    after[state] = total, (path, letter) if letter else path
         best = after
-    return min((cost + costs[a, b, 0], text) for (a, b), (cost, text) in best.items())[1]
+    path, letters = min((cost + costs[a, b, 0], i, path) for i, ((a, b), (cost, path)) in enumerate(best.items()))[2], []
+    while path:
+        path, letter = path
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 class Reader:
@@ -106,9 +114,15 @@ class Reader:
 
     def plain(self, chunk: str) -> list[str]:
         """The words of a lower-case chunk without white space, or of letters set apart by blanks; disguised ones restored."""
-        if len(chunk) < 60 and _DISGUISED.search(chunk) or " " in chunk:
-            return [restore(chunk.strip(".,;:?\"'()[]"), self.costs), *_WORD.findall(chunk)]
-        return _WORD.findall(chunk)
+        words = _WORD.findall(chunk)
+        if " " in chunk or _DISGUISED.search(chunk):
+            disguised = _LONG_REPEAT.sub(r"\1\1\1", chunk.strip(_MARKS))
+            if " " in chunk and disguised[-2:-1] != " ":  # marks after the last letter, which stand for none
+                disguised = disguised.rstrip("!" + _MARKS)
+            words.insert(0, restore(disguised, self.costs))
+            if " " in chunk:
+                words += restore(disguised, self.costs, True).split()
+        return words
 
     def stems(self, chunk: str) -> set[str]:
         return {word[:STEM] for word in self.plain(chunk)}

@@ -247,6 +247,14 @@ def test_toxic_words_are_found_in_disguise(spark):
     assert all(rows[i].score == 0 for i in range(123, 123 + len(ODD)))
 
 
+def test_spaced_and_stretched_words_are_read_next_to_others(spark):
+    # Invented texts: "blorgface" and "iblot" stand for insults.
+    docs = table(spark, ["a " + text + " blorgface. a iblot" for text in texts(40, seed=8)])
+    reader = toxicity.Reader(toxicity.letter_costs(toxicity.trigram_counts(docs)))
+    for text in ("b l o r g f a c e.", "you (b l o r g f a c e)!", "a b l o r g f a c e", "bl" + "o" * 90 + "rgface", "so b l o r g f a c e, yes", "i b l o t.", "a i b l o t"):
+        assert {"blorgface", "iblot"} & {word for chunk in reader.chunks(text) for word in reader.plain(chunk)}, text
+
+
 def test_chat_layouts_and_escapes(spark):
     # Made-up chat turns that imitate the marks of chat formats.
     tricky = "\\<turn x>\n</turn>\n\\\\### a"
