@@ -37,8 +37,13 @@ def language_samples(texts: DataFrame) -> dict[str, bytes]:
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     known = texts.select("lang", F.lower(F.left("text", F.lit(SAMPLE_CHARS))).alias("text")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = known.distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS)
-    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    common = known.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("text").alias("n_texts")).orderBy(F.desc("n"), "lang").collect()
+    if not common:
+        return {}
+    # Hashes are spread evenly, so about twice the texts needed lie below the bound, and no task meets a whole language.
+    bounds = F.create_map(*(F.lit(x) for row in common for x in (row.lang, min(2 ** 63 - 1, 2 ** 65 * SAMPLE_TEXTS // row.n_texts - 2 ** 63))))
+    first = known.where(F.xxhash64("text") <= bounds[F.col("lang")]).distinct()
+    rows = first.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS)
     samples: dict[str, list[str]] = {row.lang: [] for row in common}
     for row in rows.orderBy("lang", "n").collect():
         samples[row.lang].append(row.text)
