@@ -173,9 +173,9 @@ def with_paths(leaves: pa.Table, nodes: pa.Table) -> pa.Table:
         run, first = known[level], own // RUN * RUN
         return "".join(run[i] for i in range(first, own)), "".join(run[i] for i in range(own + 1, first + RUN) if i in run)
 
-    count = leaves["count"][0].as_py()
+    count, groups = leaves["count"][0].as_py(), leaves["groups"][0].as_py()
     height = next(h for h in range(16) if count <= 1 << RUN_BITS * h)
-    above = [others(level, own) for level, own in sorted(ancestor.items())]
+    above = [others(level, own) for level, own in sorted(ancestor.items()) if level < height or groups > 1]  # a lone group's root is the root
     paths = [[others(level, index >> RUN_BITS * level) for level in range(min(height, BLOCK_HEIGHT))] + above for index in leaves["index"].to_pylist()]
     step = pa.struct([("before", pa.string()), ("after", pa.string())])
     return leaves.append_column("subroot", pa.array([known[height][ancestor[height]]] * len(leaves), pa.string())).append_column("path", pa.array(paths, pa.list_(step)))
