@@ -159,6 +159,37 @@ def test_short_repeated_passages_go_whole(spark):
     assert [rows[i] for i in range(len(values))] == expected
 
 
+def without_shared_pairs(values):
+    """The texts without lines that lie in a pair of lines found in an earlier text, by comparing all pairs."""
+    def pairs(text):
+        filled = [(i, line) for i, line in enumerate((text or "").split("\n")) if line.strip()]
+        return [((a, b), range(i, j + 1)) for (i, a), (j, b) in zip(filled, filled[1:]) if len(a + b) >= lines.LEAST_CHARS]
+
+    holders = {}
+    for n, text in enumerate(values):
+        for pair, _ in pairs(text):
+            holders.setdefault(pair, []).append(n)
+    out = []
+    for n, text in enumerate(values):
+        gone = {i for pair, where in pairs(text) if holders[pair][0] != n for i in where}
+        gone -= {i for pair, where in pairs(text) if holders[pair][0] == n != holders[pair][-1] for i in where}
+        out.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone) if gone else text)
+    return out
+
+
+def test_repeated_lines_equal_those_of_comparing_all_texts(spark):
+    rng = random.Random(5)
+    pool = [f"{WORDS[i % 10]} made-up line {i}" for i in range(60)] + ["}", "", "la"]
+    values = ODD + ["\n".join(rng.choice(pool) for _ in range(rng.randrange(25))) for _ in range(150)]
+    rows = {r.doc_id: r.text for r in lines.remove_repeated_lines(table(spark, values)).collect()}
+    assert [rows[i] for i in range(len(values))] == without_shared_pairs(values)
+
+
+def test_a_text_keeps_what_only_it_repeats(spark):
+    values = ["a\n}\n}\n}\nb", "la\nla\nla\nla", "\n".join(["the same long line of a song"] * 5), "}\n}\nits own line"]
+    assert {r.text for r in lines.remove_repeated_lines(table(spark, values)).collect()} == set(values)
+
+
 def test_lines_of_documents_with_one_id_are_told_apart(spark):
     a, b, c = texts(3, seed=11)
     docs = spark.createDataFrame([(1, a), (5, a + "\nits own"), (5, b), (None, c), (None, c + "\nits own")], "doc_id long, text string")
