@@ -7,6 +7,8 @@ built-in functions, so nothing leaves the JVM.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,11 +63,13 @@ def is_json(line: Column) -> Column:
     """Whether a text is exactly one JSON value (NaN and infinities allowed).
 
     The reader ignores text behind a complete value, so the line is read as the
-    first item of an array whose second item must come back too.
+    first item of an array whose second item must come back too.  That item is
+    new each time, so no line can bring it along.
     """
+    end = uuid.uuid4().hex
     options = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
-    items = F.from_json(F.concat(F.lit("["), line, F.lit(',"end"]')), "array<string>", options)
-    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == "end"), F.lit(False))
+    items = F.from_json(F.concat(F.lit("["), line, F.lit(f',"{end}"]')), "array<string>", options)
+    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == end), F.lit(False))
 
 
 def json_values_page(text: Column, start: int, count: int) -> Column:

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakedesk.functions import formats as FM
+from lakedesk.functions.json_documents import json_documents as documents_of
+from lakedesk.functions.json_documents import json_fields as fields_of
 from lakedesk.functions.paths import FORMATS, LANDING_FOLDER, file_format, file_name, lake_path, normalise_user_path
 from lakedesk.functions.records import csv_first_record, csv_records_page, json_values_page, py_strip
 from lakedesk.functions.text import (ceil_div, decode_utf8, lf_line_count, split_lf, split_universal,
@@ -23,22 +25,15 @@ def _check_page(page: int, size: int) -> None:
         raise ValueError(f"page and page size must be integers >= 1, got page={page!r} size={size!r}")
 
 
-def _of_format(lake: DataFrame, fmt: str | None, with_content: bool = False,
-               files: DataFrame | None = None) -> DataFrame:
-    """Landing files of one format (``None``: every other format), with their decoded text.
+def _of_format(lake: DataFrame, fmt: str | None, **values: Column) -> DataFrame:
+    """``path`` of the landing files of one format (``None``: every other format) and ``values`` computed from ``text``.
 
-    ``files``, when given, are the landing files already resolved, so several
-    formats can branch from one resolution.
+    ``text`` is the decoded content.  The values take its place before the
+    current files are resolved, so only they are moved between tasks.
     """
-    if files is not None:
-        files = files.where(~F.col("format").isin(FORMATS) if fmt is None else F.col("format") == fmt)
-    elif fmt is None:
-        files = landing_files(lake, formats=FORMATS, exclude=True)
-    else:
-        files = landing_files(lake, formats=[fmt])
-    if with_content:
-        files = files.where(F.col("content").isNotNull())
-    return files.withColumn("text", decode_utf8("content"))
+    decoded = lake.withColumn("text", decode_utf8("content"))
+    files = landing_files(decoded, formats=FORMATS if fmt is None else [fmt], exclude=fmt is None, derived=values)
+    return files.select("path", *values)
 
 
 def size_or_null(arr: Column | str) -> Column:
@@ -49,31 +44,25 @@ def size_or_null(arr: Column | str) -> Column:
 
 def xml_preview(lake: DataFrame) -> DataFrame:
     """Whole text of every landed XML file, not paged."""
-    return _of_format(lake, "xml").select("path", F.col("text").alias("content"))
+    return _of_format(lake, "xml", content=F.col("text"))
 
 
 def text_snippet(lake: DataFrame, chars: int = 1000) -> DataFrame:
     """First ``chars`` characters and the character count of files of other formats."""
-    text = decode_utf8("content")
-    values = {"snippet": F.left(text, F.lit(chars)), "n_chars": F.length(text).cast("long")}
-    return landing_files(lake, formats=FORMATS, exclude=True, derived=values).select("path", *values)
+    return _of_format(lake, None, snippet=F.left("text", F.lit(chars)), n_chars=F.length("text").cast("long"))
 
 
 def line_count(lake: DataFrame) -> DataFrame:
     """Lines (split at LF) of each landed CSV file; null for unreadable files."""
-    return landing_files(lake, formats=["csv"], derived={"n_lines": lf_line_count(decode_utf8("content"))}).select("path", "n_lines")
+    return _of_format(lake, "csv", n_lines=lf_line_count(F.col("text")))
 
 
 def text_lines_page(lake: DataFrame, page: int = 2, size: int = 10) -> DataFrame:
     """A page of text lines of every landed file of another format, with the line total."""
     _check_page(page, size)
-    files = _of_format(lake, None)
     lines = split_universal(F.col("text"))
-    return files.select(
-        "path",
-        F.array_join(F.slice(lines, (page - 1) * size + 1, size), "\n").alias("content"),
-        size_or_null(lines).cast("long").alias("total_lines"),
-    ).withColumn("total_lines", F.when(F.col("content").isNotNull(), F.col("total_lines")))
+    return _of_format(lake, None, content=F.array_join(F.slice(lines, (page - 1) * size + 1, size), "\n"),
+                      total_lines=F.when(F.col("text").isNotNull(), F.size(lines)).cast("long"))
 
 
 def search_files(lake: DataFrame, term: str) -> DataFrame:
@@ -81,11 +70,11 @@ def search_files(lake: DataFrame, term: str) -> DataFrame:
 
     Lines are those of ``text_lines_page``, counted from 1 with empty ones.
     """
-    text = decode_utf8("content")
-    found = F.lower(F.lit(term))
-    files = current_files(lake).where(F.col("content").isNotNull()).select("path", text.alias("text")).where(F.lower("text").contains(found))
-    lines = files.select("path", F.posexplode(split_universal(F.col("text"))).alias("place", "line"))
-    return lines.where(F.lower("line").contains(found)).select("path", (F.col("place") + 1).cast("long").alias("line_no"), "line")
+    wanted = F.lower(F.lit(term))
+    numbered = F.transform(split_universal(F.col("text")), lambda line, i: F.struct((i + 1).cast("long").alias("line_no"), line.alias("line")))
+    found = F.when(F.lower("text").contains(wanted), F.filter(numbered, lambda n: F.lower(n["line"]).contains(wanted)))
+    files = current_files(lake.withColumn("text", decode_utf8("content")), derived={"found": found})
+    return files.select("path", F.explode("found").alias("n")).select("path", "n.*")
 
 
 def csv_view_page(lake: DataFrame, page: int = 1, size: int = 100) -> DataFrame:
@@ -95,14 +84,10 @@ def csv_view_page(lake: DataFrame, page: int = 1, size: int = 100) -> DataFrame:
     Pages hold ``size`` data lines each.
     """
     _check_page(page, size)
-    files = _of_format(lake, "csv", with_content=True)
     lines = split_lf(F.col("text"))
     n_data = F.greatest(F.size(lines) - 1, F.lit(0))
-    shown = files.select(
-        "path",
-        ceil_div(n_data, size).alias("total_pages"),
-        F.posexplode(F.slice(lines, 2 + (page - 1) * size, size)).alias("pos", "line"),
-    )
+    files = _of_format(lake, "csv", total_pages=ceil_div(n_data, size), lines=F.slice(lines, 2 + (page - 1) * size, size))
+    shown = files.select("path", "total_pages", F.posexplode("lines").alias("pos", "line"))
     return shown.select(
         "path",
         (F.col("pos") + (page - 1) * size + 1).cast("long").alias("line_no"),
@@ -114,9 +99,8 @@ def csv_view_page(lake: DataFrame, page: int = 1, size: int = 100) -> DataFrame:
 def csv_preview_page(lake: DataFrame, page: int = 1, size: int = 10) -> DataFrame:
     """RFC 4180 records of every landed CSV file, page by page; the header is record 0."""
     _check_page(page, size)
-    files = _of_format(lake, "csv", with_content=True)
     start = (page - 1) * size
-    paged = files.select("path", csv_records_page(F.col("text"), start, size).alias("p"))
+    paged = _of_format(lake, "csv", p=csv_records_page(F.col("text"), start, size))
     return paged.select(
         "path",
         F.posexplode("p.records").alias("pos", "cells"),
@@ -127,9 +111,7 @@ def csv_preview_page(lake: DataFrame, page: int = 1, size: int = 10) -> DataFram
 def csv_header_check(lake: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Compare each landed CSV file's header with the declared column order."""
     declared = columns or FM.CSV_COLUMNS
-    files = _of_format(lake, "csv")
-    text = F.regexp_replace(F.col("text"), "^\ufeff", "")
-    with_header = files.select("path", csv_first_record(text).alias("header"))
+    with_header = _of_format(lake, "csv", header=csv_first_record(F.regexp_replace("text", "^\ufeff", "")))
     want = F.array(*[F.lit(c) for c in declared])
     same_set = (F.size("header") == len(declared)) & \
         (F.array_sort("header") == F.array_sort(want))
@@ -146,9 +128,8 @@ def json_preview_page(lake: DataFrame, page: int = 1, size: int = 10) -> DataFra
     A file with any line that is not JSON gives one row with ``ok`` false.
     """
     _check_page(page, size)
-    files = _of_format(lake, "json", with_content=True)
     start = (page - 1) * size
-    paged = files.select("path", json_values_page(F.col("text"), start, size).alias("p"))
+    paged = _of_format(lake, "json", p=json_values_page(F.col("text"), start, size))
     good = paged.where(F.col("p.ok")).select(
         "path", F.posexplode("p.records").alias("pos", "record"), F.col("p.total").alias("total_records"))
     good = good.select("path", (F.col("pos") + start + 1).cast("long").alias("record_no"), "record",
@@ -159,18 +140,31 @@ def json_preview_page(lake: DataFrame, page: int = 1, size: int = 10) -> DataFra
     return good.unionByName(bad)
 
 
+def json_documents(lake: DataFrame) -> DataFrame:
+    """Every JSON document of the landed JSON files, however they are laid out, indented and numbered from 1."""
+    files = _of_format(lake, "json", documents=documents_of(F.col("text")))
+    return files.select("path", F.posexplode("documents").alias("pos", "document")).select("path", (F.col("pos") + 1).cast("long").alias("doc_no"), "document")
+
+
+def json_fields(lake: DataFrame) -> DataFrame:
+    """Every field that occurs in landed JSON files, with its value types: values of that type, and files that have one."""
+    found = _of_format(lake, "json", fields=fields_of(F.col("text"))).select("path", F.explode("fields").alias("f")).select("f.*")
+    return found.groupBy("field", "type").agg(F.sum("n").alias("n_values"), F.count("*").alias("n_files"))
+
+
 def corrupt_record_report(lake: DataFrame) -> DataFrame:
     """Lines of landed JSON-lines files that the JSON reader takes as corrupt records.
 
     Lines are numbered from 1 at LF breaks; blank lines are skipped but
     numbered.  The quarantined line is kept as stored.
     """
-    files = _of_format(lake, "json", with_content=True)
-    lines = files.select("path", F.posexplode(FM.json_checked_lines(F.col("content"), lf_only=True)).alias("pos", "l")) \
-        .select("path", "pos", F.col("l.line").alias("line"), F.col("l.valid").alias("valid"))
-    body = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "\r$", "")
-    bad = lines.where(~FM.json_line_is_blank(body) & (~F.col("valid") | FM.json_parse(body).isNull()))
-    return bad.select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    def corrupt(line: Column) -> Column:
+        body = F.regexp_replace(F.regexp_replace(line["line"], "^\ufeff", ""), "\r$", "")
+        return ~FM.json_line_is_blank(body) & (~line["valid"] | FM.json_parse(body).isNull())
+
+    numbered = F.transform(FM.json_checked_lines(F.col("content"), lf_only=True),
+                           lambda line, i: F.struct((i + 1).cast("long").alias("line_no"), line["line"].alias("line"), line["valid"].alias("valid")))
+    return _of_format(lake, "json", bad=F.filter(numbered, corrupt)).select("path", F.explode("bad").alias("b")).select("path", "b.line_no", "b.line")
 
 
 def doc_pages(lake: DataFrame) -> DataFrame:
@@ -178,22 +172,17 @@ def doc_pages(lake: DataFrame) -> DataFrame:
 
     Files that are not documents give one row with null page_no and text.
     """
-    files = _of_format(lake, "pdf", with_content=True)
-    pages = FM.document_pages(F.col("text"))
-    return files.select("path", F.posexplode_outer(pages).alias("pos", "text")).select(
+    files = _of_format(lake, "pdf", readable=F.col("text").isNotNull(), pages=FM.document_pages(F.col("text"))).where("readable")
+    return files.select("path", F.posexplode_outer("pages").alias("pos", "text")).select(
         "path", (F.col("pos") + 1).cast("int").alias("page_no"), "text")
 
 
 def doc_page_range(lake: DataFrame, page: int = 2, size: int = 2) -> DataFrame:
     """A range of pages of each landed paged document as one trimmed text, with its page count."""
     _check_page(page, size)
-    files = _of_format(lake, "pdf")
     pages = FM.document_pages(F.col("text"))
-    return files.select(
-        "path",
-        py_strip(F.array_join(F.slice(pages, (page - 1) * size + 1, size), "")).alias("content"),
-        size_or_null(pages).cast("long").alias("total_pages"),
-    ).withColumn("total_pages", F.when(F.col("content").isNotNull(), F.col("total_pages")))
+    return _of_format(lake, "pdf", content=py_strip(F.array_join(F.slice(pages, (page - 1) * size + 1, size), "")),
+                      total_pages=size_or_null(pages).cast("long"))
 
 
 def preview_file(lake: DataFrame, user_path: str, page: int = 1, size: int = 10) -> DataFrame:
@@ -223,19 +212,18 @@ def file_preview_page(lake: DataFrame, page: int = 1, size: int = 10, folder: st
     """
     _check_page(page, size)
     start = (page - 1) * size
-    files = landing_files(lake, landing=folder).withColumn("text", decode_utf8("content"))
-    fmt = F.col("format")
+    fmt = file_format(file_name(lake_path(F.col("path"))))
     kind = F.when(fmt.isin(FORMATS), fmt).otherwise(F.lit("other"))
     # One pass: each helper sees text of its own format only (null for the rest).
-    parsed = files.select(
-        "path", kind.alias("kind"), "text",
-        csv_records_page(F.when(fmt == "csv", F.col("text")), start, size).alias("csv_p"),
-        json_values_page(F.when(fmt == "json", F.col("text")), start, size).alias("json_p"),
-        F.when(fmt == "pdf", FM.document_pages(F.col("text"))).alias("pages"),
-        F.when(kind == "other", split_universal(F.col("text"))).alias("lines"),
-    )
+    parsed = lake.withColumn("text", decode_utf8("content")).withColumns({
+        "k": kind,
+        "csv_p": csv_records_page(F.when(fmt == "csv", F.col("text")), start, size),
+        "json_p": json_values_page(F.when(fmt == "json", F.col("text")), start, size),
+        "pages": F.when(fmt == "pdf", FM.document_pages(F.col("text"))),
+        "lines": F.when(kind == "other", split_universal(F.col("text"))),
+    })
     readable = F.col("text").isNotNull()
-    k = F.col("kind")
+    k = F.col("k")
     total = (F.when(k == "csv", F.col("csv_p.total"))
              .when(k == "json", F.col("json_p.total"))
              .when(k == "pdf", size_or_null("pages"))
@@ -250,8 +238,9 @@ def file_preview_page(lake: DataFrame, page: int = 1, size: int = 10, folder: st
                                       F.array(py_strip(F.array_join(F.slice("pages", start + 1, size), "")))))
              .when(k == "xml", F.when(readable, F.array("text")))
              .otherwise(F.when(readable, F.slice("lines", start + 1, size))))
-    return parsed.select("path", k.alias("format"), F.lit(page).alias("page"), F.lit(size).alias("page_size"),
-                         F.when(readable, total).cast("long").alias("total"), ok.alias("ok"), items.alias("items"))
+    values = {"kind": k, "total": F.when(readable, total).cast("long"), "ok": ok, "items": items}
+    return landing_files(parsed, landing=folder, derived=values).select(
+        "path", F.col("kind").alias("format"), F.lit(page).alias("page"), F.lit(size).alias("page_size"), "total", "ok", "items")
 
 
 def preview_files(lake: DataFrame, user_paths: list[str], size: int = 10) -> DataFrame:

@@ -156,6 +156,16 @@ def doc_pages(spark, tables_dir):
     return preview.doc_pages(_lake(spark, tables_dir))
 
 
+def json_documents(spark, tables_dir):
+    """Every JSON document of the landed JSON files, indented."""
+    return preview.json_documents(_lake(spark, tables_dir))
+
+
+def json_fields(spark, tables_dir):
+    """Every field of the landed JSON files with its value types."""
+    return preview.json_fields(_lake(spark, tables_dir))
+
+
 def doc_page_range(spark, tables_dir):
     """A range of pages of each landed document as one trimmed text."""
     return preview.doc_page_range(_lake(spark, tables_dir), page=2, size=2)

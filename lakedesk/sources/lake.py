@@ -98,14 +98,16 @@ def current_files(lake: DataFrame, where: Column | None = None, derived: dict[st
     spread; identical copies of a landing are reduced to one on the same
     partitioning.
 
-    ``derived`` names small values computed from the bytes; they then take the
-    place of the bytes before any join, so whole files are never moved.
+    ``derived`` names small values computed from the bytes, or from further
+    columns of ``lake``; they take the place of both before any join, so whole
+    files are never moved.
     """
     files = with_lake_path(lake)
     if where is not None:
         files = files.where(where)
     if derived is not None:
-        files = files.select(*[c for c in files.columns if c != "content"], *[v.alias(name) for name, v in derived.items()])
+        kept = [c for c in (*LAKE_COLUMNS, ROW_ID) if c in files.columns and c != "content"]
+        files = files.select(*kept, *[v.alias(name) for name, v in derived.items()])
     if ROW_ID in files.columns:
         # One physical row per path wins; the semi-join then needs no de-duplication,
         # and when the winners are few the bytes are not shuffled at all.

@@ -36,6 +36,16 @@ def test_all_columns_and_rows_are_stored_each_time(spark):
     assert stored(tables, "quoted") == [("1", "2", None), ("1", "2", None), (None, "3", "4")]
 
 
+def test_rows_longer_than_every_header_and_open_quotes(spark):
+    tables = TableSpace(spark, f"spark_catalog.named_{uuid.uuid4().hex[:8]}")
+    many = ",".join(str(i) for i in range(30_000))
+    files = [("long.csv", f"x,y\n1,2,3,4,5,6\n{many}\n7,8\n"), ("open.csv", 'a,"b\n1,2\n'), ("blank.csv", "a,,\n1,2,3\n")]
+    ingest_named(spark, lake(spark, files), tables)
+    assert stored(tables, "long") == [("0", "1"), ("1", "2"), ("7", "8")]
+    assert stored(tables, "open") == [("1", "2")] and user_columns(tables.read("open"))[0] == "a"
+    assert stored(tables, "blank") == [("1", "2", "3")]
+
+
 def test_search_finds_every_line_whatever_the_case(spark):
     found = search_files(lake(spark, [("a.txt", "one\n\nIn ZÜRICH\u2028zürich, Zürich\n"), ("b.csv", "none\n")]), "Zürich").collect()
     assert sorted((r.line_no, r.line) for r in found) == [(3, "In ZÜRICH"), (4, "zürich, Zürich")]

@@ -25,7 +25,7 @@ def test_csv_records_end_at_lf_or_crlf_outside_quotes(spark):
 def test_json_lines_are_whole_values(spark):
     cases = {
         '{"a": NaN}\n\n [1, {"b": null}] \r\n"x"\n': (True, 3, ['{"a": NaN}', '[1, {"b": null}]', '"x"']),
-        '{"a": 1} junk': (False, None, None), "1] [2": (False, None, None), "1,2": (False, None, None),
+        '{"a": 1} junk': (False, None, None), '1,"end"]': (False, None, None), "1] [2": (False, None, None), "1,2": (False, None, None),
         "{'a': 1}": (False, None, None), "null\n3": (True, 2, ["null", "3"]), "": (True, 0, []),
         "[" * 200_000: (False, None, None), "[" * 200_000 + "]" * 200_000: (False, None, None),
     }
