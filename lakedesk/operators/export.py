@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedesk.plans.roundtrip import CSV_OPTIONS, JSON_OPTIONS
+from lakedesk.sources.split_files import csv_file_records
 
 SAMPLE_ROWS = 10
 
@@ -49,7 +50,5 @@ def download_csv(df: DataFrame, folder: str) -> str:
 
 
 def read_download(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of a downloaded CSV file, header included, as ``cells``."""
-    options = {"multiLine": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows = spark.read.options(header=False, **options).csv(folder)
-    return rows.select(F.array(*[F.coalesce(F.col(c), F.lit("")) for c in rows.columns]).alias("cells"))
+    """The records of a downloaded CSV file, header included, as ``cells``; many tasks read the one file."""
+    return csv_file_records(spark, folder).select("cells")

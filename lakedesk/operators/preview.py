@@ -7,7 +7,7 @@ row per file (or per shown line/record).  Page numbers are 1-based.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakedesk.functions import formats as FM
@@ -17,6 +17,7 @@ from lakedesk.functions.paths import FORMATS, LANDING_FOLDER, file_format, file_
 from lakedesk.functions.records import csv_first_record, csv_records_page, json_values_page, py_strip
 from lakedesk.functions.text import (ceil_div, decode_utf8, lf_line_count, split_lf, split_universal,
                                      strip_blanks)
+from lakedesk.sources.archive import LakeFileSystem
 from lakedesk.sources.lake import current_files, landing_files
 
 
@@ -177,6 +178,29 @@ def doc_pages(lake: DataFrame) -> DataFrame:
         "path", (F.col("pos") + 1).cast("int").alias("page_no"), "text")
 
 
+def doc_page_index(lake: DataFrame) -> DataFrame:
+    """Where each page of every landed paged document lies in its file: ``path, page_no, byte_offset, n_bytes``."""
+    stored = F.decode("content", "ISO-8859-1")  # one character for each byte
+    start = F.instr(stored, "\n")
+    body = F.when(start > 0, F.substring(stored, start + 1, F.length(stored))).otherwise(F.lit(""))
+    sizes = F.when(FM.is_document(F.col("text")), F.transform(F.split(body, FM.PAGE_BREAK, -1), F.length))
+    files = _of_format(lake, "pdf", start=F.when(start > 0, start).otherwise(F.length(stored)), sizes=sizes)
+    pages = files.select("path", "start", F.posexplode("sizes").alias("pos", "n_bytes"))
+    before = Window.partitionBy("path").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.col("start") + F.coalesce(F.sum(F.col("n_bytes") + 1).over(before), F.lit(0))
+    return pages.select("path", (F.col("pos") + 1).cast("int").alias("page_no"), offset.cast("long").alias("byte_offset"), F.col("n_bytes").cast("long").alias("n_bytes"))
+
+
+def indexed_pages(fs: LakeFileSystem, index: DataFrame, path: str, first: int, last: int) -> list[str]:
+    """Pages ``first`` to ``last`` of one document, read from their own bytes alone; ``index`` is that of ``doc_page_index``."""
+    places = index.where((F.col("path") == path) & F.col("page_no").between(first, last)).orderBy("page_no").collect()
+    if not places:
+        return []
+    start = places[0].byte_offset
+    read = fs.read_bytes(path, start, places[-1].byte_offset + places[-1].n_bytes - start)
+    return [read[p.byte_offset - start:p.byte_offset - start + p.n_bytes].decode("utf-8", "replace") for p in places]
+
+
 def doc_page_range(lake: DataFrame, page: int = 2, size: int = 2) -> DataFrame:
     """A range of pages of each landed paged document as one trimmed text, with its page count."""
     _check_page(page, size)

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakedesk.functions.paths import clean_table_name, lake_path
-from lakedesk.operators import catalog, export, movies, paging, preview
+from lakedesk.functions.paths import LANDING_FOLDER, clean_table_name, lake_path
+from lakedesk.operators import catalog, current_table, export, movies, paging, preview
+from lakedesk.operators import page_index as page_indexes
 from lakedesk.plans import intake, named, roundtrip
 from lakedesk.plans.jobs import table
 from lakedesk.session import checkpoint_dir
-from lakedesk.sources.lake import landing_files, read_landing_log
+from lakedesk.sources.lake import in_folder, landing_files, read_landing_log, with_lake_path
+from lakedesk.sources.split_files import file_lines
 from lakedesk.sources.tables import TableSpace
 
 REQUESTS = [("csv", "2", "100"), ("json", None, None), ("csv", "1000000000", "10"), (None, "1", "10"),
@@ -94,6 +96,40 @@ def table_download(spark, tables_dir):
     return export.read_download(spark, path)
 
 
+def download_lines(spark, tables_dir):
+    """The lines of the whole CSV table written as one file, numbered by many tasks that read it in blocks."""
+    tables = new_tables(spark, "hadoop_cat.db_name")
+    files = landing_files(_lake(spark, tables_dir), formats=["csv"]).where(F.col("content").isNotNull())
+    tables.append(intake.parse_landings(files.select("landing_id", "name", "content"), "csv"), intake.table_of("csv"))
+    path = export.download_csv(tables.read(intake.table_of("csv")).drop(intake.PROVENANCE), run_folder(spark))
+    return file_lines(spark, path).select("line_no", "line")
+
+
+def page_index(spark, tables_dir, size=10):
+    """The stored index of all pages of the pushes, made from the older half and extended by the rest."""
+    pushes, folder = table(spark, tables_dir, "queue_pushes"), run_folder(spark)
+    half = pushes.agg(F.expr("percentile_approx(push_id, 0.5)")).first()[0]
+    if half is not None:
+        page_indexes.update_index(pushes.where(F.col("push_id") <= half), "push_id", folder, size)
+    index = page_indexes.update_index(pushes, "push_id", folder, size)
+    return index.select("page", F.col("first_key").alias("first_push_id"), F.col("last_key").alias("last_push_id"), "n_rows")
+
+
+def doc_page_index(spark, tables_dir):
+    """The stored index of where each page of every landed document lies in its file."""
+    tables = new_tables(spark, "hadoop_cat.db_name")
+    tables.append(preview.doc_page_index(_lake(spark, tables_dir)), "doc_page_index")
+    return tables.read("doc_page_index")
+
+
+def snapshot_update(spark, tables_dir, since="2026-01-01 00:00:00 UTC"):
+    """What changed in the stored table of current landing files when the landings from ``since`` on came in."""
+    landings = with_lake_path(_lake(spark, tables_dir)).where(in_folder(LANDING_FOLDER))
+    folder, later = run_folder(spark), F.col("modified_at") >= F.lit(since).cast("timestamp")
+    current_table.update_current_table(landings.where(~later), folder)
+    return current_table.update_current_table(landings.where(later), folder)
+
+
 def csv_export(spark, tables_dir):
     """The first 10 pushes by push_id exported as CSV with a header, read back."""
     folder = run_folder(spark)

@@ -41,6 +41,15 @@ class LakeFileSystem:
     def exists(self, lake_path: str) -> bool:
         return bool(self._fs.exists(self._Path(self.uri(lake_path))))
 
+    def read_bytes(self, lake_path: str, offset: int, length: int) -> bytes:
+        """``length`` bytes of a file from ``offset`` on; nothing before them is read."""
+        stream = self._fs.open(self._Path(self.uri(lake_path)))
+        try:
+            stream.seek(offset)
+            return bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream, length))
+        finally:
+            stream.close()
+
     @staticmethod
     def _free_name(target: str, landing_id: int) -> str:
         folder, _, name = target.rpartition("/")
