@@ -26,7 +26,7 @@ from lakedesk.functions import formats as FM
 from lakedesk.functions.paths import FORMATS, INGEST_ORDER
 from lakedesk.functions.text import decode_utf8
 from lakedesk.sources.archive import LakeFileSystem
-from lakedesk.sources.lake import landing_files
+from lakedesk.sources.lake import landing_files, landing_metadata
 from lakedesk.sources.tables import TableSpace
 from lakedesk.session import checkpoint_dir
 
@@ -153,14 +153,15 @@ def _flush(tables: TableSpace, entries: list) -> None:
 
 
 def archive_files(fs: LakeFileSystem | None, files: DataFrame, fmt: str, tables: TableSpace,
-                  threads: int = 8) -> tuple[int, int]:
+                  begun: DataFrame | None = None, threads: int = 8) -> tuple[int, int]:
     """Move files to /Files/<fmt>/ and log every move; returns (moved, failed).
 
     ``files`` needs landing_id, path and name.  Moves run a chunk at a time on
     a few driver threads (each is a metadata call to the file system); files
     with the same target are moved one after another, so a clash is always
-    seen.  A file already gone from the landing folder (archived by an
-    earlier run) is neither moved nor failed.
+    seen.  A file already gone from the landing folder is neither moved nor
+    failed.  If its ``landing_id`` is in ``begun``, the landings that an earlier
+    run set out to move, that run ended before it logged the move: it is logged now.
     """
     if fs is None:
         return 0, 0
@@ -180,15 +181,20 @@ def archive_files(fs: LakeFileSystem | None, files: DataFrame, fmt: str, tables:
 
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for results in pool.map(move_group, by_target.values()):
-                for (lid, path, target), m in results:
+                for (lid, path, target, earlier), m in results:
                     if m.error == "source missing":
+                        final = fs.archived_as(target, lid) if earlier else None
+                        if final:
+                            log.append((lid, path, target, final, final != target, True, None, fmt))
                         continue
                     moved += int(m.moved)
                     failed += int(not m.moved)
                     log.append((lid, path, target, m.target, m.clash, m.moved, m.error, fmt))
 
-    for row in files.select("landing_id", "path", "name").toLocalIterator(prefetchPartitions=True):
-        chunk.append((row["landing_id"], row["path"], f"/Files/{fmt}/{row['name']}"))
+    files = files.select("landing_id", "path", "name")
+    marked = files.join(begun.select("landing_id", F.lit(True).alias("earlier")).distinct(), "landing_id", "left") if begun else files.withColumn("earlier", F.lit(False))
+    for row in marked.toLocalIterator(prefetchPartitions=True):
+        chunk.append((row["landing_id"], row["path"], f"/Files/{fmt}/{row['name']}", row["earlier"]))
         if len(chunk) >= _LOG_CHUNK:
             run(chunk)
             chunk = []
@@ -198,8 +204,17 @@ def archive_files(fs: LakeFileSystem | None, files: DataFrame, fmt: str, tables:
     return moved, failed
 
 
-def stage_landing_files(spark: SparkSession, lake: DataFrame, formats: list[str] = FORMATS) -> tuple[DataFrame, str]:
-    """Read the landing folder once and keep its files of ``formats`` for this run.
+def finished_landings(tables: TableSpace, archiving: bool) -> DataFrame | None:
+    """Ids of landings that earlier runs took in and, where files are archived, moved as well."""
+    if not tables.exists(TAKEN_LOG) or archiving and not tables.exists(ARCHIVE_LOG):
+        return None
+    taken = tables.read(TAKEN_LOG).select("landing_id")
+    return taken.join(tables.read(ARCHIVE_LOG).where("moved").select("landing_id"), "landing_id", "left_semi") if archiving else taken
+
+
+def stage_landing_files(spark: SparkSession, lake: DataFrame, formats: list[str] = FORMATS,
+                        finished: DataFrame | None = None) -> tuple[DataFrame, str]:
+    """Read the landing folder once and keep its files of ``formats`` for this run, but for the ``finished`` landings.
 
     The current landing files (bytes included) are written as a Parquet table
     partitioned by format into a new folder under the shared checkpoint
@@ -207,7 +222,7 @@ def stage_landing_files(spark: SparkSession, lake: DataFrame, formats: list[str]
     the staged table and its folder (removed by the run that made it).
     """
     folder = f"{checkpoint_dir(spark).rstrip('/')}/lakedesk-intake-{uuid.uuid4().hex}"
-    files = landing_files(lake, formats=formats).select("landing_id", "path", "name", "format", "content")
+    files = landing_files(lake, formats=formats, without=finished).select("landing_id", "path", "name", "format", "content")
     files.write.partitionBy("format").parquet(folder)
     staged = spark.read.schema("landing_id bigint, path string, name string, content binary, format string")
     return staged.parquet(folder), folder
@@ -219,16 +234,15 @@ def _remove(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def ingest_format(spark: SparkSession, staged: DataFrame, fmt: str, tables: TableSpace,
+def ingest_format(spark: SparkSession, staged: DataFrame, fmt: str, n_files: int, tables: TableSpace,
                   fs: LakeFileSystem | None, hook: StageHook | None, run_id: int, unfinished: list[int]) -> dict:
-    """Ingest the staged landing files of one format; returns its report entry.
+    """Ingest the staged landing files of one format; returns its report entry with ``n_files``, all that lie there.
 
     Landings whose rows an unfinished earlier run already stored (it stopped
     before archiving) are archived without being appended again.  The run
     must already be logged as appending this format.
     """
     mine = staged.where(F.col("format") == fmt)
-    n_files = mine.count()
     candidates = mine if fmt == "pdf" else mine.where(F.col("content").isNotNull())
     new = without_logged(candidates, tables, TAKEN_LOG, F.col("format") == fmt)
     done = committed_landings(tables, fmt, unfinished)
@@ -242,7 +256,7 @@ def ingest_format(spark: SparkSession, staged: DataFrame, fmt: str, tables: Tabl
     n_rows = tables.read(table_of(fmt)).where(F.col(RUN) == run_id).count()
     tables.append(new.select("landing_id", "format", F.lit(run_id).cast("long").alias(RUN)), TAKEN_LOG)
     waiting = without_logged(mine.where(F.col("content").isNotNull()), tables, ARCHIVE_LOG, F.col("moved"))
-    moved, failed = archive_files(fs, waiting, fmt, tables)
+    moved, failed = archive_files(fs, waiting, fmt, tables, tables.read(TAKEN_LOG).where(F.col(RUN) != run_id))
     if hook:
         hook(fmt, "archived")
     return {"format": fmt, "n_files": n_files, "n_rows": n_rows, "n_archived": moved,
@@ -262,7 +276,8 @@ def ingest_all(spark: SparkSession, lake: DataFrame, tables: TableSpace, fs: Lak
     row per format: landing files (null content included), rows appended by
     this run, files archived, and a status.
     """
-    staged, folder = stage_landing_files(spark, lake)
+    staged, folder = stage_landing_files(spark, lake, finished=finished_landings(tables, fs is not None))
+    lying = dict(landing_metadata(lake).groupBy("format").count().where(F.col("format").isin(FORMATS)).collect())
     run_id = new_run_id()
     unfinished = unfinished_runs(tables)
     # Marked before any append, so a run that dies at any point is looked up by the next one.
@@ -271,7 +286,7 @@ def ingest_all(spark: SparkSession, lake: DataFrame, tables: TableSpace, fs: Lak
     try:
         for fmt in order:
             try:
-                report.append(ingest_format(spark, staged, fmt, tables, fs, hook, run_id, unfinished.get(fmt, [])))
+                report.append(ingest_format(spark, staged, fmt, lying.get(fmt, 0), tables, fs, hook, run_id, unfinished.get(fmt, [])))
             except RunStopped:
                 raise
             except Exception as exc:  # reported; the other formats go on

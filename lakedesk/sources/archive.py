@@ -58,6 +58,10 @@ class LakeFileSystem:
             return f"{folder}/{name}-{landing_id}"
         return f"{folder}/{stem}-{landing_id}.{ext}"
 
+    def archived_as(self, target: str, landing_id: int) -> str | None:
+        """Where a landing that was to move to ``target`` lies now; None if it is at neither place."""
+        return next((place for place in (self._free_name(target, landing_id), target) if self.exists(place)), None)
+
     def _ensure_folder(self, lake_folder: str) -> None:
         if lake_folder not in self._made:
             self._fs.mkdirs(self._Path(self.uri(lake_folder)))
@@ -73,7 +77,7 @@ class LakeFileSystem:
             clash = self.exists(target)
             final = self._free_name(target, landing_id) if clash else target
             if clash and self.exists(final):
-                return Move(source, final, clash, False, "target exists")
+                return Move(source, final, clash, False, "target exists" if self.exists(source) else "source missing")
             self._ensure_folder(final.rpartition("/")[0] + "/")
             ok = bool(self._fs.rename(self._Path(self.uri(source)), self._Path(self.uri(final))))
             if ok:

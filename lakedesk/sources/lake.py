@@ -87,7 +87,8 @@ def distinct_landings(lake: DataFrame, cols: list[str]) -> DataFrame:
     return with_lake_path(lake).select(*cols).dropDuplicates()
 
 
-def current_files(lake: DataFrame, where: Column | None = None, derived: dict[str, Column] | None = None) -> DataFrame:
+def current_files(lake: DataFrame, where: Column | None = None, derived: dict[str, Column] | None = None,
+                  without: DataFrame | None = None) -> DataFrame:
     """Current version of every path: latest ``modified_at``, ties larger ``landing_id``.
 
     ``where`` filters on the lake path before anything is shuffled.  The
@@ -100,7 +101,8 @@ def current_files(lake: DataFrame, where: Column | None = None, derived: dict[st
 
     ``derived`` names small values computed from the bytes, or from further
     columns of ``lake``; they take the place of both before any join, so whole
-    files are never moved.
+    files are never moved.  Landings whose ``landing_id`` is in ``without`` are
+    left out once the current ones are known, before their bytes are fetched.
     """
     files = with_lake_path(lake)
     if where is not None:
@@ -113,11 +115,13 @@ def current_files(lake: DataFrame, where: Column | None = None, derived: dict[st
         # and when the winners are few the bytes are not shuffled at all.
         winners = (files.groupBy("path")
                    .agg(F.max(F.struct("modified_at", "landing_id", ROW_ID)).alias("v"))
-                   .select(F.col(f"v.{ROW_ID}").alias(ROW_ID)))
+                   .select(F.col(f"v.{ROW_ID}").alias(ROW_ID), F.col("v.landing_id").alias("landing_id")))
+        winners = winners.join(without, "landing_id", "left_anti") if without else winners
         return files.join(winners, ROW_ID, "left_semi")
     winners = (files.groupBy("path")
                .agg(F.max(F.struct("modified_at", "landing_id")).alias("v"))
                .select(F.col("v.landing_id").alias("landing_id")))
+    winners = winners.join(without, "landing_id", "left_anti") if without else winners
     return files.join(winners, "landing_id", "left_semi").dropDuplicates(["landing_id"])
 
 
@@ -158,10 +162,10 @@ def landing_metadata(lake: DataFrame, landing: str = LANDING_FOLDER) -> DataFram
 
 
 def landing_files(lake: DataFrame, landing: str = LANDING_FOLDER, formats: list[str] | None = None,
-                  exclude: bool = False, derived: dict[str, Column] | None = None) -> DataFrame:
+                  exclude: bool = False, derived: dict[str, Column] | None = None, without: DataFrame | None = None) -> DataFrame:
     """Current files directly in the landing folder, with ``name`` and ``format``.
 
-    ``derived`` is that of ``current_files``.
+    ``derived`` and ``without`` are those of ``current_files``.
 
     ``formats`` keeps only those formats (or, with ``exclude``, all others).
     The format depends on the path alone, so the filter is applied before the
@@ -171,4 +175,4 @@ def landing_files(lake: DataFrame, landing: str = LANDING_FOLDER, formats: list[
     if formats is not None:
         fmt = file_format(file_name(F.col("path")))
         where = where & (~fmt.isin(formats) if exclude else fmt.isin(formats))
-    return _named(current_files(lake, where, derived))
+    return _named(current_files(lake, where, derived, without))

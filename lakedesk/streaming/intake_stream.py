@@ -73,6 +73,8 @@ class StreamIntake:
             earlier = tables.read(JOURNAL).where(F.col(RUN) != run_id).select("landing_id")
             arrivals = arrivals.join(earlier, "landing_id", "left_anti")
         arrivals = arrivals.persist()
+        # A replayed batch may have moved files before it failed.
+        replayed = tables.exists(JOURNAL) and bool(tables.read(JOURNAL).where(F.col(RUN) == run_id).head(1))
         try:
             for fmt in INGEST_ORDER:
                 files = arrivals.where(F.col("format") == fmt)
@@ -89,7 +91,7 @@ class StreamIntake:
                           JOURNAL)
             for fmt in INGEST_ORDER:
                 readable = arrivals.where((F.col("format") == fmt) & F.col("content").isNotNull())
-                archive_files(self.fs, readable, fmt, tables)
+                archive_files(self.fs, readable, fmt, tables, arrivals if replayed else None)
         finally:
             arrivals.unpersist()
 

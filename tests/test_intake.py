@@ -135,6 +135,29 @@ def test_resume_after_stop_equals_one_run(spark, scratch_dir, stop_at):
     assert results[0] == results[1]
 
 
+def test_a_second_run_stages_nothing_and_logs_moves_that_a_crash_left_out(spark, lake_env):
+    lake, tables, fs, root = lake_env
+    log_moves = intake._flush
+
+    def crash(tables, entries):
+        if entries:
+            raise intake.RunStopped("stopped between the moves and their log")
+
+    intake._flush = crash
+    try:
+        with pytest.raises(intake.RunStopped):
+            intake.ingest_all(spark, lake, tables, fs, order=["csv"])
+    finally:
+        intake._flush = log_moves
+    assert not os.path.exists(f"{root}/Files/multiple_files/a.csv")
+    again = report(intake.ingest_all(spark, lake, tables, fs))
+    assert again["csv"].n_rows == again["csv"].n_archived == 0 and again["csv"].n_files == EXPECTED_FILES["csv"]
+    moves = {r.landing_id: r for r in tables.read(intake.ARCHIVE_LOG).where("moved and format = 'csv'").collect()}
+    assert sorted(moves) == [2, 3, 4] and moves[2].clash and all(os.path.exists(root + r.final) for r in moves.values())
+    staged, folder = intake.stage_landing_files(spark, lake, finished=intake.finished_landings(tables, True))
+    assert staged.where("content is not null").count() == 0
+
+
 def test_failing_format_does_not_stop_the_others(spark, lake_env):
     lake, tables, fs, root = lake_env
 
