@@ -15,15 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: What a language is learned from: so many texts at most, and so many characters from each.
-SAMPLE_TEXTS = 200
+SAMPLE_TEXTS = 100
 SAMPLE_CHARS = 640
-DICTIONARY_BYTES = 64_000
 #: Long texts are compressed in blocks, as a block's own beginning soon serves it better than the dictionary.
 BLOCK_BYTES = 4096
 #: The second smallest result must be larger by this share, or the text is rejected.
 NARROW_MARGIN = 0.005
-#: In shorter texts sizes tie by chance, so these are not rejected for a narrow margin.
-TELLING_BYTES = 200
 #: The share by which a language's result must be larger to be e times less credible.
 SCALE = 0.02
 UNKNOWN = "und"
@@ -32,8 +29,8 @@ UNKNOWN = "und"
 def language_samples(texts: DataFrame) -> dict[str, bytes]:
     """Dictionary content for each value of ``lang``, from up to SAMPLE_TEXTS of its ``text`` values, chosen by hash.
 
-    Texts that begin alike count as one, so that copies do not fill the sample. Nulls, and texts without letters, teach nothing. The result is of bounded size for each language; the
-    commonest language comes first.
+    Texts that begin alike count as one, so that copies do not fill the sample. Nulls, and texts without letters, teach
+    nothing. The result is of bounded size for each language; the commonest language comes first.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     known = texts.select("lang", F.lower(F.left("text", F.lit(SAMPLE_CHARS))).alias("text")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -47,7 +44,7 @@ def language_samples(texts: DataFrame) -> dict[str, bytes]:
     samples: dict[str, list[str]] = {row.lang: [] for row in common}
     for row in rows.orderBy("lang", "n").collect():
         samples[row.lang].append(row.text)
-    return {lang: "\n".join(own).encode()[:DICTIONARY_BYTES] for lang, own in samples.items()}
+    return {lang: "\n".join(own).encode() for lang, own in samples.items()}
 
 
 def compressor(sample: bytes) -> zstandard.ZstdCompressor:
@@ -62,7 +59,7 @@ def identify(docs: DataFrame, samples: Mapping[str, bytes]) -> DataFrame:
     """Adds each row's language by its whole ``text``: ``lang_pred``, ``score`` and ``accepted``, in place of columns so named.
 
     ``score`` runs from 0 to 1 and weighs the smallest result against the others. A text is not ``accepted``
-    if it has TELLING_BYTES and another language comes within NARROW_MARGIN of the smallest. On a tie, the
+    if another language comes within NARROW_MARGIN of the smallest. On a tie, the
     language named first in ``samples`` wins. Null texts, texts without a letter,
     and all texts when there are no samples get ``und``, score 0, and are not accepted.
     """
@@ -82,7 +79,7 @@ def identify(docs: DataFrame, samples: Mapping[str, bytes]) -> DataFrame:
                 sizes = np.array([sum(len(small(block)) for block in blocks) for small in compress])
                 excess = sizes / sizes.min() - 1
                 best = int(excess.argmin())
-                found.append((names[best], float(1 / np.exp(-excess / SCALE).sum()), len(data) < TELLING_BYTES or bool((np.delete(excess, best) >= NARROW_MARGIN).all())))
+                found.append((names[best], float(1 / np.exp(-excess / SCALE).sum()), bool((np.delete(excess, best) >= NARROW_MARGIN).all())))
             lang, score, accepted = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(accepted, pa.bool_())],
                                              names=["row", "lang_pred", "score", "accepted"])
