@@ -80,11 +80,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
     """The ``k`` nearest other vectors found for each query, by inner product: ``query_id, rank, vec_id, score``.
 
     ``vectors`` has ``vec_id`` and ``embedding``, meant to be unit vectors; ``is_query`` picks the queries. Nearest
-    first, ties to the smaller ``vec_id``. Vectors that are null, zero or hold null or non-finite components take no
-    part, and only vectors of one length are compared. Of equal vectors, only the ``k + 1`` with the smallest ids can be
-    among the nearest, so no more are searched. Large buckets are searched in blocks, by several tasks.
+    first, ties to the smaller ``vec_id``. Rows without an id, and vectors that are null, zero or hold null or non-finite
+    components, take no part; an empty table gives no rows. Only vectors of one length are compared. Of equal vectors,
+    only the ``k + 1`` with the smallest ids can be among the nearest, so no more are searched. Large buckets are
+    searched in blocks, by several tasks.
     """
-    usable_ = vectors.select(F.col("vec_id").cast("long"), "embedding", is_query.alias("is_query")).where(usable(F.col("embedding")))
+    usable_ = vectors.select(F.col("vec_id").cast("long"), "embedding", is_query.alias("is_query")).where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     same = Window.partitionBy("embedding").orderBy("vec_id")
     held = usable_.withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1).select("vec_id", "embedding")
     queries = usable_.where("is_query").select("vec_id", "embedding")

@@ -12,7 +12,7 @@ def test_recall_order_and_odd_vectors(spark):
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
     vectors[100:140] = vectors[0]  # more equal vectors than neighbours asked for
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    rows += [(5000, None), (5020, [0.0] * 24), (5040, [float("nan")] * 24), (5060, [None] * 24), (5080, [1.0, 0.0])]
+    rows += [(None, vectors[1].tolist()), (5000, None), (5020, [0.0] * 24), (5040, [float("nan")] * 24), (5060, [None] * 24), (5080, [1.0, 0.0])]
     found = {}
     for row in neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, 10).collect():
         found.setdefault(row.query_id, []).append((row.rank, row.vec_id, row.score))
@@ -26,4 +26,4 @@ def test_recall_order_and_odd_vectors(spark):
         assert [(-score, i) for _, i, score in own] == sorted((-score, i) for _, i, score in own)
         hits += len({i for _, i, _ in own} & set(np.lexsort((np.arange(4000), -scores))[:10].tolist()))
     assert hits >= 0.9 * 10 * 200
-    assert [i for _, i, _ in sorted(found[0])] == list(range(100, 110)) and not {5000, 5020, 5040, 5060, 5080} & set(found)
+    assert [i for _, i, _ in sorted(found[0])] == list(range(100, 110)) and not {None, 5000, 5020, 5040, 5060, 5080} & set(found)
