@@ -23,6 +23,8 @@ WINDOW = 2048
 END_ID = 1
 #: Rests that wait at once in a task: their ids take at most POOL * WINDOW * 4 bytes.
 POOL = 4096
+#: How many lengths are tried for a window before a rest is cut.
+TRIED = 8
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 _ARROW = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")] + [("token_ids", pa.binary())])
 
@@ -82,19 +84,27 @@ class _Packer:
             offset += len(ids) // 4
         self.next_id += 1
 
+    def fill(self, longest: int) -> tuple[Counter, int]:
+        """The rests that fill a window best with one of the length ``longest``, and what stays free."""
+        counts = {length: len(pieces) for length, pieces in self.pool.items()}
+        counts[longest] -= 1
+        chosen = closest_fill(counts, self.window - longest)
+        chosen[longest] += 1
+        return chosen, self.window - sum(length * k for length, k in chosen.items())
+
     def drain(self, down_to: int) -> Iterator[tuple]:
-        """Fills windows until at most ``down_to`` rests wait; with 0, nothing stays."""
+        """Fills windows until at most ``down_to`` rests wait; with 0, nothing stays.
+
+        A window begins with the longest rest that others fill up exactly. If there is none among the TRIED longest, the
+        longest gets the rests that fill it best, and another one is cut to size.
+        """
         while self.waiting > down_to:
-            counts = {length: len(pieces) for length, pieces in self.pool.items()}
-            longest = max(counts)
-            counts[longest] -= 1
-            chosen = closest_fill(counts, self.window - longest)
-            chosen[longest] += 1
-            slack = self.window - sum(length * k for length, k in chosen.items())
-            if slack and down_to:
-                return  # more documents are to come; with them a window can be filled
-            if slack:
-                yield from self.last(slack, chosen)
+            for longest in sorted(self.pool, reverse=True)[:TRIED if down_to else 1]:
+                chosen, slack = self.fill(longest)
+                if not slack:
+                    break
+            else:
+                yield from self.last(*reversed(self.fill(max(self.pool))))
                 continue
             for _ in range(min(len(self.pool[length]) // k for length, k in chosen.items())):
                 yield from self.sequence([self.take(length) for length, k in chosen.items() for _ in range(k)])

@@ -159,6 +159,27 @@ def test_short_repeated_passages_go_whole(spark):
     assert [rows[i] for i in range(len(values))] == expected
 
 
+def test_a_rest_that_nothing_fills_up_does_not_hold_back_the_others():
+    packer = packing._Packer(2048, 0)
+    sizes = [2047, *(600 + i % 3 * 100 for i in range(15_000))]
+    rows = []
+    for i, size in enumerate(sizes):
+        rows += packer.add(i, np.full(size, i, "<u4").tobytes())
+        if packer.waiting >= packing.POOL:
+            rows += packer.drain(packing.POOL // 2)
+        assert packer.waiting < packing.POOL
+    rows += packer.drain(0)
+    held = Counter()
+    for doc_id, start, length, n, sequence, offset, ids in rows:
+        held[doc_id] += length
+        assert set(np.frombuffer(ids, "<u4")) == {doc_id} and n == sizes[doc_id]
+    assert [held[i] for i in range(len(sizes))] == sizes
+    filled = Counter()
+    for row in rows:
+        filled[row[4]] += row[2]
+    assert sum(size != 2048 for size in filled.values()) <= 11
+
+
 def without_shared_pairs(values):
     """The texts without lines that lie in a pair of lines found in an earlier text, by comparing all pairs."""
     def pairs(text):
