@@ -20,8 +20,9 @@ SPECIAL = {"<|endoftext|>": 50256}
 #: The Unicode white-space characters.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _INNER_BLANK = re.compile(f" (?![^{SPACE}])")
-#: Entries of each cache, some 100 bytes each.
-CACHED = 700_000
+#: Entries of the caches of words and of their pieces, some 100 bytes each.
+CACHED_WORDS = 700_000
+CACHED_PIECES = 100_000
 
 
 def read_vocabulary(folder: str | None = None) -> bytes:
@@ -57,11 +58,11 @@ def split_pieces(text: str) -> list[str]:
 class _Cache(dict):
     """Computes a missing key's value once; emptied when full, so a worker's memory stays bounded."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        self.compute = compute
+    def __init__(self, compute: Callable[[str], bytes], most: int):
+        self.compute, self.most = compute, most
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= CACHED:
+        if len(self) >= self.most:
             self.clear()
         value = self.compute(key)
         if len(key) < 64:
@@ -73,8 +74,8 @@ class _Coder:
     """Joins the codes of a text's pieces, looked up by blank-separated words first and by pieces for new words."""
 
     def __init__(self, code: Callable[[str], bytes]):
-        self.piece = _Cache(code).__getitem__
-        self.word = _Cache(lambda word: self.by_pieces(" " + word)).__getitem__
+        self.piece = _Cache(code, CACHED_PIECES).__getitem__
+        self.word = _Cache(lambda word: self.by_pieces(" " + word), CACHED_WORDS).__getitem__
 
     def by_pieces(self, text: str) -> bytes:
         return b"".join(map(self.piece, split_pieces(text)))
