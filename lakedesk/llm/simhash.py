@@ -27,7 +27,7 @@ MAX_DISTANCE = 4
 HASH_SEED = 42
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 #: Node pairs followed at once; more wait, which bounds memory.
-FRONTIER = 1 << 20
+FRONTIER = 1 << 17
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
