@@ -14,6 +14,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakedesk.llm.tokens import forget_encoders
+
 #: What a language is learned from: so many texts at most, and so many characters from each.
 SAMPLE_TEXTS = 100
 SAMPLE_CHARS = 640
@@ -66,6 +68,7 @@ def identify(docs: DataFrame, samples: Mapping[str, bytes]) -> DataFrame:
     names = list(samples)
 
     def run(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         compress = [compressor(samples[name]).compress for name in names]
         for batch in texts:
             found = []

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lakedesk.llm.components import connected_components
 from lakedesk.llm.keys import document_key
+from lakedesk.llm.tokens import forget_encoders
 from lakedesk.session import checkpoint_dir
 
 BITS = 64
@@ -49,6 +50,7 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, with_key: bool = False) -> DataFrame:
     """``doc_id, fingerprint`` of every row, the fingerprint as a signed long, and ``document_key`` if asked for. Null texts have no words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in batches:
             values = np.array([fingerprint(text.as_py(), shingle_words) for text in batch.column(1)], np.uint64)
             names = ["doc_id", "fingerprint"] + ["document_key"] * with_key

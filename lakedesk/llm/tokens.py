@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import gc
 import os
 import re
 import sys
@@ -115,3 +116,10 @@ class Encoder:
 def encoder(vocabulary: bytes) -> Encoder:
     """One encoder per Python worker; its cache serves all tasks that the worker runs."""
     return Encoder(vocabulary)
+
+
+def forget_encoders() -> None:
+    """Gives back what this worker's encoders hold, over 100 MB, before tasks that need none. Spark keeps Python workers from job to job."""
+    if encoder.cache_info().currsize:
+        encoder.cache_clear()
+        gc.collect()  # an encoder and its caches refer to each other
