@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakedesk.llm.tokens import encoder, read_vocabulary
+from lakedesk.llm.tokens import CACHED_WORDS, encoder, read_vocabulary
 
 WINDOW = 2048
 END_ID = 1
@@ -135,7 +135,7 @@ class _Packer:
         return (doc_id, start, n, ids[:4 * size]), (doc_id, start + size, n, ids[4 * size:])
 
 
-def pack(docs: DataFrame, vocabulary: bytes, window: int = WINDOW) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: bytes, window: int = WINDOW, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Packs every document's tokens into sequences of at most ``window`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A document's tokens are its
@@ -146,9 +146,11 @@ def pack(docs: DataFrame, vocabulary: bytes, window: int = WINDOW) -> DataFrame:
     Each input partition is packed where it is read, without a shuffle; a repeated task gives the
     same sequences. Repeated rows are packed as often as they occur. Only the last sequences of a
     partition can be shorter than the window, and their lengths are powers of two, so none needs padding.
+
+    Python workers keep the ids of up to ``cached_words`` words from task to task, some 200 bytes each; fewer take more time.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).ids
+        encode = encoder(vocabulary, cached_words).ids
         end = END_ID.to_bytes(4, "little")
         packer = _Packer(window, TaskContext.get().partitionId() << 36)
         rows: list[tuple] = []

@@ -74,9 +74,9 @@ class _Cache(dict):
 class _Coder:
     """Joins the codes of a text's pieces, looked up by blank-separated words first and by pieces for new words."""
 
-    def __init__(self, code: Callable[[str], bytes]):
+    def __init__(self, code: Callable[[str], bytes], cached_words: int):
         self.piece = _Cache(code, CACHED_PIECES).__getitem__
-        self.word = _Cache(lambda word: self.by_pieces(" " + word), CACHED_WORDS).__getitem__
+        self.word = _Cache(lambda word: self.by_pieces(" " + word), cached_words).__getitem__
 
     def by_pieces(self, text: str) -> bytes:
         return b"".join(map(self.piece, split_pieces(text)))
@@ -91,14 +91,14 @@ class _Coder:
 class Encoder:
     """Encodes texts to token ids, or to the character spans of their tokens."""
 
-    def __init__(self, vocabulary: bytes):
+    def __init__(self, vocabulary: bytes, cached_words: int = CACHED_WORDS):
         tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         widths = {rank: len(token) for token, rank in tokens.items()}
         encode = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=tokens, special_tokens={}).encode_ordinary
         #: The text's token ids as unsigned 32-bit numbers in this machine's byte order, which is little-endian wherever Spark's workers run.
-        self.ids = _Coder(lambda piece: array("I", [SPECIAL[piece]] if piece in SPECIAL else encode(piece)).tobytes())
+        self.ids = _Coder(lambda piece: array("I", [SPECIAL[piece]] if piece in SPECIAL else encode(piece)).tobytes(), cached_words)
         #: One byte for each token: how many of the text's UTF-8 bytes it covers.
-        self.widths = _Coder(lambda piece: bytes([len(piece)] if piece in SPECIAL else [widths[i] for i in encode(piece)]))
+        self.widths = _Coder(lambda piece: bytes([len(piece)] if piece in SPECIAL else [widths[i] for i in encode(piece)]), cached_words)
 
     def spans(self, text: str) -> np.ndarray:
         """The first character that each token touches and the one after its last; tokens that share a character overlap there."""
@@ -113,9 +113,9 @@ class Encoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(vocabulary: bytes) -> Encoder:
+def encoder(vocabulary: bytes, cached_words: int = CACHED_WORDS) -> Encoder:
     """One encoder per Python worker; its cache serves all tasks that the worker runs."""
-    return Encoder(vocabulary)
+    return Encoder(vocabulary, cached_words)
 
 
 def forget_encoders() -> None:
