@@ -17,6 +17,9 @@ from lakedesk.llm.simhash import first_of_each_group
 from lakedesk.llm.tokens import read_vocabulary
 from lakedesk.session import checkpoint_dir
 
+#: Words whose token ids a Python worker keeps. They stay in memory while Spark uses the worker for other stages.
+CACHED_WORDS = 150_000
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the documents whose language can be told; those without a letter, or between languages, go."""
@@ -51,7 +54,7 @@ def in_written_order(docs: DataFrame) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The training sequences, numbered in the order of the mix: their pieces, with token ids."""
-    return pack(in_written_order(docs), read_vocabulary())
+    return pack(in_written_order(docs), read_vocabulary(), cached_words=CACHED_WORDS)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
