@@ -22,8 +22,7 @@ def _with_sections(details: DataFrame) -> DataFrame:
     w = Window.partitionBy("table_name")
     return (details
             .withColumn("detail_from", F.min(F.when(F.col("col_name") == DETAILED, F.col("row_no"))).over(w))
-            .withColumn("columns_end", F.min(F.when((F.col("col_name") == "") | F.col("col_name").startswith("#"),
-                                                    F.col("row_no"))).over(w)))
+            .withColumn("columns_end", F.min(F.when(F.col("col_name") == "", F.col("row_no"))).over(w)))
 
 
 def _property(name: str):

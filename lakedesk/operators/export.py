@@ -28,7 +28,7 @@ def _rows(df: DataFrame, order_by: list[str | Column] | None, limit: int | None)
 
 def export_csv(df: DataFrame, folder: str, order_by: list[str | Column] | None = None,
                limit: int | None = SAMPLE_ROWS) -> None:
-    """Write rows as CSV with a header (RFC 4180 quoting, nulls marked, blanks kept)."""
+    """Write rows as CSV with a header (RFC 4180 quoting, nulls as empty cells, blanks kept)."""
     _rows(df, order_by, limit).write.options(**CSV_OPTIONS).mode("errorifexists").csv(folder)
 
 

@@ -2,7 +2,7 @@
 WITH d AS (
     SELECT *, min(row_no) FILTER (WHERE col_name = '# Detailed Table Information')
                   OVER (PARTITION BY table_name) AS detail_from,
-              min(row_no) FILTER (WHERE col_name = '' OR starts_with(col_name, '#'))
+              min(row_no) FILTER (WHERE col_name = '')
                   OVER (PARTITION BY table_name) AS columns_end
     FROM table_details
 )

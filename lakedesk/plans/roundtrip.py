@@ -2,28 +2,29 @@
 
 The writer and reader options are chosen so nothing is lost: RFC 4180
 quoting with doubled quotes and quoted line breaks, microsecond timestamps,
-a null marker distinct from the empty string, and XML text kept with its
-surrounding blanks.
+and XML text kept with its surrounding blanks. No text stands for null: in CSV
+a null is an empty cell and an empty string is a quoted one, in XML a null has
+no element. A CSV table needs two columns or more, as readers skip blank lines.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-NULL_MARK = "␀"
 ROW_TAG = "row"
 ROOT_TAG = "rows"
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-               "timestampFormat": TIMESTAMP_FORMAT, "nullValue": NULL_MARK,
+               "timestampFormat": TIMESTAMP_FORMAT, "nullValue": "",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "ignoreNullFields": "false"}
-XML_WRITE_OPTIONS = {"rowTag": ROW_TAG, "rootTag": ROOT_TAG, "timestampFormat": TIMESTAMP_FORMAT,
-                     "nullValue": NULL_MARK}
-XML_READ_OPTIONS = {"rowTag": ROW_TAG, "timestampFormat": TIMESTAMP_FORMAT, "nullValue": NULL_MARK,
+XML_WRITE_OPTIONS = {"rowTag": ROW_TAG, "rootTag": ROOT_TAG, "timestampFormat": TIMESTAMP_FORMAT}
+XML_READ_OPTIONS = {"rowTag": ROW_TAG, "timestampFormat": TIMESTAMP_FORMAT,
                     "ignoreSurroundingSpaces": "false"}
 
 
@@ -40,7 +41,12 @@ def write_as(df: DataFrame, fmt: str, folder: str) -> None:
 
 def read_as(spark: SparkSession, fmt: str, folder: str, schema: T.StructType) -> DataFrame:
     if fmt == "csv":
-        return spark.read.schema(schema).options(**CSV_OPTIONS).csv(folder)
+        # The reader takes an empty string for null, so quoted empty cells are read as a mark that no file holds.
+        mark = uuid.uuid4().hex
+        rows = spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue=mark).csv(folder)
+        texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+        cells = {name: F.col(f"`{name}`") for name in schema.names}
+        return rows.select(*(F.when(cell == mark, "").otherwise(cell).alias(name) if name in texts else cell for name, cell in cells.items()))
     if fmt == "json":
         return spark.read.schema(schema).options(**JSON_OPTIONS).json(folder)
     if fmt == "xml":

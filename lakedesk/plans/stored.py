@@ -165,7 +165,7 @@ def append_table(spark, tables_dir):
 def register_table(spark, tables_dir):
     """Registration of every located table in the second catalog, never replacing one, with its outcome noted."""
     plan = catalog.registration_plan(table(spark, tables_dir, "table_details")).checkpoint()
-    outcomes = catalog.apply_registrations(spark, plan, using="parquet")
+    outcomes = catalog.apply_registrations(spark, plan)
     new_tables(spark, "hadoop_cat.db").append(spark.createDataFrame(outcomes, "target string, outcome string"), "registrations")
     return plan.select("table_name", "target", "location", "status")
 

@@ -1,6 +1,7 @@
 """Intake runs on a small lake built here: counts, archive moves, reruns, resume, stream restart."""
 
 import datetime as dt
+import glob
 import os
 import uuid
 from collections import Counter
@@ -236,12 +237,13 @@ def test_roundtrip_keeps_awkward_text(spark, scratch_dir):
     rows = [(1, "q", 'a,b "c"', dt.datetime(2025, 1, 1, 0, 0, 0, 123456), 7),
             (2, "q", "<x>&amp;</x>", dt.datetime(2025, 1, 2), None),
             (3, "q", "  ünï\nline  ", dt.datetime(2025, 1, 3, 1, 2, 3, 1), 9),
-            (4, None, "", dt.datetime(2025, 1, 4), 1)]
+            (4, None, "", dt.datetime(2025, 1, 4), 1),
+            (5, "", None, None, 1), (6, "␀", "null", dt.datetime(2025, 1, 5), 1)]
     schema = "push_id bigint, queue string, file_name string, pushed_at timestamp, request_id bigint"
     df = spark.createDataFrame(rows, schema)
     from pyspark.sql.types import _parse_datatype_string
     out = roundtrip.roundtrip(spark, df, _parse_datatype_string(schema), os.path.join(scratch_dir, "rt")).collect()
-    assert all(r.n_source == r.n_back == r.n_equal == 4 for r in out), out
+    assert all(r.n_source == r.n_back == r.n_equal == 6 for r in out), out
 
 
 def test_append_matches_columns_by_name(spark, scratch_dir):
@@ -271,10 +273,12 @@ def test_folder_stream_takes_files_as_they_land(spark, scratch_dir):
 def test_exports_write_the_first_rows(spark, scratch_dir):
     from lakedesk.operators import export
     from lakedesk.plans.roundtrip import read_as
-    df = spark.createDataFrame([(i, f"n,{i}") for i in range(30)], "k bigint, name string")
+    df = spark.createDataFrame([(i, None if i == 1 else f"n,{i}") for i in range(30)], "k bigint, name string")
     export.export_csv(df, os.path.join(scratch_dir, "csv"), ["k"])
     back = read_as(spark, "csv", os.path.join(scratch_dir, "csv"), df.schema)
-    assert sorted(tuple(r) for r in back.collect()) == [(i, f"n,{i}") for i in range(10)]
+    assert sorted(tuple(r) for r in back.collect()) == [(i, None if i == 1 else f"n,{i}") for i in range(10)]
+    written = "".join(open(path, encoding="utf-8").read() for path in glob.glob(os.path.join(scratch_dir, "csv", "*.csv")))
+    assert written.splitlines()[:3] == ["k,name", '0,"n,0"', "1,"]
     export.export_json(df, os.path.join(scratch_dir, "json"), ["k"], limit=None)
     assert spark.read.json(os.path.join(scratch_dir, "json")).count() == 30
 
