@@ -49,3 +49,16 @@ def test_rows_longer_than_every_header_and_open_quotes(spark):
 def test_search_finds_every_line_whatever_the_case(spark):
     found = search_files(lake(spark, [("a.txt", "one\n\nIn ZÜRICH\u2028zürich, Zürich\n"), ("b.csv", "none\n")]), "Zürich").collect()
     assert sorted((r.line_no, r.line) for r in found) == [(3, "In ZÜRICH"), (4, "zürich, Zürich")]
+
+
+def test_tables_with_different_headers_are_written_together(spark):
+    jobs = []
+    for n in (2, 12):
+        tables = TableSpace(spark, f"spark_catalog.named_{uuid.uuid4().hex[:8]}")
+        group = uuid.uuid4().hex
+        spark.sparkContext.setJobGroup(group, "per-file tables")
+        ingest_named(spark, lake(spark, [(f"t{i}.csv", f'a{i},b {i}\n{i},"x\ty"\n,\n') for i in range(n)]), tables)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        assert stored(tables, "t1") == [("1", "x\ty"), (None, None)] and user_columns(tables.read("t1")) == ["a1", 'b 1']
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[1] < jobs[0] + 10
