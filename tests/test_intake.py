@@ -353,3 +353,21 @@ def test_named_tables_with_blank_files_and_empty_header_cells(spark, scratch_dir
     p = tables.read("p")
     assert named.user_columns(p) == ["Title", "_c1", "Genre"]
     assert sorted(tuple(r) for r in p.drop(intake.PROVENANCE).collect()) == [("a", "b", "c"), ("d", None, None)]
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_tasks_move_the_files_of_a_mounted_lake(spark, lake_env, monkeypatch, mounted):
+    lake, tables, fs, root = lake_env
+    by_driver = []
+    move = fs.move
+    monkeypatch.setattr(fs, "move", lambda *args: by_driver.append(args) or move(*args))
+    if not mounted:
+        monkeypatch.setattr(fs, "mounted", lambda: None)
+    files = spark.createDataFrame([(2, "/Files/multiple_files/a.csv", "a.csv"), (90, "/Files/multiple_files/gone.csv", "gone.csv")],
+                                  "landing_id bigint, path string, name string")
+    assert intake.archive_files(fs, files, "csv", tables) == (1, 0)
+    assert [(r.landing_id, r.final, r.clash) for r in tables.read(intake.ARCHIVE_LOG).collect()] == [(2, "/Files/csv/a-2.csv", True)]
+    assert os.path.exists(f"{root}/Files/csv/a-2.csv") and len(by_driver) == (0 if mounted else 2)
+    # A task that failed after its moves notes them when it runs again.
+    again = intake.move_landings(fs.mounted() or fs, "/Files/csv/a.csv", [{"landing_id": 2, "path": "/Files/multiple_files/a.csv", "earlier": False}], True)
+    assert [(r["final"], r["moved"]) for r in again] == [("/Files/csv/a-2.csv", True)]
