@@ -23,6 +23,7 @@ taken whatever their modification time.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakedesk.functions.paths import FORMATS, INGEST_ORDER, LANDING_FOLDER, file_format, file_name
-from lakedesk.plans.intake import (PDF_ERRORS, PROVENANCE, RUN, archive_files, committed_landings, parse_landings, table_of,
+from lakedesk.plans.intake import (PDF_ERRORS, PROVENANCE, RUN, _remove, archive_files, committed_landings, parse_landings, table_of,
                                    unreadable_documents)
+from lakedesk.session import checkpoint_dir
 from lakedesk.sources.archive import LakeFileSystem
 from lakedesk.sources.lake import in_folder, with_lake_path
 from lakedesk.sources.tables import TableSpace
@@ -68,14 +70,19 @@ class StreamIntake:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tables = self.tables
         run_id = batch_run_id(self.key, batch_id)
-        arrivals = batch.dropDuplicates(["landing_id"])
+        spark = tables.spark
+        arrivals = batch.repartition(spark.sparkContext.defaultParallelism, "landing_id").dropDuplicates(["landing_id"])
         if tables.exists(JOURNAL):
             earlier = tables.read(JOURNAL).where(F.col(RUN) != run_id).select("landing_id")
             arrivals = arrivals.join(earlier, "landing_id", "left_anti")
-        arrivals = arrivals.persist()
+        # Kept per format for this batch, so each format reads its own part; read back in the tables' session,
+        # as that of the stream does not fit its number of tasks to the data.
+        folder = f"{checkpoint_dir(spark).rstrip('/')}/lakedesk-batch-{uuid.uuid4().hex}"
         # A replayed batch may have moved files before it failed.
         replayed = tables.exists(JOURNAL) and bool(tables.read(JOURNAL).where(F.col(RUN) == run_id).head(1))
         try:
+            arrivals.select("landing_id", "path", "name", "content", "format").write.partitionBy("format").parquet(folder)
+            arrivals = spark.read.schema("landing_id bigint, path string, name string, content binary, format string").parquet(folder)
             for fmt in INGEST_ORDER:
                 files = arrivals.where(F.col("format") == fmt)
                 done = committed_landings(tables, fmt, [run_id])
@@ -93,8 +100,7 @@ class StreamIntake:
                 readable = arrivals.where((F.col("format") == fmt) & F.col("content").isNotNull())
                 archive_files(self.fs, readable, fmt, tables, arrivals if replayed else None)
         finally:
-            arrivals.unpersist()
-
+            _remove(spark, folder)
 
     def _note_unreadable(self, files: DataFrame, run_id: int) -> None:
         """Record documents that cannot be read, once even when the batch is replayed."""
