@@ -9,7 +9,9 @@ after ``# Detailed Table Information``.  A data column may itself be named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakedesk.sources.tables import quote_ident
@@ -78,25 +80,36 @@ def registration_plan(details: DataFrame, target_catalog: str = "spark_catalog")
             .select("table_name", "target", "location", status.alias("status"), "provider"))
 
 
-def apply_registrations(spark: SparkSession, plan: DataFrame, using: str | None = None) -> list[tuple[str, str]]:
+def apply_registrations(spark: SparkSession, plan: DataFrame, using: str | None = None, parallel: int = 16) -> list[tuple[str, str]]:
     """Create every 'registered' target over its location; never replace a table.
 
     Returns (target, outcome) pairs; outcome is 'created', 'exists' or the
     error text.  DDL runs on the driver, one statement per table (catalog
-    metadata, not data).
+    metadata, not data), ``parallel`` at a time, as each mostly waits for its storage.
     """
-    outcomes = []
-    for row in plan.where(F.col("status") == "registered").toLocalIterator():
+    rows = plan.where(F.col("status") == "registered").collect()
+
+    def create(row: Row) -> tuple[str, str]:
         provider = using or row["provider"] or "parquet"
         loc = row["location"].replace("'", "\\'")
         try:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(row['target'].rsplit('.', 1)[0])}")
+            if (failed := databases[row["target"].rsplit(".", 1)[0]]):
+                raise failed
             spark.sql(f"CREATE TABLE {quote_ident(row['target'])} USING {provider} LOCATION '{loc}'")
-            outcomes.append((row["target"], "created"))
+            return row["target"], "created"
         except Exception as exc:  # report and go on with the other tables
             text = str(exc)
-            outcomes.append((row["target"], "exists" if "ALREADY_EXISTS" in text else text.splitlines()[0]))
-    return outcomes
+            return row["target"], "exists" if "ALREADY_EXISTS" in text else text.splitlines()[0]
+
+    def database(name: str) -> Exception | None:
+        try:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(name)}")
+        except Exception as exc:  # reported for each of its tables
+            return exc
+
+    databases = {name: database(name) for name in {row["target"].rsplit(".", 1)[0] for row in rows}}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(pool.map(create, rows))
 
 
 def live_tables(spark: SparkSession, namespace: str) -> DataFrame:
