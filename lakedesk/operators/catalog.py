@@ -98,7 +98,8 @@ def apply_registrations(spark: SparkSession, plan: DataFrame, using: str | None
             spark.sql(f"CREATE TABLE {quote_ident(row['target'])} USING {provider} LOCATION '{loc}'")
             return row["target"], "created"
         except Exception as exc:  # report and go on with the other tables
-            text = str(exc)
+            # The Java exception carries the reason; its Python wrapper only names the call that failed.
+            text = str(getattr(exc, "java_exception", None) or exc)
             return row["target"], "exists" if "ALREADY_EXISTS" in text else text.splitlines()[0]
 
     def database(name: str) -> Exception | None:
