@@ -5,12 +5,24 @@ import re
 import pytest
 
 from conftest import data_dir
-from lakedesk.plans import jobs
+from lakedesk.plans import intake, jobs
 
 SMALL_RESULTS = ["csv_view_page", "csv_preview_page", "csv_header_check", "json_preview_page", "text_lines_page", "doc_page_range",
                  "file_preview_page", "search_files", "text_snippet", "line_count", "text_decode", "file_inventory"]
 
 
+def plan_of(frame):
+    mode = frame.sparkSession.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return frame._jdf.queryExecution().explainString(mode)
+
+
+def test_csv_texts_are_split_once(spark):
+    files = spark.createDataFrame([(1, bytearray(b"h\n\n \nx,y\r\n\nz"))], "landing_id bigint, content binary").repartition(1)
+    rows = intake.parse_landings(files, "csv")
+    assert [r.Title for r in rows.collect()] == ["x", "z"]
+    assert re.search(r"Arguments: explode\((.*?)\), \[landing_id", plan_of(rows), re.S).group(1).count("split(") == 1
+
+
 @pytest.mark.parametrize("name", SMALL_RESULTS)
 def test_no_file_bytes_between_tasks(spark, name):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
