@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakedesk.plans import intake, named, queue_intake, roundtrip
 from lakedesk.sources.archive import LakeFileSystem
-from lakedesk.sources.lake import read_folder, still_listed
+from lakedesk.sources.lake import listed_paths, read_folder, still_listed
 from lakedesk.sources.tables import TableSpace
 from lakedesk.streaming import intake_stream
 
@@ -328,6 +328,18 @@ def test_browse_over_a_live_folder_counts_empty_files(spark, scratch_dir):
     assert inventory == {"/Files/csv/a.csv": ARCHIVED.decode()}
 
 
+def test_listing_a_folder_opens_no_file(spark, scratch_dir):
+    names = ["a+b%20c é.csv", "empty #?.txt", "in/q&=,.csv"]
+    for name in names:
+        os.makedirs(os.path.dirname(os.path.join(scratch_dir, "Files", name)), exist_ok=True)
+        with open(os.path.join(scratch_dir, "Files", name), "w") as fh:
+            fh.write("" if name.startswith("empty") else "x")
+    listed = listed_paths(spark, "file:" + scratch_dir)
+    assert sorted(r.path for r in listed.collect()) == [f"/Files/{name}" for name in names]
+    assert "binaryFile" not in listed._jdf.queryExecution().toString()
+    assert sorted(r.path for r in read_folder(spark, "file:" + scratch_dir).collect()) == [f"/Files/{name}" for name in names]
+
+
 def test_preview_one_file_by_user_path(spark, scratch_dir):
     from lakedesk.operators.preview import preview_file
     lake = build_lake(spark, os.path.join(scratch_dir, "lake"))
