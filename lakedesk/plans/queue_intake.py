@@ -60,7 +60,7 @@ def queue_ingest(spark: SparkSession, pushes: DataFrame, lake: DataFrame, tables
     documents = F.col("queue") == QUEUE_OF_FORMAT["pdf"]
     wanted = (taken.where((F.col("status") == "ingested") | ((F.col("status") == "unreadable") & documents))
               .where(F.col("landing_id").isNotNull()).select("landing_id", "queue").distinct())
-    (landing_files(lake).join(wanted, "landing_id").select("landing_id", "path", "name", "queue", "content")
+    (landing_files(lake, only=wanted).select("landing_id", "path", "name", "queue", "content")
      .write.partitionBy("queue").parquet(folder))
     staged = spark.read.schema("landing_id bigint, path string, name string, content binary, queue string") \
         .parquet(folder)
