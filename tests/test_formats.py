@@ -185,3 +185,12 @@ def test_corrupt_record_report_flags_bad_bytes(spark):
                                  "owner string, content binary")
     rows = sorted((r.line_no, r.line) for r in corrupt_record_report(lake).collect())
     assert rows == [(2, '{"variety":"bad�"}\r'), (3, "not json")]
+
+
+def test_reader_lines_split_a_text_once(spark):
+    from lakedesk.functions.text import split_reader_lines
+    texts = {"": [], "\n": [""], "a\n\r": ["a", ""], "a\r\n": ["a"], "\r\nb": ["", "b"], "a\rb\n\n": ["a", "b", ""]}
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    lines = split_reader_lines(frame.t)
+    assert {r.t: r.lines for r in frame.select("t", lines.alias("lines")).collect()} == texts
+    assert str(lines).count("split(") == 1
